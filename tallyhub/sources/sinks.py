@@ -47,3 +47,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     # Read back with the written schema so partition values keep their type
     # (a shard string must not come back as a number).
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by materialising it in the shared checkpoint folder.
+
+    Iterative jobs call this every round so that a lost executor recomputes
+    one round from the checkpoint, not the whole history, and the plan does
+    not grow with the number of rounds.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/tallyhub/rdd-checkpoints")
+    return df.checkpoint(eager=True)
