@@ -57,29 +57,37 @@ def with_order_codes(events: DataFrame, requests: DataFrame, legs: DataFrame) ->
     return e.withColumn("order_code", F.coalesce("request_code", "leg_code"))
 
 
+def _own_partition_if_null(key: str) -> list[Column]:
+    """Window partition columns: ``key``, plus the event id when ``key`` is NULL.
+
+    Rows with a NULL key then form partitions of one instead of a single
+    partition holding them all, so they cannot crowd one task; their window
+    results are discarded.
+    """
+    return [F.col(key), F.when(F.col(key).isNull(), F.col("Id"))]
+
+
 def request_windows(events: DataFrame) -> DataFrame:
     """Per-request next-event time and running return-confirmation time.
 
     ``lead_created_time`` is the next event's ``CreatedTime`` of the same
     request by (``CreatedTime``, ``Id``); ``confirmed_return_time`` is the
     earliest ``CreatedTime`` so far among events with state ``toreturn`` or
-    ``confirmreturned``. Events without a request get NULL for both and skip
-    the window, so they never crowd into one task.
+    ``confirmreturned``. Events without a request get NULL for both.
     """
-    with_req = events.where(F.col("ShipmentRequestId").isNotNull())
-    no_req = events.where(F.col("ShipmentRequestId").isNull())
-    order = W.partitionBy("ShipmentRequestId").orderBy("CreatedTime", "Id")
+    order = W.partitionBy(*_own_partition_if_null("ShipmentRequestId")).orderBy("CreatedTime", "Id")
     running = order.rowsBetween(W.unboundedPreceding, W.currentRow)
+    has_req = F.col("ShipmentRequestId").isNotNull()
     confirm = F.when(F.col("state_key").isin("toreturn", "confirmreturned"), F.col("CreatedTime"))
-    with_req = with_req.withColumn("lead_created_time", F.lead("CreatedTime").over(order)) \
-                       .withColumn("confirmed_return_time", F.min(confirm).over(running))
-    no_req = no_req.withColumn("lead_created_time", F.lit(None).cast("timestamp_ntz")) \
-                   .withColumn("confirmed_return_time", F.lit(None).cast("timestamp_ntz"))
-    return with_req.unionByName(no_req)
+    return events.select(
+        "*",
+        F.when(has_req, F.lead("CreatedTime").over(order)).alias("lead_created_time"),
+        F.when(has_req, F.min(confirm).over(running)).alias("confirmed_return_time"),
+    )
 
 
-def order_ranks(coded: DataFrame) -> DataFrame:
-    """Per-order-code ranks of events whose ``order_code`` is set.
+def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
+    """Per-order-code ranks of events.
 
     The rows are hash-partitioned on ``order_code`` once; all four rankings
     partition by ``order_code`` (plus status or state), so they reuse that
@@ -89,23 +97,32 @@ def order_ranks(coded: DataFrame) -> DataFrame:
     * ``rn_modified_desc``: the same ranking reversed.
     * ``rn_completed``: per (order, status, state) by ``CreatedTime`` then ``Id``.
     * ``rn_status``: per order, newest ``CreatedTime`` first, ties by higher ``Id``.
+
+    Events without an order code are dropped, or with ``keep_uncoded`` kept
+    with NULL ranks (each in a partition of its own).
     """
-    by_status = W.partitionBy("order_code", "status_key")
-    return (
-        coded.where(F.col("order_code").isNotNull())
-        .repartition("order_code")
-        .withColumn("rn_modified",
-                    F.row_number().over(by_status.orderBy(F.asc_nulls_first("ModifiedTime"),
-                                                          F.asc("Id"))))
-        .withColumn("rn_modified_desc",
-                    F.row_number().over(by_status.orderBy(F.desc_nulls_last("ModifiedTime"),
-                                                          F.desc("Id"))))
-        .withColumn("rn_completed",
-                    F.row_number().over(W.partitionBy("order_code", "status_key", "state_key")
-                                        .orderBy(F.asc_nulls_first("CreatedTime"), F.asc("Id"))))
-        .withColumn("rn_status",
-                    F.row_number().over(W.partitionBy("order_code")
-                                        .orderBy(F.desc_nulls_last("CreatedTime"), F.desc("Id"))))
+    if keep_uncoded:
+        base = _own_partition_if_null("order_code")
+        data = coded.repartition(*base)
+    else:
+        base = [F.col("order_code")]
+        data = coded.where(F.col("order_code").isNotNull()).repartition("order_code")
+    coded_row = F.col("order_code").isNotNull()
+    by_status = W.partitionBy(*base, F.col("status_key"))
+
+    def rank(spec) -> Column:
+        r = F.row_number().over(spec)
+        return F.when(coded_row, r).cast("int") if keep_uncoded else r.cast("int")
+
+    return data.select(
+        "*",
+        rank(by_status.orderBy(F.asc_nulls_first("ModifiedTime"), F.asc("Id"))).alias("rn_modified"),
+        rank(by_status.orderBy(F.desc_nulls_last("ModifiedTime"), F.desc("Id")))
+        .alias("rn_modified_desc"),
+        rank(W.partitionBy(*base, F.col("status_key"), F.col("state_key"))
+             .orderBy(F.asc_nulls_first("CreatedTime"), F.asc("Id"))).alias("rn_completed"),
+        rank(W.partitionBy(*base).orderBy(F.desc_nulls_last("CreatedTime"), F.desc("Id")))
+        .alias("rn_status"),
     )
 
 
@@ -116,11 +133,7 @@ def ranked_events(events: DataFrame, requests: DataFrame, legs: DataFrame) -> Da
     Events without an order code keep NULL ranks.
     """
     coded = request_windows(with_order_codes(distinct_events(events), requests, legs))
-    ranked = order_ranks(coded)
-    unranked = coded.where(F.col("order_code").isNull())
-    for c in ("rn_modified", "rn_modified_desc", "rn_completed", "rn_status"):
-        unranked = unranked.withColumn(c, F.lit(None).cast("int"))
-    return ranked.unionByName(unranked)
+    return order_ranks(coded, keep_uncoded=True)
 
 
 def ranked_coded_events(events: DataFrame, requests: DataFrame, legs: DataFrame,

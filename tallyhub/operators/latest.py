@@ -38,13 +38,30 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def latest_per_key_keep_null(df: DataFrame, key: str, order: Sequence[Column | str],
-                             rank_col: str | None = None, latest: bool = True) -> DataFrame:
+                             rank_col: str | None = None, latest: bool = True,
+                             row_id: Sequence[str] | None = None) -> DataFrame:
     """Latest row per non-NULL ``key``; every row with a NULL ``key`` is kept.
 
     With ``rank_col`` the kept latest rows get 1 there and NULL-key rows NULL,
     the shape of a ``CASE WHEN key IS NOT NULL THEN ROW_NUMBER() ...`` filter.
-    The NULL-key rows bypass the grouping entirely.
+
+    With ``row_id`` (columns unique per row) this is a single aggregation:
+    rows group by the key, and NULL-key rows by their own identity, so each is
+    a group of one. Without it the NULL-key rows are split off and unioned
+    back, which evaluates ``df`` twice.
     """
+    if row_id:
+        ident = F.when(F.col(key).isNull(), F.struct(*[F.col(c) for c in row_id]))
+        payload = F.struct(*[F.col(c) for c in df.columns])
+        chooser = F.max_by if latest else F.min_by
+        out = (
+            df.groupBy(F.col(key).alias("__k"), ident.alias("__i"))
+            .agg(chooser(payload, F.struct(*_cols(order))).alias("__row"))
+            .select("__row.*")
+        )
+        if rank_col:
+            out = out.withColumn(rank_col, F.when(F.col(key).isNotNull(), F.lit(1)).cast("int"))
+        return out
     keyed = pick_per_key(df.where(F.col(key).isNotNull()), [key], order, latest)
     unkeyed = df.where(F.col(key).isNull())
     if rank_col:

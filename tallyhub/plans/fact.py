@@ -31,6 +31,7 @@ from tallyhub.functions.tiers import carrier_name, service_tier
 from tallyhub.operators import events as ev
 from tallyhub.operators.merge import upsert
 from tallyhub.plans import shipments as sh
+from tallyhub.sources.sinks import checkpoint
 from tallyhub.sources.snapshots import SnapshotTable
 from tallyhub.sources.tables import Tables, norm_key
 
@@ -348,6 +349,9 @@ def refresh_fact(spark: SparkSession, fresh: DataFrame, fact_dir: str,
     left a folder readers ignore. Returns the table as written.
     """
     table = SnapshotTable(spark, fact_dir)
+    # Materialise the build once in the shared folder: the key check and the
+    # write then read it instead of recomputing every join.
+    fresh = checkpoint(fresh)
     merged = upsert(table.read(fresh.schema), fresh, key)
     version = table.write_next(merged)
     return table.read(fresh.schema, version)

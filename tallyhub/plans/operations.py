@@ -20,7 +20,7 @@ from tallyhub.operators.latest import pick_per_key
 from tallyhub.operators.merge import upsert
 from tallyhub.operators.owners import resolve_sender
 from tallyhub.plans import shipments as sh
-from tallyhub.sources.sinks import run_dir
+from tallyhub.sources.sinks import checkpoint, run_dir
 from tallyhub.sources.snapshots import SnapshotTable
 from tallyhub.sources.tables import Tables, norm_key
 
@@ -338,7 +338,7 @@ def latest_status_upsert(spark: SparkSession, events: DataFrame, legs: DataFrame
     if table.current_version() is None:
         table.write_next(latest_event_per_order(before, legs).withColumn("origin", F.lit("target")))
     target = table.read()
-    source = latest_event_per_order(after, legs).withColumn("origin", F.lit("source"))
+    source = checkpoint(latest_event_per_order(after, legs).withColumn("origin", F.lit("source")))
     version = table.write_next(upsert(target, source.select(*target.columns), "order_code"))
     return table.read(target.schema, version)
 

@@ -82,7 +82,8 @@ def _at(cond: Column, value: Column) -> Column:
 
 def latest_leg_per_order(legs: DataFrame) -> DataFrame:
     """Newest live leg per order code; every leg without an order code kept."""
-    kept = latest_per_key_keep_null(legs.where(live()), "OrderCode", ["Id"], rank_col="row_no")
+    kept = latest_per_key_keep_null(legs.where(live()), "OrderCode", ["Id"], rank_col="row_no",
+                                    row_id=["Id"])
     return kept.select(
         F.col("Id").alias("leg_id"),
         F.col("OrderCode").alias("order_code"),
@@ -142,7 +143,7 @@ def dedup_fact_rows(rows: DataFrame) -> DataFrame:
         .otherwise(F.col("leg_CreatedTime")),
     )
     step1 = latest_per_key_keep_null(
-        rows, "leg_CustomerOrderCode", ["leg_CreatedTime", "leg_Id", "Id"])
+        rows, "leg_CustomerOrderCode", ["leg_CreatedTime", "leg_Id", "Id"], row_id=["Id", "leg_Id"])
     return pick_per_key(step1, ["ma_package_"], ["last_updated_datetime", "leg_Id", "Id"])
 
 
@@ -173,7 +174,8 @@ def last_status_rows(groups: DataFrame, requests: DataFrame, legs: DataFrame,
         grp.join(req, F.col("GroupShipmentId") == F.col("group_Id"), "inner")
         .join(leg, F.col("Id") == F.col("leg_ShipmentRequestId"), "left")
     )
-    return latest_per_key_keep_null(rows, "leg_OrderCode", ["leg_Id"], rank_col="row_no")
+    return latest_per_key_keep_null(rows, "leg_OrderCode", ["leg_Id"], rank_col="row_no",
+                                    row_id=["Id", "leg_Id"])
 
 
 def last_status_spine(groups: DataFrame, requests: DataFrame, legs: DataFrame,
