@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 import pandas as pd
@@ -53,7 +54,10 @@ def duckdb_rows(sql: str, root: str, tables: list[str]) -> tuple[list[str], list
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_path(root, t)}')")
+        path = table_path(root, t)
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, rows_of(cur.fetchall())
