@@ -28,8 +28,27 @@ SEGMENT_FAIL_RETURN = "Fail Delivery/Return"
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event ``Id`` with ``status_key`` and ``state_key`` added."""
-    return with_keys(events.dropDuplicates(["Id"]))
+    """One row per event ``Id`` with ``status_key`` and ``state_key`` added.
+
+    Replayed rows are identical, so a whole-row ``distinct`` (hash aggregation)
+    removes them; operators that window the log anyway use
+    :func:`drop_replays` instead and save this shuffle.
+    """
+    return with_keys(events.distinct())
+
+
+def drop_replays(events: DataFrame, partition: list[Column], order: list[Column]) -> DataFrame:
+    """Drop replayed copies inside a window partitioning the caller needs anyway.
+
+    Copies of an event are identical rows, so they fall into the same window
+    partition and, under an ordering that ends in ``Id``, sit next to each
+    other: a row whose predecessor has the same ``Id`` is a replay. The
+    following windows over the same partitioning reuse the shuffle and sort.
+    """
+    prev = F.lag("Id").over(W.partitionBy(*partition).orderBy(*order))
+    return events.withColumn("__prev_id", prev) \
+                 .where(F.col("__prev_id").isNull() | (F.col("__prev_id") != F.col("Id"))) \
+                 .drop("__prev_id")
 
 
 def with_keys(events: DataFrame) -> DataFrame:
@@ -74,11 +93,14 @@ def request_windows(events: DataFrame) -> DataFrame:
     request by (``CreatedTime``, ``Id``); ``confirmed_return_time`` is the
     earliest ``CreatedTime`` so far among events with state ``toreturn`` or
     ``confirmreturned``. Events without a request get NULL for both.
+    Replayed copies are dropped on the way.
     """
-    order = W.partitionBy(*_own_partition_if_null("ShipmentRequestId")).orderBy("CreatedTime", "Id")
+    part = _own_partition_if_null("ShipmentRequestId")
+    order = W.partitionBy(*part).orderBy("CreatedTime", "Id")
     running = order.rowsBetween(W.unboundedPreceding, W.currentRow)
     has_req = F.col("ShipmentRequestId").isNotNull()
     confirm = F.when(F.col("state_key").isin("toreturn", "confirmreturned"), F.col("CreatedTime"))
+    events = drop_replays(events, part, [F.col("CreatedTime"), F.col("Id")])
     return events.select(
         "*",
         F.when(has_req, F.lead("CreatedTime").over(order)).alias("lead_created_time"),
@@ -99,7 +121,8 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
     * ``rn_status``: per order, newest ``CreatedTime`` first, ties by higher ``Id``.
 
     Events without an order code are dropped, or with ``keep_uncoded`` kept
-    with NULL ranks (each in a partition of its own).
+    with NULL ranks (each in a partition of its own). Replayed copies are
+    dropped within the first ranking's partitions.
     """
     if keep_uncoded:
         base = _own_partition_if_null("order_code")
@@ -109,6 +132,8 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
         data = coded.where(F.col("order_code").isNotNull()).repartition("order_code")
     coded_row = F.col("order_code").isNotNull()
     by_status = W.partitionBy(*base, F.col("status_key"))
+    data = drop_replays(data, [*base, F.col("status_key")],
+                        [F.asc_nulls_first("ModifiedTime"), F.asc("Id")])
 
     def rank(spec) -> Column:
         r = F.row_number().over(spec)
@@ -132,7 +157,7 @@ def ranked_events(events: DataFrame, requests: DataFrame, legs: DataFrame) -> Da
 
     Events without an order code keep NULL ranks.
     """
-    coded = request_windows(with_order_codes(distinct_events(events), requests, legs))
+    coded = request_windows(with_order_codes(with_keys(events), requests, legs))
     return order_ranks(coded, keep_uncoded=True)
 
 
@@ -143,7 +168,7 @@ def ranked_coded_events(events: DataFrame, requests: DataFrame, legs: DataFrame,
     Milestone reports group by order code and only need these rows; their
     aggregation reuses the ranking's partitioning on ``order_code``.
     """
-    coded = with_order_codes(distinct_events(events), requests, legs)
+    coded = with_order_codes(with_keys(events), requests, legs)
     if with_request_windows:
         coded = request_windows(coded)
     return order_ranks(coded)
@@ -169,14 +194,15 @@ def hub_handovers(events: DataFrame) -> DataFrame:
     time whatever its status. Output rows are the ``handing_over`` and
     ``handed_over`` events, ranked per (request, segment).
     """
-    e = distinct_events(events).where(F.col("ShipmentRequestId").isNotNull())
+    e = with_keys(events).where(F.col("ShipmentRequestId").isNotNull())
+    e = drop_replays(e.repartition("ShipmentRequestId"), [F.col("ShipmentRequestId")],
+                     [F.col("CreatedTime"), F.col("Id")])
     order = W.partitionBy("ShipmentRequestId").orderBy("CreatedTime", "Id")
     running = order.rowsBetween(W.unboundedPreceding, W.currentRow)
     failed = F.col("status_key").isin("sendunsuccessful", "returned").cast("int")
     sm_time = F.when(F.col("status_key").isin("returned", "returning"), F.col("CreatedTime"))
     labelled = (
-        e.repartition("ShipmentRequestId")
-        .withColumn("lead_created_time", F.lead("CreatedTime").over(order))
+        e.withColumn("lead_created_time", F.lead("CreatedTime").over(order))
         .withColumn("min_created_time_by_sm", F.min(sm_time).over(running))
         .withColumn("segment", F.when(F.max(failed).over(running) == 1,
                                       F.lit(SEGMENT_FAIL_RETURN))

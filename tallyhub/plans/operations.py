@@ -125,8 +125,10 @@ def aging_open_orders(events: DataFrame, requests: DataFrame,
 
 def status_transition_counts(events: DataFrame) -> DataFrame:
     """How often each status follows each other within a leg's log."""
-    e = ev.distinct_events(events.where(F.col("ShipmentId").isNotNull()))
-    nxt = F.lead("status_key").over(W.partitionBy("ShipmentId").orderBy("CreatedTime", "Id"))
+    order = [F.col("CreatedTime"), F.col("Id")]
+    e = ev.drop_replays(ev.with_keys(events.where(F.col("ShipmentId").isNotNull())),
+                        [F.col("ShipmentId")], order)
+    nxt = F.lead("status_key").over(W.partitionBy("ShipmentId").orderBy(*order))
     return (
         e.select("ShipmentId", F.col("status_key").alias("from_status"), nxt.alias("to_status"))
         .where(F.col("to_status").isNotNull())

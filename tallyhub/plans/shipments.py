@@ -530,7 +530,7 @@ def sc_hub_inbound_outbound(events: DataFrame, since: dt.datetime = FACT_START)
     The exit time is the smallest next-event time among the request's SC
     entries, where a missing next event counts as smallest and gives NULL.
     """
-    e = request_windows(distinct_events(events).where(F.col("ShipmentRequestId").isNotNull()))
+    e = request_windows(with_keys(events).where(F.col("ShipmentRequestId").isNotNull()))
     sc = ((F.col("status_key") == "handed_over") & F.lower("Note").contains("sc")
           & (F.col("CreatedTime") >= ts(since)))
     return (
