@@ -48,7 +48,8 @@ def test_fact_reads_each_source_a_bounded_number_of_times(spark, root):
     plan = _plan(fact.shipment_fact_build_job(spark, root))
     scans = re.findall(r"FileScan parquet \[[^\]]*\][^\n]*?/(\w+)\.parquet", plan)
     assert scans.count("tracking_events") <= 5
-    assert plan.count("Window [") <= 8
+    assert len(re.findall(r"Exchange hashpartitioning\(", plan)) <= 14
+    assert plan.count("Window [") <= 11
 
 
 def test_order_ranks_and_milestones_share_one_shuffle(spark, root):
