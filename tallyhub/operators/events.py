@@ -76,14 +76,17 @@ def with_order_codes(events: DataFrame, requests: DataFrame, legs: DataFrame) ->
     return e.withColumn("order_code", F.coalesce("request_code", "leg_code"))
 
 
-def _own_partition_if_null(key: str) -> list[Column]:
-    """Window partition columns: ``key``, plus the event id when ``key`` is NULL.
+def _with_own_partition_if_null(df: DataFrame, key: str) -> tuple[DataFrame, list[Column]]:
+    """Add the window partition columns: ``key``, plus the event id when ``key`` is NULL.
 
     Rows with a NULL key then form partitions of one instead of a single
     partition holding them all, so they cannot crowd one task; their window
-    results are discarded.
+    results are discarded. The helper is a real column, so every window over
+    it sees the same partitioning and reuses one shuffle.
     """
-    return [F.col(key), F.when(F.col(key).isNull(), F.col("Id"))]
+    name = f"__part_{key}"
+    df = df.withColumn(name, F.when(F.col(key).isNull(), F.col("Id")))
+    return df, [F.col(key), F.col(name)]
 
 
 def request_windows(events: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def request_windows(events: DataFrame) -> DataFrame:
     ``confirmreturned``. Events without a request get NULL for both.
     Replayed copies are dropped on the way.
     """
-    part = _own_partition_if_null("ShipmentRequestId")
+    events, part = _with_own_partition_if_null(events, "ShipmentRequestId")
     order = W.partitionBy(*part).orderBy("CreatedTime", "Id")
     running = order.rowsBetween(W.unboundedPreceding, W.currentRow)
     has_req = F.col("ShipmentRequestId").isNotNull()
@@ -105,7 +108,7 @@ def request_windows(events: DataFrame) -> DataFrame:
         "*",
         F.when(has_req, F.lead("CreatedTime").over(order)).alias("lead_created_time"),
         F.when(has_req, F.min(confirm).over(running)).alias("confirmed_return_time"),
-    )
+    ).drop("__part_ShipmentRequestId")
 
 
 def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
@@ -125,8 +128,8 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
     dropped within the first ranking's partitions.
     """
     if keep_uncoded:
-        base = _own_partition_if_null("order_code")
-        data = coded.repartition(*base)
+        data, base = _with_own_partition_if_null(coded, "order_code")
+        data = data.repartition(*base)
     else:
         base = [F.col("order_code")]
         data = coded.where(F.col("order_code").isNotNull()).repartition("order_code")
@@ -139,7 +142,7 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
         r = F.row_number().over(spec)
         return F.when(coded_row, r).cast("int") if keep_uncoded else r.cast("int")
 
-    return data.select(
+    out = data.select(
         "*",
         rank(by_status.orderBy(F.asc_nulls_first("ModifiedTime"), F.asc("Id"))).alias("rn_modified"),
         rank(by_status.orderBy(F.desc_nulls_last("ModifiedTime"), F.desc("Id")))
@@ -149,6 +152,7 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
         rank(W.partitionBy(*base).orderBy(F.desc_nulls_last("CreatedTime"), F.desc("Id")))
         .alias("rn_status"),
     )
+    return out.drop("__part_order_code") if keep_uncoded else out
 
 
 def ranked_events(events: DataFrame, requests: DataFrame, legs: DataFrame) -> DataFrame:
