@@ -360,3 +360,44 @@ def refresh_fact(spark: SparkSession, fresh: DataFrame, fact_dir: str,
 def refresh_fact_job(spark: SparkSession, root: str, fact_dir: str) -> DataFrame:
     """Build the fact from the tables under ``root`` and merge it into ``fact_dir``."""
     return refresh_fact(spark, shipment_fact_from_tables(Tables(spark, root)), fact_dir)
+
+
+# ---------------------------------------------------------------------------
+# SLA performance from the fact
+# ---------------------------------------------------------------------------
+
+# (name, actual time column, deadline column) of each measured milestone.
+SLA_MILESTONES = (
+    ("pickups", "Picked_up_datetime", "expected_pickup_time"),
+    ("deliveries", "delivered_datetime", "expected_delivery_rod_time"),
+    ("transfers", "send_handed_over_time", "expected_transfer_time_for_send"),
+)
+
+
+def sla_breach_summary(fact_rows: DataFrame) -> DataFrame:
+    """Per request month and service tier: orders, and for each milestone how
+    many had both a time and a deadline and how many of those were late.
+
+    One aggregation over the fact, combined map-side; the rate is late over
+    measured (NULL when nothing was measured).
+    """
+    aggs = [F.count(F.lit(1)).alias("orders")]
+    rates = []
+    for name, actual, due in SLA_MILESTONES:
+        measured = F.col(actual).isNotNull() & F.col(due).isNotNull()
+        aggs.append(F.count(F.when(measured, F.lit(1))).alias(f"{name}_measured"))
+        aggs.append(F.count(F.when(measured & (F.col(actual) > F.col(due)), F.lit(1)))
+                    .alias(f"{name}_late"))
+        rates.append(F.try_divide(F.col(f"{name}_late").cast("double"),
+                                  F.col(f"{name}_measured").cast("double"))
+                     .alias(f"{name}_late_rate"))
+    return (
+        fact_rows.groupBy(F.date_format("partner_request_datetime", "yyyy-MM").alias("month"),
+                          F.col("service_express").alias("tier"))
+        .agg(*aggs)
+        .select("*", *rates)
+    )
+
+
+def sla_breach_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return sla_breach_summary(shipment_fact_from_tables(Tables(spark, root)))

@@ -80,3 +80,24 @@ def test_refresh_merges_into_an_earlier_snapshot(spark, root, fresh_fact, tmp_pa
     for r in merged_rows:
         if r.ma_package_ in fresh_by_key:
             assert tuple(r) == fresh_by_key[r.ma_package_]
+
+
+def test_sla_breach_summary_matches_fact_rows(spark, fresh_fact):
+    got = {(r.month, r.tier): r for r in fact.sla_breach_summary(fresh_fact).collect()}
+    want = {}
+    for r in fresh_fact.collect():
+        key = (r.partner_request_datetime.strftime("%Y-%m"), r.service_express)
+        w = want.setdefault(key, {"orders": 0})
+        w["orders"] += 1
+        for name, actual, due in fact.SLA_MILESTONES:
+            a, d = r[actual], r[due]
+            if a is not None and d is not None:
+                w[f"{name}_measured"] = w.get(f"{name}_measured", 0) + 1
+                w[f"{name}_late"] = w.get(f"{name}_late", 0) + (a > d)
+    assert set(got) == set(want)
+    for key, w in want.items():
+        g = got[key]
+        assert g.orders == w["orders"]
+        for name, _, _ in fact.SLA_MILESTONES:
+            assert g[f"{name}_measured"] == w.get(f"{name}_measured", 0)
+            assert g[f"{name}_late"] == w.get(f"{name}_late", 0)
