@@ -209,7 +209,22 @@ def shipment_fact(groups: DataFrame, requests: DataFrame, legs: DataFrame,
         legs = legs.where(F.col("CreatedTime") <= cut)
         events = events.where(F.col("CreatedTime") <= cut)
 
-    spine = sh.fact_spine_rows(requests, legs, start, excluded_partners)
+    # Choose the surviving (request, leg) row of each order code on a narrow
+    # spine first; only the winners are widened and joined to the lookups, so
+    # neither the de-duplication nor the lookups carry rows that are dropped.
+    narrow = sh.fact_spine_rows(
+        requests.select("Id", "CreatedTime", "PartnerId", "DataStatus", "Status", "OrderCode"),
+        legs.select("Id", "ShipmentRequestId", "DataStatus", "OrderCode", "CreatedTime",
+                    "CustomerOrderCode"),
+        start, excluded_partners)
+    winners = sh.dedup_fact_rows(narrow).select(
+        F.col("Id").alias("__w_req"), F.col("leg_Id").alias("__w_leg"), "ma_package_",
+        "last_updated_datetime")
+    wide_legs = legs.select(*[F.col(c).alias(f"leg_{c}") for c in legs.columns])
+    spine = (
+        winners.join(requests, F.col("__w_req") == F.col("Id"), "inner")
+        .join(wide_legs, F.col("__w_leg") == F.col("leg_Id"), "left")
+    )
     grp = groups.select(F.col("Id").alias("__g_id"), F.col("Partner").alias("PartnerName"),
                         F.col("SenderPrimaryPhone").alias("SenderPrimaryPhone"),
                         F.col("SenderName").alias("SenderName"),
@@ -251,7 +266,7 @@ def shipment_fact(groups: DataFrame, requests: DataFrame, legs: DataFrame,
         tier.alias("service_express"),
         classify_status(tracking_rules(operator_name), RuleInputs()).alias("__label"),
     )
-    one = sh.dedup_fact_rows(rows)
+    one = rows
     t_pick = F.col("Picked_up_datetime")
     t_ret = F.col("start_transfer_time_to_return")
     out = one.select(
