@@ -44,7 +44,22 @@ def last_status_report(groups: DataFrame, requests: DataFrame, legs: DataFrame,
                        stores: DataFrame, as_of: dt.datetime, days: int = sh.LAST_STATUS_DAYS,
                        operator_name: str = "") -> DataFrame:
     """The 50-column last-status report as of ``as_of``."""
-    rows = sh.last_status_rows(groups, requests, legs, as_of, days)
+    # Pick the newest leg per leg order code on narrow rows, then widen only
+    # the kept rows with the group, request and leg columns.
+    kept = sh.last_status_rows(
+        groups.select("Id", "DataStatus"),
+        requests.select("Id", "GroupShipmentId", "DataStatus", "CreatedTime"),
+        legs.select("Id", "ShipmentRequestId", "DataStatus", "OrderCode"),
+        as_of, days,
+    ).select(F.col("group_Id").alias("__k_group"), F.col("Id").alias("__k_req"),
+             F.col("leg_Id").alias("__k_leg"), "row_no")
+    wide_groups = groups.select(*[F.col(c).alias(f"group_{c}") for c in groups.columns])
+    wide_legs = legs.select(*[F.col(c).alias(f"leg_{c}") for c in legs.columns])
+    rows = (
+        kept.join(requests, F.col("__k_req") == F.col("Id"), "inner")
+        .join(wide_groups, F.col("__k_group") == F.col("group_Id"), "inner")
+        .join(wide_legs, F.col("__k_leg") == F.col("leg_Id"), "left")
+    )
 
     milestones = sh.leg_rider_milestones(legs, trip_riders, users, events).select(
         F.col("leg_id").alias("__m_leg"), "rider_id", "complete_datetime", "return_datetime",

@@ -607,8 +607,10 @@ def pickup_based_deadlines(requests: DataFrame, events: DataFrame) -> DataFrame:
 def sla_deadline_bands(events: DataFrame, requests: DataFrame) -> DataFrame:
     """Every band rule applied to every logged event time (one row per event)."""
     req = requests.select(F.col("Id").alias("__rid"), service_tier("ServiceType").alias("tier"))
-    e = events.dropDuplicates(["Id"]).join(req, F.col("ShipmentRequestId") == F.col("__rid"),
-                                           "inner")
+    # Replays are identical rows: a hash distinct over the three columns used
+    # removes them without carrying the rest of the event.
+    e = events.select("Id", "ShipmentRequestId", "CreatedTime").distinct() \
+        .join(req, F.col("ShipmentRequestId") == F.col("__rid"), "inner")
     t, tier = F.col("CreatedTime"), F.col("tier")
     return e.select(
         F.col("Id").alias("event_id"),
