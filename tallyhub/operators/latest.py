@@ -25,7 +25,8 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
                  latest: bool = True) -> DataFrame:
     """One row per distinct ``keys`` value: the greatest (or least) by ``order``.
 
-    NULL keys form one group like any other value.
+    NULL keys form one group like any other value. The chosen row travels as
+    one struct of all of ``df``'s columns, so select the needed columns first.
     """
     payload = F.struct(*[F.col(c) for c in df.columns])
     ordering = F.struct(*_cols(order))

@@ -41,9 +41,9 @@ REPORT_COLUMNS = [
 
 def last_status_report(groups: DataFrame, requests: DataFrame, legs: DataFrame,
                        trip_riders: DataFrame, users: DataFrame, events: DataFrame,
-                       stores: DataFrame, as_of: dt.datetime, days: int = sh.LAST_STATUS_DAYS,
-                       operator_name: str = "") -> DataFrame:
-    """The 50-column last-status report as of ``as_of``."""
+                       stores: DataFrame, as_of: dt.datetime | None = None,
+                       days: int = sh.LAST_STATUS_DAYS, operator_name: str = "") -> DataFrame:
+    """The 50-column last-status report as of ``as_of`` (default: now, local time)."""
     # Pick the newest leg per leg order code on narrow rows, then widen only
     # the kept rows with the group, request and leg columns.
     kept = sh.last_status_rows(

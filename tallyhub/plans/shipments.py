@@ -44,8 +44,10 @@ EXCLUDED_PARTNERS = (1037, 1067, 1066, 1053)
 LAST_STATUS_DAYS = 60
 
 
-def ts(value: dt.datetime | str) -> Column:
-    """A wall-clock timestamp literal."""
+def ts(value: dt.datetime | str | None) -> Column:
+    """A wall-clock timestamp literal; None means the session's current local time."""
+    if value is None:
+        return F.localtimestamp()
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     return F.lit(value).cast("timestamp_ntz")
@@ -82,8 +84,8 @@ def _at(cond: Column, value: Column) -> Column:
 
 def latest_leg_per_order(legs: DataFrame) -> DataFrame:
     """Newest live leg per order code; every leg without an order code kept."""
-    kept = latest_per_key_keep_null(legs.where(live()), "OrderCode", ["Id"], rank_col="row_no",
-                                    row_id=["Id"])
+    narrow = legs.where(live()).select("Id", "OrderCode", "ShipmentRequestId", "Status")
+    kept = latest_per_key_keep_null(narrow, "OrderCode", ["Id"], rank_col="row_no", row_id=["Id"])
     return kept.select(
         F.col("Id").alias("leg_id"),
         F.col("OrderCode").alias("order_code"),
@@ -148,7 +150,11 @@ def dedup_fact_rows(rows: DataFrame) -> DataFrame:
 
 
 def fact_spine_dedup(requests: DataFrame, legs: DataFrame) -> DataFrame:
-    return dedup_fact_rows(fact_spine_rows(requests, legs)).select(
+    narrow = fact_spine_rows(
+        requests.select("Id", "CreatedTime", "PartnerId", "DataStatus", "Status", "OrderCode"),
+        legs.select("Id", "ShipmentRequestId", "DataStatus", "OrderCode", "CreatedTime",
+                    "CustomerOrderCode"))
+    return dedup_fact_rows(narrow).select(
         "ma_package_",
         F.col("Id").alias("request_id"),
         F.col("leg_Id").alias("leg_id"),
@@ -157,7 +163,7 @@ def fact_spine_dedup(requests: DataFrame, legs: DataFrame) -> DataFrame:
 
 
 def last_status_rows(groups: DataFrame, requests: DataFrame, legs: DataFrame,
-                     as_of: dt.datetime, days: int = LAST_STATUS_DAYS) -> DataFrame:
+                     as_of: dt.datetime | None, days: int = LAST_STATUS_DAYS) -> DataFrame:
     """Live groups and their recent live requests, each with its live legs.
 
     Legs pair only when their ``DataStatus`` is known and not 2; a request with
@@ -179,8 +185,12 @@ def last_status_rows(groups: DataFrame, requests: DataFrame, legs: DataFrame,
 
 
 def last_status_spine(groups: DataFrame, requests: DataFrame, legs: DataFrame,
-                      as_of: dt.datetime) -> DataFrame:
-    return last_status_rows(groups, requests, legs, as_of).select(
+                      as_of: dt.datetime | None) -> DataFrame:
+    narrow = last_status_rows(
+        groups.select("Id", "DataStatus"),
+        requests.select("Id", "GroupShipmentId", "DataStatus", "CreatedTime", "OrderCode"),
+        legs.select("Id", "ShipmentRequestId", "DataStatus", "OrderCode"), as_of)
+    return narrow.select(
         F.col("group_Id").alias("group_id"),
         F.col("Id").alias("request_id"),
         F.col("leg_Id").alias("leg_id"),
