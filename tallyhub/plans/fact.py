@@ -174,8 +174,9 @@ def carrier_summary(events: DataFrame, legs: DataFrame, status_map: DataFrame,
 def leg_log_times(events: DataFrame, cancel_by_request: bool = False) -> DataFrame:
     """Per leg: closing time, and the cancellation and compensation times.
 
-    The operational procedure matches cancellation and compensation events on
-    the event's request id against the *leg* id; that is kept by default.
+    Existing fact tables match cancellation and compensation events on the
+    event's request id against the *leg* id; that is kept by default so a
+    refresh stays comparable with them.
     With ``cancel_by_request`` they are matched on the request instead (then
     the key is the request id).
     """

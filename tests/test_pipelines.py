@@ -41,7 +41,7 @@ def test_fact_has_one_row_per_order_code(spark, root, fresh_fact):
 
 def test_fact_rows_agree_with_building_blocks(spark, root, fresh_fact):
     # Milestones attach through the request's own order code; a code that only
-    # the leg carries gets none, as in the operational procedure.
+    # the leg carries gets none.
     progress = {r.order_code: r.updated_status
                 for r in shipment_jobs.delivery_progress_job(spark, root).collect()}
     request_codes = {r.Id for r in Tables(spark, root).shipment_requests()
