@@ -251,19 +251,21 @@ def carrier_share_by_month(events: DataFrame, legs: DataFrame, users: DataFrame,
     return per.withColumn("share", _ratio(F.col("orders"), total))
 
 
-def delivered_requests(requests: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Requests with an order code whose order has a first completed delivery."""
-    delivered = sh.first_completed_delivery(ranked).select(
-        F.col("order_code").alias("__code"), "delivered_time")
+def delivered_requests(requests: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Requests with an order code whose order has a first completed delivery.
+
+    ``delivered`` is :func:`tallyhub.plans.shipments.first_completed_deliveries`.
+    """
+    delivered = delivered.select(F.col("order_code").alias("__code"), "delivered_time")
     return requests.where(F.col("OrderCode").isNotNull()) \
                    .join(delivered, F.col("OrderCode") == F.col("__code"), "inner")
 
 
 def cod_by_sender_month(requests: DataFrame, groups: DataFrame, users: DataFrame,
-                        ranked: DataFrame) -> DataFrame:
+                        delivered: DataFrame) -> DataFrame:
     senders = resolve_sender(groups, users).select(F.col("group_id").alias("__g"), "sender_id")
     return (
-        delivered_requests(requests, ranked)
+        delivered_requests(requests, delivered)
         .join(senders, F.col("GroupShipmentId") == F.col("__g"), "left")
         .groupBy("sender_id", year_month("delivered_time").alias("month"))
         .agg(F.count(F.lit(1)).alias("delivered_orders"), F.sum("COD").alias("cod_total"))
@@ -285,26 +287,26 @@ def return_rate_by_partner(requests: DataFrame, legs: DataFrame, events: DataFra
     )
 
 
-def delivery_lead_times(requests: DataFrame, ranked: DataFrame) -> DataFrame:
-    return delivered_requests(requests, ranked).select(
+def delivery_lead_times(requests: DataFrame, delivered: DataFrame) -> DataFrame:
+    return delivered_requests(requests, delivered).select(
         "PickupCity", "CreatedTime", service_tier("ServiceType").alias("tier"),
         hours_between("delivered_time", "CreatedTime").alias("lead_hours"))
 
 
-def delivery_lead_time_by_city(requests: DataFrame, ranked: DataFrame) -> DataFrame:
+def delivery_lead_time_by_city(requests: DataFrame, delivered: DataFrame) -> DataFrame:
     return (
-        delivery_lead_times(requests, ranked)
+        delivery_lead_times(requests, delivered)
         .groupBy(F.col("PickupCity").alias("city"), year_month("CreatedTime").alias("month"))
         .agg(F.count(F.lit(1)).alias("delivered"), F.avg("lead_hours").alias("avg_lead_hours"),
              F.max("lead_hours").alias("max_lead_hours"))
     )
 
 
-def approx_lead_time_quantiles(requests: DataFrame, ranked: DataFrame,
+def approx_lead_time_quantiles(requests: DataFrame, delivered: DataFrame,
                                accuracy: int = 10_000) -> DataFrame:
     q = F.percentile_approx("lead_hours", [0.5, 0.9, 0.99], accuracy)
     return (
-        delivery_lead_times(requests, ranked).groupBy("tier")
+        delivery_lead_times(requests, delivered).groupBy("tier")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("tier", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                 F.col("q")[2].alias("p99"))
@@ -353,8 +355,9 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
-def _ranked(t: Tables) -> DataFrame:
-    return ev.ranked_coded_events(t.tracking_events(), t.shipment_requests(), t.shipment_legs())
+def _delivered(t: Tables) -> DataFrame:
+    return sh.first_completed_deliveries(t.tracking_events(), t.shipment_requests(),
+                                         t.shipment_legs())
 
 
 def daily_status_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
@@ -400,7 +403,7 @@ def carrier_share_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cod_by_sender_month_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return cod_by_sender_month(t.shipment_requests(), t.request_groups(), t.app_users(), _ranked(t))
+    return cod_by_sender_month(t.shipment_requests(), t.request_groups(), t.app_users(), _delivered(t))
 
 
 def return_rate_by_partner_job(spark: SparkSession, root: str) -> DataFrame:
@@ -410,12 +413,12 @@ def return_rate_by_partner_job(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_lead_time_by_city_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return delivery_lead_time_by_city(t.shipment_requests(), _ranked(t))
+    return delivery_lead_time_by_city(t.shipment_requests(), _delivered(t))
 
 
 def approx_lead_time_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return approx_lead_time_quantiles(t.shipment_requests(), _ranked(t))
+    return approx_lead_time_quantiles(t.shipment_requests(), _delivered(t))
 
 
 # First instant of the period merged by the packaged incremental-upsert job.

@@ -118,7 +118,9 @@ def return_milestones_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_completed_delivery_job(spark: SparkSession, root: str) -> DataFrame:
-    return sh.first_completed_delivery(_ranked(_t(spark, root)))
+    t = _t(spark, root)
+    return sh.first_completed_deliveries(t.tracking_events(), t.shipment_requests(),
+                                         t.shipment_legs())
 
 
 def handover_times_job(spark: SparkSession, root: str) -> DataFrame:

@@ -470,6 +470,30 @@ def return_milestones(ranked: DataFrame) -> DataFrame:
     )
 
 
+def first_completed_deliveries(events: DataFrame, requests: DataFrame,
+                               legs: DataFrame) -> DataFrame:
+    """First plain completion per order code, without building the ranked view.
+
+    The first completion by (``CreatedTime``, ``Id``) is a ``min_by`` that
+    combines map-side, so this needs only the two order-code lookups and one
+    aggregation; replays cannot change a minimum.
+    """
+    done = with_keys(events).where((F.col("status_key") == "completed") & F.col("State").isNull())
+    first = (
+        with_order_codes(done, requests, legs)
+        .where(F.col("order_code").isNotNull())
+        .groupBy("order_code")
+        .agg(F.min_by(F.struct("Id", "CreatedTime", "ShipperId"),
+                      F.struct("CreatedTime", "Id")).alias("e"))
+    )
+    return first.select(
+        "order_code",
+        F.col("e.Id").alias("delivered_event_id"),
+        F.col("e.CreatedTime").alias("delivered_time"),
+        F.col("e.ShipperId").alias("delivered_shipper_id"),
+    )
+
+
 def first_completed_delivery(ranked: DataFrame) -> DataFrame:
     done = _s("completed") & F.col("State").isNull() & (F.col("rn_completed") == 1)
     return ranked.where(done).select(

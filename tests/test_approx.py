@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tallyhub.plans import operations, web
-from tallyhub.operators.events import ranked_coded_events
+from tallyhub.plans.shipments import first_completed_deliveries
 from tallyhub.sources.tables import Tables
 from tests.conftest import data_root
 
@@ -43,7 +43,8 @@ def test_pageview_quantiles_rank_error(spark):
 
 def test_lead_time_quantiles_rank_error(spark):
     t = Tables(spark, os.path.join(data_root(), "sf0.01"))
-    ranked = ranked_coded_events(t.tracking_events(), t.shipment_requests(), t.shipment_legs())
+    ranked = first_completed_deliveries(t.tracking_events(), t.shipment_requests(),
+                                        t.shipment_legs())
     q = {r.tier: r for r in operations.approx_lead_time_quantiles(t.shipment_requests(), ranked).collect()}
     data = {}
     for r in operations.delivery_lead_times(t.shipment_requests(), ranked).collect():
