@@ -19,6 +19,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tallyhub.functions.dates import monday_week_label, shard_date, shard_month
+from tallyhub.sources import schemas
 from tallyhub.sources.tables import Tables, shard_range
 
 VIEW, ADD_TO_CART, PURCHASE = "2", "3", "6"
@@ -258,14 +259,24 @@ def session_shard_table(sessions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def product_lines(sessions: DataFrame) -> DataFrame:
-    """One row per product entry of each hit; empty hit or product lists give none."""
+    """One row per product entry of each hit; empty hit or product lists give none.
+
+    Keeps whichever of the session fields (``date``, ``fullVisitorId``,
+    ``visitId``, ``trafficSource``) and hit fields (``hitNumber``, action type)
+    the input carries, so a narrowed read schema flows through unchanged.
+    """
+    keep = [c for c in ("date", "fullVisitorId", "visitId", "trafficSource")
+            if c in sessions.columns]
+    hit_type = sessions.schema["hits"].dataType.elementType
+    hit_fields = [f.name for f in hit_type.fields]
+    per_hit = []
+    if "hitNumber" in hit_fields:
+        per_hit.append(F.col("hit.hitNumber").alias("hitNumber"))
+    if "eCommerceAction" in hit_fields:
+        per_hit.append(F.col("hit.eCommerceAction.action_type").alias("action_type"))
     return (
-        sessions.select("date", "fullVisitorId", "visitId", "trafficSource",
-                        F.explode("hits").alias("hit"))
-        .select("date", "fullVisitorId", "visitId", "trafficSource",
-                F.col("hit.hitNumber").alias("hitNumber"),
-                F.col("hit.eCommerceAction.action_type").alias("action_type"),
-                F.explode("hit.product").alias("p"))
+        sessions.select(*keep, F.explode("hits").alias("hit"))
+        .select(*keep, *per_hit, F.explode("hit.product").alias("p"))
     )
 
 
@@ -465,8 +476,9 @@ def cart_abandonment_by_month(sessions: DataFrame) -> DataFrame:
 # Jobs: (spark, root) -> DataFrame with the default parameters
 # ---------------------------------------------------------------------------
 
-def _sessions(spark: SparkSession, root: str, with_hits: bool = False) -> DataFrame:
-    return Tables(spark, root).web_sessions(with_hits=with_hits)
+def _sessions(spark: SparkSession, root: str, with_hits: bool = False,
+              schema=None) -> DataFrame:
+    return Tables(spark, root).web_sessions(with_hits=with_hits, schema=schema)
 
 
 def monthly_traffic_job(spark: SparkSession, root: str) -> DataFrame:
@@ -494,19 +506,20 @@ def revenue_per_purchasing_session_job(spark: SparkSession, root: str) -> DataFr
 
 
 def also_bought_job(spark: SparkSession, root: str) -> DataFrame:
-    return also_bought(_sessions(spark, root, with_hits=True))
+    return also_bought(_sessions(spark, root, schema=schemas.SESSIONS_FOR_PURCHASES))
 
 
 def product_funnel_job(spark: SparkSession, root: str) -> DataFrame:
-    return product_funnel(_sessions(spark, root, with_hits=True))
+    return product_funnel(_sessions(spark, root, schema=schemas.SESSIONS_FOR_FUNNEL))
 
 
 def funnel_by_source_job(spark: SparkSession, root: str) -> DataFrame:
-    return funnel_by_source(_sessions(spark, root, with_hits=True))
+    return funnel_by_source(_sessions(spark, root, schema=schemas.SESSIONS_FOR_FUNNEL))
 
 
 def session_product_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    return session_product_lines(_sessions(spark, root, with_hits=True))
+    return session_product_lines(
+        _sessions(spark, root, schema=schemas.SESSIONS_FOR_PRODUCT_LINES))
 
 
 def daily_traffic_by_source_job(spark: SparkSession, root: str) -> DataFrame:
@@ -514,15 +527,15 @@ def daily_traffic_by_source_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_products_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_products_by_month(_sessions(spark, root, with_hits=True))
+    return top_products_by_month(_sessions(spark, root, schema=schemas.SESSIONS_FOR_PURCHASES))
 
 
 def cart_abandonment_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    return cart_abandonment_by_month(_sessions(spark, root, with_hits=True))
+    return cart_abandonment_by_month(_sessions(spark, root, schema=schemas.SESSIONS_FOR_ACTIONS))
 
 
 def co_purchase_pairs_job(spark: SparkSession, root: str) -> DataFrame:
-    return co_purchase_pairs(_sessions(spark, root, with_hits=True))
+    return co_purchase_pairs(_sessions(spark, root, schema=schemas.SESSIONS_FOR_PURCHASES))
 
 
 def repeat_purchaser_rate_job(spark: SparkSession, root: str) -> DataFrame:

@@ -195,3 +195,30 @@ SCHEMAS = {
     "partner_stores": PARTNER_STORES,
     "carrier_status_map": CARRIER_STATUS_MAP,
 }
+
+
+def _sessions_with_hits(session_fields, hit_fields, product_fields=None):
+    """A session schema keeping only the named fields, down to hits and products."""
+    top = {f.name: f.dataType for f in WEB_SESSIONS.fields}
+    hit = {f.name: f.dataType for f in HIT.fields}
+    prod = {f.name: f.dataType for f in PRODUCT.fields}
+    hit_struct = [(n, hit[n]) for n in hit_fields]
+    if product_fields is not None:
+        hit_struct.append(("product", T.ArrayType(_struct(*[(n, prod[n]) for n in product_fields]),
+                                                  True)))
+    fields = [(n, top[n]) for n in session_fields]
+    fields.append(("hits", T.ArrayType(_struct(*hit_struct), True)))
+    return _struct(*fields)
+
+
+# Narrow read schemas: the Parquet reader skips every nested column a report
+# does not name, which matters most for the wide, repeated hit and product
+# structs.
+SESSIONS_FOR_FUNNEL = _sessions_with_hits(
+    ["date", "trafficSource"], ["eCommerceAction"], ["productSKU"])
+SESSIONS_FOR_ACTIONS = _sessions_with_hits(["date"], ["eCommerceAction"])
+SESSIONS_FOR_PURCHASES = _sessions_with_hits(
+    ["date", "fullVisitorId"], [], ["v2ProductName", "productQuantity", "productRevenue"])
+SESSIONS_FOR_PRODUCT_LINES = _sessions_with_hits(
+    ["date", "fullVisitorId", "visitId", "trafficSource"], ["hitNumber", "eCommerceAction"],
+    ["productSKU", "v2ProductName", "productQuantity", "productRevenue"])

@@ -73,14 +73,16 @@ class Tables:
 
     # Web sessions -----------------------------------------------------------
     def web_sessions(self, start: str | None = None, end: str | None = None,
-                     with_hits: bool = True) -> DataFrame:
+                     with_hits: bool = True, schema: T.StructType | None = None) -> DataFrame:
         """Sessions whose shard string lies in ``[start, end]`` (inclusive).
 
         The range filter is on the raw ``date`` string: on a table partitioned
         by shard it prunes whole partitions, on flat files it is pushed into
-        the Parquet scan as a row-group filter.
+        the Parquet scan as a row-group filter. ``schema`` narrows the read to
+        the fields a report uses (see the ``SESSIONS_FOR_*`` schemas).
         """
-        schema = schemas.WEB_SESSIONS if with_hits else schemas.WEB_SESSIONS_TOTALS
+        if schema is None:
+            schema = schemas.WEB_SESSIONS if with_hits else schemas.WEB_SESSIONS_TOTALS
         df = self.read("web_sessions", schema)
         return shard_range(df, start, end)
 

@@ -58,3 +58,12 @@ def test_order_ranks_and_milestones_share_one_shuffle(spark, root):
     assert plan.count("Window [row_number()") == 2
     top = plan[:plan.index("Window [row_number()")]
     assert "Exchange" not in top
+
+
+def test_nested_reads_are_narrow(spark, root):
+    plan = _plan(web.cart_abandonment_by_month_job(spark, root))
+    read = re.search(r"ReadSchema: (struct<[^\n]*)", plan).group(1)
+    assert read == "struct<date:string,hits:array<struct<eCommerceAction:struct<action_type:string>>>>"
+    plan = _plan(web.also_bought_job(spark, root))
+    read = re.search(r"ReadSchema: (struct<[^\n]*)", plan).group(1)
+    assert "productPrice" not in read and "hitNumber" not in read and "totals" not in read
