@@ -101,3 +101,67 @@ def test_sla_breach_summary_matches_fact_rows(spark, fresh_fact):
         for name, _, _ in fact.SLA_MILESTONES:
             assert g[f"{name}_measured"] == w.get(f"{name}_measured", 0)
             assert g[f"{name}_late"] == w.get(f"{name}_late", 0)
+
+
+def _by(rows, key, value):
+    return {r[key]: r[value] for r in rows}
+
+
+def test_fact_columns_agree_with_verified_building_blocks(spark, root, fresh_fact):
+    t = Tables(spark, root)
+    rows = fresh_fact.collect()
+    coded = {r.Id for r in t.shipment_requests().where(F.col("OrderCode").isNotNull())
+             .select("Id").collect()}
+    delivered = _by(shipment_jobs.first_completed_delivery_job(spark, root).collect(),
+                    "order_code", "delivered_time")
+    picked = _by(shipment_jobs.pickup_milestones_job(spark, root).collect(),
+                 "order_code", "picked_up_time")
+    carrier = {r.order_code: r for r in
+               shipment_jobs.carrier_milestones_since_start_job(spark, root).collect()}
+    status3 = _by(shipment_jobs.latest_carrier_status_job(spark, root).collect(),
+                  "order_code", "status_3pl")
+    pickup_due = _by(shipment_jobs.expected_pickup_time_job(spark, root).collect(),
+                     "request_id", "expected_pickup_time")
+    hub = _by(shipment_jobs.expected_delivery_time_from_hub_job(spark, root).collect(),
+              "request_id", "expected_delivery_time")
+    checked = 0
+    for r in rows:
+        assert r.expected_pickup_time == pickup_due[r.shipmentrequestid]
+        assert r.expected_delivery_time == hub.get(r.shipmentrequestid)
+        if r.shipmentrequestid not in coded:
+            continue
+        code = r.ma_package_
+        assert r.delivered_datetime == delivered.get(code)
+        assert r.Picked_up_datetime == picked.get(code)
+        c = carrier.get(code)
+        assert r.assign_datetime_3pl == (c.assign_time if c else None)
+        assert r.returned_datetime_3pl == (c.return_time if c else None)
+        assert r.status_3pl == status3.get(code)
+        checked += 1
+    assert checked > 1000
+
+
+def test_last_status_columns_agree_with_verified_building_blocks(spark, root):
+    report = last_status.last_status_report_job(spark, root).collect()
+    miles = {r.leg_id: r for r in shipment_jobs.last_status_milestones_job(spark, root).collect()}
+    transit = _by(shipment_jobs.in_transit_flag_job(spark, root).collect(),
+                  "request_id", "is_on_transit")
+    carrier = {r.order_code: r for r in
+               shipment_jobs.carrier_milestones_recent_job(spark, root).collect()}
+    spine = {(r.request_id, r.leg_id): r for r in
+             shipment_jobs.last_status_spine_job(spark, root).collect()}
+    t = Tables(spark, root)
+    req_of_code = {r.OrderCode: r.Id for r in t.shipment_requests().select("Id", "OrderCode")
+                   .collect()}
+    for r in report:
+        req = req_of_code.get(r.order_code) if r.order_code is not None else None
+        if r.leg_id is not None:
+            m = miles[r.leg_id]
+            assert (r.complete_datetime, r.return_datetime, r.picked_up_datetime) == \
+                (m.complete_datetime, m.return_datetime, m.picked_up_datetime)
+        if req is not None:
+            assert r.is_on_transit == transit[req]
+            assert (req, r.leg_id) in spine
+        c = carrier.get(r.order_code)
+        assert r.carrier_assign_datetime == (c.assign_time if c else None)
+        assert r.is_3pl == (1 if c and c.assign_time else None)
