@@ -19,7 +19,9 @@ def root():
 
 @pytest.fixture(scope="module")
 def fresh_fact(spark, root):
-    return fact.shipment_fact_build_job(spark, root).cache()
+    df = fact.shipment_fact_build_job(spark, root).cache()
+    yield df
+    df.unpersist(blocking=True)
 
 
 def test_last_status_report_shape(spark, root):
