@@ -533,20 +533,26 @@ def return_transfer_times(ranked: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``ranked`` must carry the per-request ``lead_created_time`` and
     ``confirmed_return_time``. The tier comes from the request owning the
-    order code (the highest request id if several share it).
+    order code (the highest request id if several share it); a code that only
+    a leg carries is owned by the request of that leg, i.e. of the event.
     """
     top = ranked.where(_s("handing_over") & (F.col("rn_modified_desc") == 1))
     confirmed = F.col("confirmed_return_time").isNotNull()
     owner = pick_per_key(
         requests.where(F.col("OrderCode").isNotNull())
         .select(F.col("OrderCode").alias("__code"), F.col("Id").alias("__rid"),
-                service_tier("ServiceType").alias("tier")),
+                service_tier("ServiceType").alias("__owner_tier")),
         ["__code"], ["__rid"])
+    own_request = requests.select(F.col("Id").alias("__erid"),
+                                  service_tier("ServiceType").alias("__event_tier"))
     out = top.select(
-        "order_code",
+        "order_code", "ShipmentRequestId",
         F.when(confirmed, F.col("CreatedTime")).alias("start_transfer_time_to_return"),
         F.when(confirmed, F.col("lead_created_time")).alias("end_transfer_time_to_return"),
-    ).join(owner, F.col("order_code") == F.col("__code"), "left")
+    ).join(owner, F.col("order_code") == F.col("__code"), "left") \
+     .join(own_request, F.col("ShipmentRequestId") == F.col("__erid"), "left") \
+     .withColumn("tier", F.when(F.col("__code").isNotNull(), F.col("__owner_tier"))
+                 .otherwise(F.col("__event_tier")))
     return out.select(
         "order_code", "tier", "start_transfer_time_to_return", "end_transfer_time_to_return",
         sla.deadline(F.col("start_transfer_time_to_return"), F.col("tier"), sla.TRANSFER_BANDS)

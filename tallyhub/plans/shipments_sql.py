@@ -341,15 +341,21 @@ owner AS (
         FROM shipment_requests WHERE OrderCode IS NOT NULL)
     WHERE rn = 1
 ), top AS (
-    SELECT order_code,
+    SELECT order_code, ShipmentRequestId,
            CASE WHEN confirmed_return_time IS NOT NULL THEN CreatedTime END AS st,
            CASE WHEN confirmed_return_time IS NOT NULL THEN lead_created_time END AS en
     FROM ranked WHERE status_key = 'handing_over' AND rn_modified_desc = 1
+), tiered AS (
+    SELECT top.*, CASE WHEN owner.OrderCode IS NOT NULL THEN owner.tier
+                       WHEN er.Id IS NOT NULL THEN {_tier('er.ServiceType')} END AS tier
+    FROM top
+    LEFT JOIN owner ON owner.OrderCode = top.order_code
+    LEFT JOIN shipment_requests er ON er.Id = top.ShipmentRequestId
 )
-SELECT top.order_code, owner.tier, st AS start_transfer_time_to_return,
+SELECT order_code, tier, st AS start_transfer_time_to_return,
        en AS end_transfer_time_to_return,
-       {_transfer_deadline('st', 'owner.tier')} AS expected_transfer_time_to_return
-FROM top LEFT JOIN owner ON owner.OrderCode = top.order_code
+       {_transfer_deadline('st', 'tier')} AS expected_transfer_time_to_return
+FROM tiered
 """
 
 SC_HUB_INBOUND_OUTBOUND_SQL = f"""
