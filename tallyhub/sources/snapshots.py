@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 VERSION_PREFIX = "v="
 COMMIT_MARKER = "_SUCCESS"
+TAG_FILE = "_TAG"
 
 
 class SnapshotTable:
@@ -67,9 +68,38 @@ class SnapshotTable:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.version_path(v))
 
-    def write_next(self, df: DataFrame) -> int:
-        """Write ``df`` as the version after every existing one; returns its number."""
+    def write_next(self, df: DataFrame, tag: str | None = None) -> int:
+        """Write ``df`` as the version after every existing one; returns its number.
+
+        ``tag`` (for example the id of the micro-batch that produced the
+        version) is stored in a small file beside the data, so a reader can
+        learn it without scanning the table.
+        """
         taken = self.versions()
         version = (taken[-1] + 1) if taken else 1
-        df.write.mode("errorifexists").parquet(self.version_path(version))
+        path = self.version_path(version)
+        df.write.mode("errorifexists").parquet(path)
+        if tag is not None:
+            fs, jvm = self._fs()
+            out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{TAG_FILE}"), False)
+            try:
+                out.write(bytearray(tag.encode("utf-8")))
+            finally:
+                out.close()
         return version
+
+    def current_tag(self) -> str | None:
+        """The tag of the newest committed version, if it has one."""
+        v = self.current_version()
+        if v is None:
+            return None
+        fs, jvm = self._fs()
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.version_path(v)}/{TAG_FILE}")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine()
+        finally:
+            stream.close()

@@ -14,7 +14,9 @@ state lives on executor disk and scales with the number of groups.
 The result table is written with ``foreachBatch``: a micro-batch writes the
 changed groups as a new snapshot version merged over the previous one, keyed
 by the group key, so the table always holds the complete current result.
-A batch id already applied (after a restart) is skipped.
+Each version is tagged with its micro-batch id; a batch id already applied
+(replayed after a restart) is skipped without reading the table. Rows keep
+the id of the batch that last changed them.
 """
 
 from __future__ import annotations
@@ -44,17 +46,16 @@ def keyed_snapshot_sink(spark: SparkSession, table_dir: str,
     table = SnapshotTable(spark, table_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        done = table.current_tag()
+        if done is not None and int(done) >= batch_id:
+            return
         current = table.read()
-        if current is not None:
-            done = current.agg(F.max(BATCH_COLUMN)).first()[0]
-            if done is not None and done >= batch_id:
-                return
         fresh = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         if current is None:
-            table.write_next(fresh)
+            table.write_next(fresh, tag=str(batch_id))
             return
         merged = _upsert_multi(current.select(*fresh.columns), fresh, key)
-        table.write_next(merged.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")))
+        table.write_next(merged, tag=str(batch_id))
 
     return write
 

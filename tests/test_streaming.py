@@ -60,3 +60,15 @@ def test_stream_resumes_after_stop(spark, tmp_path, job, sql, table):
     assert_same(spark_rows(resumed), want)
     again = job(spark, root, work)
     assert_same(spark_rows(again), want)
+
+
+def test_sink_skips_a_replayed_batch(spark, tmp_path):
+    table_dir = str(tmp_path / "sink")
+    write = jobs.keyed_snapshot_sink(spark, table_dir, ["k"])
+    write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), 0)
+    write(spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int"), 1)
+    # The same batch id again (as after a restart) must not be applied twice.
+    write(spark.createDataFrame([("b", 999)], "k string, v int"), 1)
+    from tallyhub.sources.snapshots import SnapshotTable
+    rows = {r.k: (r.v, r[jobs.BATCH_COLUMN]) for r in SnapshotTable(spark, table_dir).read().collect()}
+    assert rows == {"a": (1, 0), "b": (20, 1), "c": (30, 1)}
