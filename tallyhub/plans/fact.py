@@ -183,7 +183,8 @@ def leg_log_times(events: DataFrame, cancel_by_request: bool = False) -> DataFra
     closed = sh.closed_time_per_leg(events).select(F.col("leg_id").alias("__l_leg"),
                                                    "closed_time")
     cancel = (
-        events.where(F.col("ShipmentRequestId").isNotNull())
+        events.where(F.col("ShipmentRequestId").isNotNull()
+                     & ((norm_key("Status") == "canceled") | (norm_key("State") == "compensation")))
         .groupBy(F.col("ShipmentRequestId").alias("__x_key"))
         .agg(F.min(F.when(norm_key("Status") == "canceled", F.col("CreatedTime")))
              .alias("Canceled_datetime"),

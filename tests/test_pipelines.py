@@ -167,3 +167,13 @@ def test_last_status_columns_agree_with_verified_building_blocks(spark, root):
         c = carrier.get(r.order_code)
         assert r.carrier_assign_datetime == (c.assign_time if c else None)
         assert r.is_3pl == (1 if c and c.assign_time else None)
+
+
+def test_cancel_times_can_match_on_the_request(spark, root):
+    t = Tables(spark, root)
+    by_request = fact.shipment_fact_from_tables(t, cancel_by_request=True)
+    canceled = {r.Id for r in t.tracking_events().where(F.lower(F.rtrim("Status")) == "canceled")
+                .select(F.col("ShipmentRequestId").alias("Id")).collect()}
+    rows = by_request.select("shipmentrequestid", "Canceled_datetime").collect()
+    with_time = {r.shipmentrequestid for r in rows if r.Canceled_datetime is not None}
+    assert with_time and with_time <= canceled
