@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhub.functions.tiers import service_tier
 from tallyhub.plans import shipments as sh
+from tallyhub.sources import schemas
 from tallyhub.sources.sinks import run_dir
 from tallyhub.sources.tables import Tables, norm_key
 
@@ -111,7 +112,7 @@ def score_purchase_propensity(model: PipelineModel, sessions: DataFrame, start:
 def purchase_propensity_model_job(spark: SparkSession, root: str,
                                   model_dir: str | None = None) -> DataFrame:
     """Train on sessions before June 2017, save the model, reload it and score June-July."""
-    sessions = Tables(spark, root).web_sessions()
+    sessions = Tables(spark, root).web_sessions(schema=schemas.SESSIONS_FOR_FEATURES)
     path = model_dir or run_dir(spark, "purchase_propensity_model")
     train_purchase_propensity(sessions).write().overwrite().save(path)
     return score_purchase_propensity(PipelineModel.load(path), sessions)

@@ -560,5 +560,5 @@ def session_shard_ingest_job(spark: SparkSession, root: str,
     from tallyhub.sources.sinks import run_dir, write_table
 
     out = target or run_dir(spark, "session_shards")
-    table = session_shard_table(_sessions(spark, root, with_hits=True))
+    table = session_shard_table(_sessions(spark, root, schema=schemas.SESSIONS_FOR_INGEST))
     return write_table(table, out, partition_by=["shard"])

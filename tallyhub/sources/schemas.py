@@ -222,3 +222,9 @@ SESSIONS_FOR_PURCHASES = _sessions_with_hits(
 SESSIONS_FOR_PRODUCT_LINES = _sessions_with_hits(
     ["date", "fullVisitorId", "visitId", "trafficSource"], ["hitNumber", "eCommerceAction"],
     ["productSKU", "v2ProductName", "productQuantity", "productRevenue"])
+SESSIONS_FOR_INGEST = _sessions_with_hits(
+    ["date", "fullVisitorId", "visitId", "visitStartTime", "totals", "trafficSource"],
+    ["hitNumber"], ["productSKU"])
+SESSIONS_FOR_FEATURES = _sessions_with_hits(
+    ["date", "fullVisitorId", "visitId", "visitNumber", "visitStartTime", "channelGrouping",
+     "totals", "trafficSource"], ["eCommerceAction"], ["productSKU"])
