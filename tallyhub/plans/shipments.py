@@ -24,16 +24,14 @@ from tallyhub.functions import sla
 from tallyhub.functions.dates import hours_between
 from tallyhub.functions.tiers import carrier_name, service_tier
 from tallyhub.operators.events import (
+    LOCAL_HUB,
     RETURN_SUCCEEDED_NOTE,
-    distinct_events,
-    hub_handovers,
-    ranked_coded_events,
+    SEGMENT_FAIL_RETURN,
     request_windows,
     with_keys,
     with_order_codes,
 )
 from tallyhub.operators.latest import latest_per_key_keep_null, pick_per_key
-from tallyhub.operators.owners import resolve_sender
 from tallyhub.sources.tables import norm_key
 
 # Start of the shipment fact: requests and 3PL events from this instant on.
@@ -586,7 +584,6 @@ def sc_hub_inbound_outbound(events: DataFrame, since: dt.datetime = FACT_START)
 
 def expected_delivery_time_from_hub(handovers: DataFrame) -> DataFrame:
     """Local-hub inbound time after a failed delivery, per request, and its deadline."""
-    from tallyhub.operators.events import LOCAL_HUB, SEGMENT_FAIL_RETURN
     first = (
         handovers.where((F.col("is_sc_hub") == F.lit(LOCAL_HUB))
                         & (F.col("segment") == F.lit(SEGMENT_FAIL_RETURN)))
@@ -662,7 +659,3 @@ def sla_deadline_bands(events: DataFrame, requests: DataFrame) -> DataFrame:
         sla.deadline(t, None, sla.DELIVERY_FROM_HUB_BANDS).alias("delivery_deadline"),
     )
 
-
-__all__ = [
-    "resolve_sender", "hub_handovers", "ranked_coded_events", "with_order_codes",
-]
