@@ -329,29 +329,29 @@ def also_bought(sessions: DataFrame, anchor: str = "Harbor Men's Vintage Henley"
 
 
 def co_purchase_pairs(sessions: DataFrame, start: str = "20170701", end: str = "20170731",
-                      hot_visitor_products: int = 64, salt_buckets: int = 16) -> DataFrame:
+                      hot_visitor_products: int = 64, max_buckets: int = 256) -> DataFrame:
     """For every ordered pair of products, common buyers and the quantity of the second.
 
-    The pair count of a visitor grows with the square of their distinct
-    products, so one heavy visitor would otherwise land in a single join task.
-    Visitors with more than ``hot_visitor_products`` products are split: their
-    first-product rows are spread over ``salt_buckets`` salts and their
-    second-product rows are replicated to every salt, so the work of one heavy
-    visitor is shared by ``salt_buckets`` tasks. Other visitors join unsalted.
+    A visitor with ``n`` distinct products yields ``n * n`` pairs, so one heavy
+    visitor would otherwise land in a single join task. Each visitor gets
+    ``ceil(n / hot_visitor_products)`` salt buckets (at most ``max_buckets``):
+    first-product rows are spread over the buckets by product hash and
+    second-product rows are copied to every bucket, so a task handles about
+    ``hot_visitor_products * n`` pairs however heavy the visitor is. Ordinary
+    visitors have one bucket and join unsalted.
     """
     vp = _visitor_product_quantities(shard_range(sessions, start, end))
-    sized = vp.withColumn(
-        "n_products", F.count(F.lit(1)).over(W.partitionBy("fullVisitorId"))
-    ).withColumn("hot", F.col("n_products") > hot_visitor_products)
+    n = F.count(F.lit(1)).over(W.partitionBy("fullVisitorId"))
+    buckets = F.least(F.lit(max_buckets),
+                      F.ceil(n / F.lit(float(hot_visitor_products)))).cast("int")
+    sized = vp.withColumn("buckets", buckets)
     left = sized.select(
         "fullVisitorId", F.col("name").alias("product_name"),
-        F.when(F.col("hot"), F.pmod(F.xxhash64("name"), F.lit(salt_buckets)))
-        .otherwise(F.lit(0)).alias("salt"),
+        F.pmod(F.xxhash64("name"), F.col("buckets")).cast("int").alias("salt"),
     )
     right = sized.select(
         "fullVisitorId", F.col("name").alias("other_product_name"), "qty",
-        F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                  .otherwise(F.array(F.lit(0)))).alias("salt"),
+        F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"),
     )
     return (
         left.join(right, ["fullVisitorId", "salt"])
