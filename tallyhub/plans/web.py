@@ -561,4 +561,8 @@ def session_shard_ingest_job(spark: SparkSession, root: str,
 
     out = target or run_dir(spark, "session_shards")
     table = session_shard_table(_sessions(spark, root, schema=schemas.SESSIONS_FOR_INGEST))
+    # Range-partition on (shard, visitor) so each task holds a contiguous run of
+    # days: a shard is written by one or a few tasks (a huge day still splits
+    # by visitor) instead of every task writing a small file for every day.
+    table = table.repartitionByRange("shard", "full_visitor_id")
     return write_table(table, out, partition_by=["shard"])
