@@ -67,3 +67,17 @@ def test_nested_reads_are_narrow(spark, root):
     plan = _plan(web.also_bought_job(spark, root))
     read = re.search(r"ReadSchema: (struct<[^\n]*)", plan).group(1)
     assert "productPrice" not in read and "hitNumber" not in read and "totals" not in read
+
+
+def test_keyed_picks_combine_before_the_shuffle(spark, root):
+    plan = _plan(shipment_jobs.latest_leg_per_order_job(spark, root))
+    partial = plan.index("partial_max_by")
+    exchange = plan.index("Exchange hashpartitioning")
+    # The partial aggregate sits below (prints after) the shuffle it feeds.
+    assert partial > exchange
+
+
+def test_null_keys_get_partitions_of_their_own(spark, root):
+    plan = _plan(shipment_jobs.rank_events_job(spark, root))
+    assert re.search(r"Exchange hashpartitioning\(order_code#\d+, __part_order_code#\d+", plan)
+    assert re.search(r"hashpartitioning\(ShipmentRequestId#\d+L?, __part_ShipmentRequestId#\d+", plan)
