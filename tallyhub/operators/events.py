@@ -96,19 +96,27 @@ def request_windows(events: DataFrame) -> DataFrame:
     request by (``CreatedTime``, ``Id``); ``confirmed_return_time`` is the
     earliest ``CreatedTime`` so far among events with state ``toreturn`` or
     ``confirmreturned``. Events without a request get NULL for both.
-    Replayed copies are dropped on the way.
+
+    Replayed copies are removed in the same window: copies sit next to each
+    other, the last copy's next row is the next distinct event, and a running
+    minimum is not changed by repeated values, so keeping the last copy gives
+    the same result as de-duplicating first.
     """
     events, part = _with_own_partition_if_null(events, "ShipmentRequestId")
     order = W.partitionBy(*part).orderBy("CreatedTime", "Id")
     running = order.rowsBetween(W.unboundedPreceding, W.currentRow)
     has_req = F.col("ShipmentRequestId").isNotNull()
     confirm = F.when(F.col("state_key").isin("toreturn", "confirmreturned"), F.col("CreatedTime"))
-    events = drop_replays(events, part, [F.col("CreatedTime"), F.col("Id")])
-    return events.select(
-        "*",
-        F.when(has_req, F.lead("CreatedTime").over(order)).alias("lead_created_time"),
-        F.when(has_req, F.min(confirm).over(running)).alias("confirmed_return_time"),
-    ).drop("__part_ShipmentRequestId")
+    return (
+        events.select(
+            "*",
+            F.lead("Id").over(order).alias("__next_id"),
+            F.when(has_req, F.lead("CreatedTime").over(order)).alias("lead_created_time"),
+            F.when(has_req, F.min(confirm).over(running)).alias("confirmed_return_time"),
+        )
+        .where(F.col("__next_id").isNull() | (F.col("__next_id") != F.col("Id")))
+        .drop("__next_id", "__part_ShipmentRequestId")
+    )
 
 
 def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
@@ -125,7 +133,7 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
 
     Events without an order code are dropped, or with ``keep_uncoded`` kept
     with NULL ranks (each in a partition of its own). Replayed copies are
-    dropped within the first ranking's partitions.
+    dropped inside the first ranking's window.
     """
     if keep_uncoded:
         data, base = _with_own_partition_if_null(coded, "order_code")
@@ -135,23 +143,25 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
         data = coded.where(F.col("order_code").isNotNull()).repartition("order_code")
     coded_row = F.col("order_code").isNotNull()
     by_status = W.partitionBy(*base, F.col("status_key"))
-    data = drop_replays(data, [*base, F.col("status_key")],
-                        [F.asc_nulls_first("ModifiedTime"), F.asc("Id")])
+    first_spec = by_status.orderBy(F.asc_nulls_first("ModifiedTime"), F.asc("Id"))
 
     def rank(spec) -> Column:
-        r = F.row_number().over(spec)
+        # Every ordering ends in Id, so replayed copies tie and distinct events
+        # get consecutive dense ranks: the row numbers of the de-duplicated log.
+        r = F.dense_rank().over(spec)
         return F.when(coded_row, r).cast("int") if keep_uncoded else r.cast("int")
 
     out = data.select(
         "*",
-        rank(by_status.orderBy(F.asc_nulls_first("ModifiedTime"), F.asc("Id"))).alias("rn_modified"),
+        F.lag("Id").over(first_spec).alias("__prev_id"),
+        rank(first_spec).alias("rn_modified"),
         rank(by_status.orderBy(F.desc_nulls_last("ModifiedTime"), F.desc("Id")))
         .alias("rn_modified_desc"),
         rank(W.partitionBy(*base, F.col("status_key"), F.col("state_key"))
              .orderBy(F.asc_nulls_first("CreatedTime"), F.asc("Id"))).alias("rn_completed"),
         rank(W.partitionBy(*base).orderBy(F.desc_nulls_last("CreatedTime"), F.desc("Id")))
         .alias("rn_status"),
-    )
+    ).where(F.col("__prev_id").isNull() | (F.col("__prev_id") != F.col("Id"))).drop("__prev_id")
     return out.drop("__part_order_code") if keep_uncoded else out
 
 
@@ -198,19 +208,25 @@ def hub_handovers(events: DataFrame) -> DataFrame:
     time whatever its status. Output rows are the ``handing_over`` and
     ``handed_over`` events, ranked per (request, segment).
     """
-    e = with_keys(events).where(F.col("ShipmentRequestId").isNotNull())
-    e = drop_replays(e.repartition("ShipmentRequestId"), [F.col("ShipmentRequestId")],
-                     [F.col("CreatedTime"), F.col("Id")])
+    e = with_keys(events).where(F.col("ShipmentRequestId").isNotNull()) \
+        .repartition("ShipmentRequestId")
     order = W.partitionBy("ShipmentRequestId").orderBy("CreatedTime", "Id")
     running = order.rowsBetween(W.unboundedPreceding, W.currentRow)
     failed = F.col("status_key").isin("sendunsuccessful", "returned").cast("int")
     sm_time = F.when(F.col("status_key").isin("returned", "returning"), F.col("CreatedTime"))
+    # Replays are removed in the same window by keeping each event's last copy
+    # (see request_windows); running minimum and maximum ignore repeats.
     labelled = (
-        e.withColumn("lead_created_time", F.lead("CreatedTime").over(order))
-        .withColumn("min_created_time_by_sm", F.min(sm_time).over(running))
-        .withColumn("segment", F.when(F.max(failed).over(running) == 1,
-                                      F.lit(SEGMENT_FAIL_RETURN))
-                    .otherwise(F.lit(SEGMENT_HANDING_OVER)))
+        e.select(
+            "*",
+            F.lead("Id").over(order).alias("__next_id"),
+            F.lead("CreatedTime").over(order).alias("lead_created_time"),
+            F.min(sm_time).over(running).alias("min_created_time_by_sm"),
+            F.when(F.max(failed).over(running) == 1, F.lit(SEGMENT_FAIL_RETURN))
+            .otherwise(F.lit(SEGMENT_HANDING_OVER)).alias("segment"),
+        )
+        .where(F.col("__next_id").isNull() | (F.col("__next_id") != F.col("Id")))
+        .drop("__next_id")
         .where(F.col("status_key").isin("handing_over", "handed_over"))
         .withColumn("is_sc_hub", hub_kind(F.col("status_key"), F.col("Note")))
     )
