@@ -8,18 +8,25 @@ and a lost executor cannot take the only copy with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as configured in ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, as configured in ``spark.checkpoint.dir``.
+
+    A session that runs on one machine without that setting gets a temporary folder.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.split("[")[0] == "local":
+        value = tempfile.mkdtemp(prefix="tallyhub-")  # one machine: every task reaches it
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
