@@ -32,8 +32,10 @@ LENGTH = 50
 _ANCHOR = 16
 #: String starts whose anchors are computed at a time.
 _STEP = 1 << 17
+#: Text per block. Answers take several times the room of the text they are about.
+_BLOCK_BYTES = 4_000_000
 #: Slices of pieces per block of documents; keeps a slice's text near one million bytes.
-_PIECE_SLICES = 6
+_PIECE_SLICES = 3
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _LAST = np.iinfo(np.int64).max
 
@@ -180,7 +182,13 @@ def least_owners(pieces: list[bytes], owners: np.ndarray, length: int) -> np.nda
     return out[whole]
 
 
+def _in_order(docs: pa.Table) -> pa.Table:
+    """A shuffle may deliver a block's rows in another order each time; pieces are numbered by it."""
+    return docs.sort_by([("key", "ascending"), ("data", "ascending")])
+
+
 def _ask_anchors(table: pa.Table, length: int, slices: int) -> pa.Table:
+    table = _in_order(table)
     block = Block([d or b"" for d in table.column("data").to_pylist()], length)
     keys, several = block.keys(table.column("key").to_numpy())
     bounds = slice_bounds(keys, slices)
@@ -211,6 +219,7 @@ def _marked(docs: pa.Table, told: pa.Table, length: int) -> Block:
 
 def _send_pieces(docs: pa.Table, told: pa.Table, length: int, slices: int) -> pa.Table:
     rows = []
+    docs = _in_order(docs)
     if len(docs):
         block = _marked(docs, told, length)
         pieces, anchors, of_run = block.pieces()
@@ -257,6 +266,7 @@ def _answer_pieces(table: pa.Table, length: int) -> pa.Table:
 
 def _cut(docs: pa.Table, told: pa.Table, length: int) -> pa.Table:
     """Removes what the answers say from each text of a block."""
+    docs = _in_order(docs)
     shared, answers = (told.filter(pc.is_valid(told.column(c))) for c in ("shared", "least"))
     block = _marked(docs, shared, length)
     hit = np.zeros(len(block.data), bool)
@@ -295,7 +305,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     they are; NULL stays NULL. Rows that repeat a key don't count as earlier than
     each other. ``length`` must be at least 17.
     """
-    blocks = block_count(docs, text)
+    blocks = block_count(docs, text, _BLOCK_BYTES)
     others = [F.col(c) for c in docs.columns if c not in (key, text)]
     dealt = docs.select(block_of(F.col(key), blocks), F.col(key).cast("long").alias("key"),
                         F.struct(*others, F.lit(None).cast("boolean").alias("__row")).alias("rest"),
