@@ -13,7 +13,7 @@ with a smaller key. Strings that are alike must meet in one task:
    neighbours part is found breadth-first: prefixes that end after *n* bytes,
    extended backwards by one byte, give those that end after *n* + 1. The search
    stops at ``length``; rows that have not parted by then start equal strings.
-   Each string's smallest key is sent back to the blocks that asked.
+   The blocks are told which of their strings an earlier document has.
 """
 
 from __future__ import annotations
@@ -217,14 +217,20 @@ def _marked(docs: pa.Table, told: pa.Table, length: int) -> Block:
     return block
 
 
+def _piece_owners(docs: pa.Table, block: Block, of_run: np.ndarray, pieces: int) -> np.ndarray:
+    """The smallest key in the block of each piece."""
+    owners = np.full(pieces, _LAST)
+    np.minimum.at(owners, of_run, docs.column("key").to_numpy()[block.doc])
+    return owners
+
+
 def _send_pieces(docs: pa.Table, told: pa.Table, length: int, slices: int) -> pa.Table:
     rows = []
     docs = _in_order(docs)
     if len(docs):
         block = _marked(docs, told, length)
         pieces, anchors, of_run = block.pieces()
-        owners = np.full(len(pieces), _LAST)
-        np.minimum.at(owners, of_run, docs.column("key").to_numpy()[block.doc])
+        owners = _piece_owners(docs, block, of_run, len(pieces))
         bounds = slice_bounds(anchors, slices)
         name = docs.column("block")[0].as_py()
         rows = [{"slice": k, "block": name, "text": b"".join(pieces[a:b]), "owners": owners[a:b].tobytes(),
@@ -236,7 +242,7 @@ def _send_pieces(docs: pa.Table, told: pa.Table, length: int, slices: int) -> pa
 
 
 def _answer_pieces(table: pa.Table, length: int) -> pa.Table:
-    """The smallest owner of every string in a slice's pieces, for each block that sent some.
+    """Tells each block which strings of its pieces have a smaller owner than it sent.
 
     Equal pieces are folded first. One that is then alone at its anchor has no
     other text to be compared with, and its strings its own smallest owner.
@@ -260,26 +266,28 @@ def _answer_pieces(table: pa.Table, length: int) -> pa.Table:
             [pieces[k] for k in meets.tolist()], owners[meets], length)
     ends = np.cumsum(counts).tolist()
     parts = [least[a:b].tobytes() for a, b in zip([0, *ends], ends)]
-    return pa.table({"block": table.column("block"), "slice": table.column("slice"), "least": pa.array(
-        [b"".join([parts[k] for k in own]) for own in asked], pa.binary())})
+    earlier = [np.frombuffer(b"".join([parts[k] for k in own]), np.int64) < np.repeat(sent, counts[own])
+               for own, sent in zip(asked, column_bytes(table, "owners", "<i8"))]
+    return pa.table({"block": table.column("block"), "slice": table.column("slice"),
+                     "earlier": pa.array([e.tobytes() for e in earlier], pa.binary())})
 
 
 def _cut(docs: pa.Table, told: pa.Table, length: int) -> pa.Table:
     """Removes what the answers say from each text of a block."""
     docs = _in_order(docs)
-    shared, answers = (told.filter(pc.is_valid(told.column(c))) for c in ("shared", "least"))
+    shared, answers = (told.filter(pc.is_valid(told.column(c))) for c in ("shared", "earlier"))
     block = _marked(docs, shared, length)
     hit = np.zeros(len(block.data), bool)
     if len(answers):
         pieces, _, of_run = block.pieces()
-        least = np.concatenate(column_bytes(answers.sort_by("slice"), "least", "<i8"))
+        earlier = np.concatenate(column_bytes(answers.sort_by("slice"), "earlier", "?"))
+        owners = _piece_owners(docs, block, of_run, len(pieces))
+        later = docs.column("key").to_numpy()[block.doc] > owners[of_run]
         counts = np.array([len(p) - length + 1 for p in pieces])
-        offsets = np.cumsum(counts) - counts
-        sizes = block.ends - block.starts
-        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        own = np.repeat(docs.column("key").to_numpy()[block.doc], sizes)
-        earlier = least[np.repeat(offsets[of_run], sizes) + within] < own
-        hit[(np.repeat(block.starts, sizes) + within)[earlier]] = True
+        offsets = (np.cumsum(counts) - counts)[of_run]
+        for start, end, offset, whole in zip(block.starts.tolist(), block.ends.tolist(), offsets.tolist(),
+                                             later.tolist()):
+            hit[start:end] = True if whole else earlier[offset:offset + end - start]
     count = np.cumsum(hit, dtype=np.int32)
     count[length:] -= count[:-length].copy()
     gone = count > 0
@@ -317,10 +325,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     sent = by_block.cogroup(shared.groupBy("block")).applyInArrow(
         lambda left, right: _send_pieces(left, right, length, _PIECE_SLICES * blocks),
         "slice int, block int, text binary, owners binary, anchors binary, sizes binary")
-    least = sent.groupBy("slice").applyInArrow(
-        lambda table: _answer_pieces(table, length), "block int, slice int, least binary")
-    told = shared.withColumn("least", F.lit(None).cast("binary")).unionByName(
-        least.withColumn("shared", F.lit(None).cast("binary")))
+    earlier = sent.groupBy("slice").applyInArrow(
+        lambda table: _answer_pieces(table, length), "block int, slice int, earlier binary")
+    told = shared.withColumn("earlier", F.lit(None).cast("binary")).unionByName(
+        earlier.withColumn("shared", F.lit(None).cast("binary")))
     schema = (T.StructType().add("key", "long").add("rest", dealt.schema["rest"].dataType)
               .add("runs", T.ArrayType(T.ArrayType(T.LongType()))).add("kept", "binary"))
     return by_block.cogroup(told.groupBy("block")).applyInArrow(
