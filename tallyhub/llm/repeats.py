@@ -88,7 +88,9 @@ class Block:
         doc = np.repeat(np.arange(len(texts)), np.diff(bounds))
         ok = begun < self.stops[doc]
         self.starts, self.ends, self.doc = begun[ok], ends[ok], doc[ok]
-        self.anchors = np.concatenate(anchors)[ok]
+        self.anchors = np.concatenate(anchors)[ok] * _MIX  # smallest hashes crowd near 0; slices are equal ranges
+        self.anchors ^= self.anchors >> np.uint64(32)
+        self.anchors *= _MIX2
 
     def keys(self, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct anchors in order, and whether each occurs in several documents."""
