@@ -175,7 +175,7 @@ def cut_words(text: str, runs: list[list[int]]) -> str:
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """All rows of ``docs``; hit words are cut from their texts."""
-    cut = F.udf(cut_words, "string")
+    cut = F.udf(cut_words, "string", useArrow=False)
     found = with_benchmark_hits(docs, benchmark, text)
     clean = F.when(F.size("found.runs") > 0, cut(F.col(text), F.col("found.runs"))).otherwise(F.col(text))
     return found.withColumn(text, clean).select(*docs.columns)

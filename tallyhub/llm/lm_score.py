@@ -15,6 +15,7 @@ of sequences are all that this needs, and they cover the whole training part.
 
 from __future__ import annotations
 
+from array import array
 from itertools import repeat
 
 import numpy as np
@@ -87,7 +88,6 @@ class BackoffAutomaton:
         root = len(seq.keys)
         self._size = seq.vocabulary
         chance = (counts + 1.0) / (tokens + types + 1)
-        self.back = [0.0] * (root + 1)
         fail, target = np.full(root + 1, root), np.arange(root + 1)
         arcs: dict[int, int] = {}
         for m, gram in enumerate(seq.grams):
@@ -104,14 +104,16 @@ class BackoffAutomaton:
             arcs.update(zip((context * self._size + seq.words[at])[seen].tolist(), numbers[seen].tolist()))
         if len(seq.grams) == 1:
             target[:] = root
-        self._arcs, self._fail, self._target, self._root = arcs, fail.tolist(), target.tolist(), root
-        self._weight = np.log10(chance).tolist()
-        self.back = np.append(np.log10(prior / (counts + prior)), 0.0).tolist()
+        self._arcs, self._root = arcs, root
+        # Plain arrays take a quarter of the room of lists of number objects.
+        self._fail, self._target = array("q", fail.tobytes()), array("q", target.tobytes())
+        self._weight = array("d", np.log10(chance).tobytes())
+        self._back = array("d", np.append(np.log10(prior / (counts + prior)), 0.0).tobytes())
         self._unknown = -float(np.log10(tokens + types + 1))
 
     def score(self, words: list[int], begin: int) -> float:
         """Log10 probability of the words of one text, read from the state ``begin``."""
-        arcs, fail, back, weight, target = self._arcs, self._fail, self.back, self._weight, self._target
+        arcs, fail, back, weight, target = self._arcs, self._fail, self._back, self._weight, self._target
         size, root = self._size, self._root
         state, total = begin, 0.0
         for word in words:
