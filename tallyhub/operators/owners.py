@@ -29,7 +29,7 @@ def resolve_sender(groups: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def root_owners(users: DataFrame, max_rounds: int = 64) -> DataFrame:
+def root_owners(users: DataFrame) -> DataFrame:
     """Top-level owner of every account through any number of owner links.
 
     Pointer doubling: each account holds a jump target and the number of links
@@ -61,9 +61,7 @@ def root_owners(users: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = _mark_done(state, roots)
     state = checkpoint(state)
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         jump = state.select(F.col("node").alias("__t"), F.col("target").alias("__t_target"),
                             F.col("dist").alias("__t_dist"))
         stepped = (

@@ -214,8 +214,11 @@ def shipment_fact(groups: DataFrame, requests: DataFrame, legs: DataFrame,
     # Choose the surviving (request, leg) row of each order code on a narrow
     # spine first; only the winners are widened and joined to the lookups, so
     # neither the de-duplication nor the lookups carry rows that are dropped.
+    # Requests without a group leave before that, so none displaces another.
+    grouped = requests.join(groups.select(F.col("Id").alias("__group")),
+                            F.col("GroupShipmentId") == F.col("__group"), "left_semi")
     narrow = sh.fact_spine_rows(
-        requests.select("Id", "CreatedTime", "PartnerId", "DataStatus", "Status", "OrderCode"),
+        grouped.select("Id", "CreatedTime", "PartnerId", "DataStatus", "Status", "OrderCode"),
         legs.select("Id", "ShipmentRequestId", "DataStatus", "OrderCode", "CreatedTime",
                     "CustomerOrderCode"),
         start, excluded_partners)
@@ -356,7 +359,7 @@ def shipment_fact_build_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def refresh_fact(spark: SparkSession, fresh: DataFrame, fact_dir: str,
-                 key: str = FACT_KEY) -> DataFrame:
+                 key: str = FACT_KEY, run_id: str | None = None) -> DataFrame:
     """Merge ``fresh`` into the fact table at ``fact_dir`` as a new version.
 
     The first run, with no committed version, is the initial load. Rows of
@@ -364,13 +367,20 @@ def refresh_fact(spark: SparkSession, fresh: DataFrame, fact_dir: str,
     inserted and keys missing from ``fresh`` stay. Each run writes a new
     version and never the one it reads; a run that stopped before its commit
     left a folder readers ignore. Returns the table as written.
+
+    ``run_id`` names the refresh and is committed with its version. A rerun
+    with the same id, after a stop at any point, merges nothing twice: if the
+    version is there, it is returned as it is.
     """
     table = SnapshotTable(spark, fact_dir)
+    done = table.version_with_tag(run_id) if run_id else None
+    if done is not None:
+        return table.read(fresh.schema, done)
     # Materialise the build once in the shared folder: the key check and the
     # write then read it instead of recomputing every join.
     fresh = checkpoint(fresh)
     merged = upsert(table.read(fresh.schema), fresh, key)
-    version = table.write_next(merged)
+    version = table.write_next(merged, run_id)
     return table.read(fresh.schema, version)
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +74,9 @@ def session_features(sessions: DataFrame) -> DataFrame:
         _log1p(F.col("visitNumber")).alias("visit_number"),
         _log1p(F.col("totals.pageviews")).alias("pageviews"),
         F.coalesce(F.col("totals.bounces"), F.lit(0)).cast("double").alias("bounced"),
-        _log1p(F.size(hits)).alias("hit_count"),
+        _log1p(F.size(F.filter(hits, lambda h: ~F.coalesce(
+            h["eCommerceAction"]["action_type"].isin(*_OUTCOME_ACTIONS), F.lit(False)))))
+        .alias("hit_count"),
         _log1p(hits_with("1")).alias("clicks"),
         _log1p(hits_with("2")).alias("product_views"),
         _log1p(hits_with("3")).alias("cart_adds"),
@@ -86,13 +88,15 @@ def session_features(sessions: DataFrame) -> DataFrame:
 
 
 def _propensity_pipeline() -> Pipeline:
-    cats, cat_vecs = _categorical(["channel", "source", "medium"])
+    # Traffic sources are open-ended: hashing needs no pass over the sessions and no vocabulary.
+    hashed = FeatureHasher(inputCols=["channel", "source", "medium"], outputCol="hashed",
+                           numFeatures=1024)
     numeric = ["visit_number", "pageviews", "bounced", "hit_count", "clicks", "product_views",
                "cart_adds", "cart_removes", "viewed_products", "hour"]
-    assemble = VectorAssembler(inputCols=numeric + cat_vecs, outputCol="features")
+    assemble = VectorAssembler(inputCols=numeric + ["hashed"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
                                regParam=0.01)
-    return Pipeline(stages=cats + [assemble, model])
+    return Pipeline(stages=[hashed, assemble, model])
 
 
 def train_purchase_propensity(sessions: DataFrame, before: str = "20170601") -> PipelineModel:

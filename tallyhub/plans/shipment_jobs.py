@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhub.functions.status_rules import (
@@ -49,15 +49,15 @@ def service_tier_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _request_leg_pairs(t: Tables) -> DataFrame:
-    """Every request with each of its live legs (one row with NULL leg if none)."""
-    legs = t.shipment_legs().where(sh.live_known())
+def _request_leg_pairs(t: Tables, kept: Column) -> DataFrame:
+    """Every request with each of its ``kept`` legs (one row with NULL leg if none)."""
+    legs = t.shipment_legs().where(kept)
     leg = legs.select(*[F.col(c).alias(f"leg_{c}") for c in legs.columns])
     return t.shipment_requests().join(leg, F.col("Id") == F.col("leg_ShipmentRequestId"), "left")
 
 
-def _classified(spark: SparkSession, root: str, rules) -> DataFrame:
-    pairs = _request_leg_pairs(_t(spark, root))
+def _classified(spark: SparkSession, root: str, rules, kept: Column) -> DataFrame:
+    pairs = _request_leg_pairs(_t(spark, root), kept)
     return pairs.select(
         F.col("Id").alias("request_id"),
         F.col("leg_Id").alias("leg_id"),
@@ -69,11 +69,13 @@ def _classified(spark: SparkSession, root: str, rules) -> DataFrame:
 
 
 def classify_last_status_job(spark: SparkSession, root: str) -> DataFrame:
-    return _classified(spark, root, last_status_rules())
+    """Status labels of the last-status report, which leaves out legs of unknown state."""
+    return _classified(spark, root, last_status_rules(), sh.live_known())
 
 
 def classify_tracking_status_job(spark: SparkSession, root: str) -> DataFrame:
-    return _classified(spark, root, tracking_rules())
+    """Status labels of the shipment fact, which covers every leg that is not deleted."""
+    return _classified(spark, root, tracking_rules(), sh.live())
 
 
 def carrier_attribution_job(spark: SparkSession, root: str) -> DataFrame:

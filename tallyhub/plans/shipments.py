@@ -217,18 +217,19 @@ def order_code_mismatches(legs: DataFrame, requests: DataFrame) -> DataFrame:
 def duplicate_customer_order_codes(requests: DataFrame) -> DataFrame:
     """Customer order codes held by two or more requests.
 
-    Only shared codes collect their lists, and a code shared by many requests
-    is still one bounded group of request ids.
+    Codes are counted first, so only shared ones collect their lists.
     """
+    shared = (requests.where(F.col("CustomerOrderCode").isNotNull())
+              .groupBy(F.col("CustomerOrderCode").alias("__code"))
+              .agg(F.count(F.lit(1)).alias("__n")).where("__n >= 2"))
     return (
-        requests.where(F.col("CustomerOrderCode").isNotNull())
+        requests.join(shared, F.col("CustomerOrderCode") == F.col("__code"), "left_semi")
         .groupBy(F.col("CustomerOrderCode").alias("customer_order_code"))
         .agg(
             F.count(F.lit(1)).alias("request_count"),
             F.array_sort(F.collect_list("OrderCode")).alias("order_codes"),
             F.array_sort(F.collect_list("Id")).alias("request_ids"),
         )
-        .where(F.col("request_count") >= 2)
     )
 
 

@@ -329,12 +329,12 @@ def also_bought(sessions: DataFrame, anchor: str = "Harbor Men's Vintage Henley"
 
 
 def co_purchase_pairs(sessions: DataFrame, start: str = "20170701", end: str = "20170731",
-                      hot_visitor_products: int = 64, max_buckets: int = 256) -> DataFrame:
+                      hot_visitor_products: int = 64) -> DataFrame:
     """For every ordered pair of products, common buyers and the quantity of the second.
 
     A visitor with ``n`` distinct products yields ``n * n`` pairs, so one heavy
     visitor would otherwise land in a single join task. Each visitor gets
-    ``ceil(n / hot_visitor_products)`` salt buckets (at most ``max_buckets``):
+    ``ceil(n / hot_visitor_products)`` salt buckets:
     first-product rows are spread over the buckets by product hash and
     second-product rows are copied to every bucket, so a task handles about
     ``hot_visitor_products * n`` pairs however heavy the visitor is. Ordinary
@@ -342,8 +342,7 @@ def co_purchase_pairs(sessions: DataFrame, start: str = "20170701", end: str = "
     """
     vp = _visitor_product_quantities(shard_range(sessions, start, end))
     n = F.count(F.lit(1)).over(W.partitionBy("fullVisitorId"))
-    buckets = F.least(F.lit(max_buckets),
-                      F.ceil(n / F.lit(float(hot_visitor_products)))).cast("int")
+    buckets = F.ceil(n / F.lit(float(hot_visitor_products))).cast("int")
     sized = vp.withColumn("buckets", buckets)
     left = sized.select(
         "fullVisitorId", F.col("name").alias("product_name"),

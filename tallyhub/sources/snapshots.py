@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 VERSION_PREFIX = "v="
 COMMIT_MARKER = "_SUCCESS"
-TAG_FILE = "_TAG"
+TAG_FOLDER = "_tags"
 
 
 class SnapshotTable:
@@ -71,30 +71,40 @@ class SnapshotTable:
     def write_next(self, df: DataFrame, tag: str | None = None) -> int:
         """Write ``df`` as the version after every existing one; returns its number.
 
-        ``tag`` (for example the id of the micro-batch that produced the
-        version) is stored in a small file beside the data, so a reader can
-        learn it without scanning the table.
+        ``tag`` (for example the id of the run or micro-batch that produced the
+        version) is stored in a small file, so a reader can learn it without
+        scanning the table. It is written before the data: it counts only once
+        the version is committed, and no committed version lacks its tag.
         """
         taken = self.versions()
         version = (taken[-1] + 1) if taken else 1
         path = self.version_path(version)
-        df.write.mode("errorifexists").parquet(path)
         if tag is not None:
             fs, jvm = self._fs()
-            out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{TAG_FILE}"), False)
+            out = fs.create(jvm.org.apache.hadoop.fs.Path(self._tag_path(version)), True)
             try:
                 out.write(bytearray(tag.encode("utf-8")))
             finally:
                 out.close()
+        df.write.mode("errorifexists").parquet(path)
         return version
 
     def current_tag(self) -> str | None:
         """The tag of the newest committed version, if it has one."""
         v = self.current_version()
-        if v is None:
-            return None
+        return None if v is None else self._tag(v)
+
+    def version_with_tag(self, tag: str) -> int | None:
+        """The newest committed version written with ``tag``."""
+        return next((v for v in reversed(self.versions())
+                     if self._committed(v) and self._tag(v) == tag), None)
+
+    def _tag_path(self, version: int) -> str:
+        return f"{self.path}/{TAG_FOLDER}/{version:06d}"
+
+    def _tag(self, version: int) -> str | None:
         fs, jvm = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.version_path(v)}/{TAG_FILE}")
+        p = jvm.org.apache.hadoop.fs.Path(self._tag_path(version))
         if not fs.exists(p):
             return None
         stream = fs.open(p)

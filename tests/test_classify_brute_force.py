@@ -84,7 +84,11 @@ def test_rule_lists_match_plain_python(spark, dataset):
     for variant, job in (("last", shipment_jobs.classify_last_status_job),
                          ("fact", shipment_jobs.classify_tracking_status_job)):
         rows = job(spark, root).collect()
-        assert len(rows) >= len(reqs)
+        kept = [x for x in legs.values() if x["DataStatus"] != 2
+                and (variant == "fact" or x["DataStatus"] is not None)]
+        pairs = {(x["ShipmentRequestId"], x["Id"]) for x in kept if x["ShipmentRequestId"] in reqs}
+        pairs |= {(r, None) for r in reqs.keys() - {p[0] for p in pairs}}
+        assert {(r.request_id, r.leg_id) for r in rows} == pairs
         for r in rows:
             leg = legs[r.leg_id] if r.leg_id is not None else {}
             assert r.status_label == label(reqs[r.request_id], leg, variant), (variant, r)

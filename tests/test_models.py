@@ -28,6 +28,14 @@ def test_purchase_propensity_auc_and_saved_model(spark, tmp_path):
     assert PipelineModel.load(path) is not None
 
 
+def test_checkout_and_purchase_hits_leave_features_unchanged(spark):
+    sessions = Tables(spark, os.path.join(data_root(), "sf0.001")).web_sessions()
+    without = sessions.withColumn("hits", F.filter("hits", lambda h: ~F.coalesce(
+        h["eCommerceAction"]["action_type"].isin("5", "6"), F.lit(False))))
+    given, cut = models.session_features(sessions), models.session_features(without)
+    assert given.exceptAll(cut).count() == 0 and cut.exceptAll(given).count() == 0
+
+
 def test_delivery_failure_auc_and_saved_model(spark, tmp_path):
     root = os.path.join(data_root(), "sf0.01")
     t = Tables(spark, root)

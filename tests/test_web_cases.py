@@ -104,8 +104,8 @@ def test_co_purchase_rows_of_an_anchor_reproduce_also_bought(spark):
 def test_co_purchase_salting_does_not_change_the_result(spark):
     s = Tables(spark, os.path.join(data_root(), "sf0.01")).web_sessions()
     plain = web.co_purchase_pairs(s, hot_visitor_products=10 ** 9).collect()
-    salted = web.co_purchase_pairs(s, hot_visitor_products=1, max_buckets=7).collect()
-    finest = web.co_purchase_pairs(s, hot_visitor_products=1, max_buckets=10 ** 4).collect()
+    salted = web.co_purchase_pairs(s, hot_visitor_products=2).collect()
+    finest = web.co_purchase_pairs(s, hot_visitor_products=1).collect()
     assert rows_of(plain) == rows_of(finest)
     assert rows_of(plain) == rows_of(salted)
 
