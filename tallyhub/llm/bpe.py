@@ -41,7 +41,9 @@ _PARTS = re.compile(
 _RARE_SPACE = re.compile(r"[^\S \n\t\r]")
 
 #: Encoded parts a worker remembers before it starts anew, and the longest it remembers.
-_MEMO_PARTS, _MEMO_CHARS = 1_000_000, 64
+_MEMO_PARTS, _MEMO_CHARS = 500_000, 64
+#: Texts cut into words at a time; their words take many times the room of the texts.
+_STEP_ROWS = 200
 
 
 def byte_characters() -> list[str]:
@@ -144,7 +146,7 @@ def map_token_ids(docs: DataFrame, ranks_path: str, carry: list[str], text: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(ranks.value)
-        for batch in batches:
+        for batch in (whole.slice(k, _STEP_ROWS) for whole in batches for k in range(0, len(whole), _STEP_ROWS)):
             data = batch.columns[-1].to_pylist()
             encoded = encoder.encode(d.decode() for d in data)
             rows = [make(encoder, d, np.frombuffer(ids, "<u4")) for d, ids in zip(data, encoded)]
