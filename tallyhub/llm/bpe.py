@@ -41,7 +41,7 @@ _PARTS = re.compile(
 _RARE_SPACE = re.compile(r"[^\S \n\t\r]")
 
 #: Encoded parts a worker remembers before it starts anew, and the longest it remembers.
-_MEMO_PARTS, _MEMO_CHARS = 500_000, 64
+_MEMO_PARTS, _MEMO_CHARS = 200_000, 64
 #: Texts cut into words at a time; their words take many times the room of the texts.
 _STEP_ROWS = 200
 
