@@ -274,7 +274,13 @@ def _answer_pieces(table: pa.Table, length: int) -> pa.Table:
                      "earlier": pa.array([e.tobytes() for e in earlier], pa.binary())})
 
 
-def _cut(docs: pa.Table, told: pa.Table, length: int) -> pa.Table:
+def _whole_characters(data: bytes, gone: np.ndarray) -> np.ndarray:
+    """Extends ``gone`` to all bytes of each UTF-8 character that it touches."""
+    first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(first, append=len(data)))
+
+
+def _cut(docs: pa.Table, told: pa.Table, length: int, characters: bool) -> pa.Table:
     """Removes what the answers say from each text of a block."""
     docs = _in_order(docs)
     shared, answers = (told.filter(pc.is_valid(told.column(c))) for c in ("shared", "earlier"))
@@ -296,7 +302,10 @@ def _cut(docs: pa.Table, told: pa.Table, length: int) -> pa.Table:
     runs, kept = [], []
     for data, begin, size in zip(docs.column("data").to_pylist(), block.begins.tolist(), block.sizes.tolist()):
         own = gone[begin:begin + size]
-        edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist() if own.any() else []
+        edges = []
+        if own.any():
+            own = _whole_characters(data, own) if characters else own
+            edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
         runs.append(list(zip(edges[::2], edges[1::2])))
         keep = [0, *edges, size]
         kept.append(data and b"".join([data[a:b] for a, b in zip(keep[::2], keep[1::2])]))
@@ -305,7 +314,7 @@ def _cut(docs: pa.Table, told: pa.Table, length: int) -> pa.Table:
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                      length: int = LENGTH) -> DataFrame:
+                      length: int = LENGTH, characters: bool = False) -> DataFrame:
     """Per row of ``docs``: ``key``, ``rest``, ``runs`` and ``kept``.
 
     ``key`` is a filled whole number. ``runs`` lists the removed runs of bytes
@@ -313,7 +322,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     the other columns. Strings are judged on the texts as given, overlaps count,
     and matches never cross texts. Texts shorter than ``length`` bytes stay as
     they are; NULL stays NULL. Rows that repeat a key don't count as earlier than
-    each other. ``length`` must be at least 17.
+    each other. With ``characters``, a character of which some bytes are removed
+    goes altogether. ``length`` must be at least 17.
     """
     blocks = block_count(docs, text, _BLOCK_BYTES)
     others = [F.col(c) for c in docs.columns if c not in (key, text)]
@@ -334,7 +344,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     schema = (T.StructType().add("key", "long").add("rest", dealt.schema["rest"].dataType)
               .add("runs", T.ArrayType(T.ArrayType(T.LongType()))).add("kept", "binary"))
     return by_block.cogroup(told.groupBy("block")).applyInArrow(
-        lambda left, right: _cut(left, right, length), schema).withColumnRenamed("key", key)
+        lambda left, right: _cut(left, right, length, characters), schema).withColumnRenamed("key", key)
 
 
 def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -343,10 +353,9 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
 
     A character of which only some bytes were removed goes altogether.
     """
-    whole = F.udf(lambda data: data and bytes(data).decode("utf-8", "ignore"), "string")
-    cut = repeated_passages(docs, key, text, length)
+    cut = repeated_passages(docs, key, text, length, characters=True)
     return cut.select(*(
-        F.when(F.size("runs") > 0, whole("kept")).otherwise(F.col("kept").cast("string")).alias(c) if c == text
+        F.col("kept").cast("string").alias(c) if c == text
         else F.col(c) if c == key else F.col("rest")[c].alias(c) for c in docs.columns))
 
 

@@ -41,6 +41,15 @@ def test_repeated_passages_match_a_plain_search(docs):
     assert repeats.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_cut_passages_leave_no_parts_of_characters(spark):
+    # Made-up texts. The last bytes of é and © are equal, and so are the first ones of é, è and ê.
+    passage = "x" * 60
+    docs = spark.createDataFrame(
+        [(1, f"aé{passage}é1"), (2, f"bã{passage}è2"), (3, f"c©{passage}ê3")], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in repeats.without_repeated_passages(docs).collect()}
+    assert found == {1: f"aé{passage}é1", 2: "bã2", 3: "c3"}
+
+
 def test_suffix_rows_part_where_prefixes_do():
     text = np.frombuffer(b"abracadabra abracadabra, cadabra" * 3 + b"x", np.uint8)
     order = repeats._suffix_order(text, 9)
