@@ -67,12 +67,24 @@ def request_codes(requests: DataFrame) -> DataFrame:
                            F.col("OrderCode").alias("request_code"))
 
 
+def _spread(key: str) -> Column:
+    """``key``, or the event's own id where it is NULL, so that such events don't share one task.
+
+    The two kinds of id may be equal: whoever matches or groups by this value
+    must also look at whether ``key`` is NULL.
+    """
+    return F.coalesce(F.col(key), F.col("Id"))
+
+
 def with_order_codes(events: DataFrame, requests: DataFrame, legs: DataFrame) -> DataFrame:
     """Attach ``order_code`` (the request's code, else the leg's) and ``leg_type``."""
-    e = events.join(leg_codes(legs), F.col("ShipmentId") == F.col("__leg_id"), "left") \
-              .drop("__leg_id")
-    e = e.join(request_codes(requests), F.col("ShipmentRequestId") == F.col("__req_id"), "left") \
-         .drop("__req_id")
+    e = events.join(
+        leg_codes(legs),
+        (_spread("ShipmentId") == F.col("__leg_id")) & F.col("ShipmentId").isNotNull(), "left")
+    e = e.drop("__leg_id").join(
+        request_codes(requests),
+        (_spread("ShipmentRequestId") == F.col("__req_id")) & F.col("ShipmentRequestId").isNotNull(),
+        "left").drop("__req_id")
     return e.withColumn("order_code", F.coalesce("request_code", "leg_code"))
 
 
@@ -102,8 +114,10 @@ def request_windows(events: DataFrame) -> DataFrame:
     minimum is not changed by repeated values, so keeping the last copy gives
     the same result as de-duplicating first.
     """
-    events, part = _with_own_partition_if_null(events, "ShipmentRequestId")
-    order = W.partitionBy(*part).orderBy("CreatedTime", "Id")
+    # The same value as in the join with the requests, whose shuffle is reused.
+    events = events.withColumn("__request", _spread("ShipmentRequestId")) \
+                   .withColumn("__no_request", F.col("ShipmentRequestId").isNull())
+    order = W.partitionBy("__request", "__no_request").orderBy("CreatedTime", "Id")
     running = order.rowsBetween(W.unboundedPreceding, W.currentRow)
     has_req = F.col("ShipmentRequestId").isNotNull()
     confirm = F.when(F.col("state_key").isin("toreturn", "confirmreturned"), F.col("CreatedTime"))
@@ -115,7 +129,7 @@ def request_windows(events: DataFrame) -> DataFrame:
             F.when(has_req, F.min(confirm).over(running)).alias("confirmed_return_time"),
         )
         .where(F.col("__next_id").isNull() | (F.col("__next_id") != F.col("Id")))
-        .drop("__next_id", "__part_ShipmentRequestId")
+        .drop("__next_id", "__request", "__no_request")
     )
 
 

@@ -21,6 +21,7 @@ from tallyhub.functions.status_rules import RuleInputs, classify_status, last_st
 from tallyhub.functions.tiers import carrier_name
 from tallyhub.operators.owners import resolve_sender
 from tallyhub.plans import shipments as sh
+from tallyhub.sources.sinks import run_dir, write_table
 from tallyhub.sources.tables import Tables
 
 # Column order of the report.
@@ -43,34 +44,46 @@ def last_status_report(groups: DataFrame, requests: DataFrame, legs: DataFrame,
                        trip_riders: DataFrame, users: DataFrame, events: DataFrame,
                        stores: DataFrame, as_of: dt.datetime | None = None,
                        days: int = sh.LAST_STATUS_DAYS, operator_name: str = "") -> DataFrame:
-    """The 50-column last-status report as of ``as_of`` (default: now, local time)."""
+    """The 50-column last-status report as of ``as_of`` (default: now, local time).
+
+    The ids of the reported rows are written to the shared folder first: every
+    lookup then reads and aggregates only what belongs to them.
+    """
     # Pick the newest leg per leg order code on narrow rows, then widen only
     # the kept rows with the group, request and leg columns.
     kept = sh.last_status_rows(
         groups.select("Id", "DataStatus"),
-        requests.select("Id", "GroupShipmentId", "DataStatus", "CreatedTime"),
+        requests.select("Id", "GroupShipmentId", "DataStatus", "CreatedTime", "OrderCode"),
         legs.select("Id", "ShipmentRequestId", "DataStatus", "OrderCode"),
         as_of, days,
     ).select(F.col("group_Id").alias("__k_group"), F.col("Id").alias("__k_req"),
-             F.col("leg_Id").alias("__k_leg"), "row_no")
+             F.col("leg_Id").alias("__k_leg"), F.col("OrderCode").alias("__k_code"), "row_no")
+    kept = write_table(kept, f"{run_dir(groups.sparkSession, 'last_status_report')}/kept")
+    own_requests = requests.join(kept, F.col("Id") == F.col("__k_req"), "left_semi")
+    # Pickup times come from other legs of the same request, so all of its legs stay.
+    own_legs = legs.join(kept, F.col("ShipmentRequestId") == F.col("__k_req"), "left_semi")
+    same_code_legs = legs.join(kept, F.col("OrderCode") == F.col("__k_code"), "left_semi")
+    request_events = events.join(kept, F.col("ShipmentRequestId") == F.col("__k_req"), "left_semi")
+    leg_events = events.join(own_legs.select(F.col("Id").alias("__own_leg")),
+                             F.col("ShipmentId") == F.col("__own_leg"), "left_semi")
     wide_groups = groups.select(*[F.col(c).alias(f"group_{c}") for c in groups.columns])
     wide_legs = legs.select(*[F.col(c).alias(f"leg_{c}") for c in legs.columns])
     rows = (
-        kept.join(requests, F.col("__k_req") == F.col("Id"), "inner")
+        kept.drop("__k_code").join(requests, F.col("__k_req") == F.col("Id"), "inner")
         .join(wide_groups, F.col("__k_group") == F.col("group_Id"), "inner")
         .join(wide_legs, F.col("__k_leg") == F.col("leg_Id"), "left")
     )
 
-    milestones = sh.leg_rider_milestones(legs, trip_riders, users, events).select(
+    milestones = sh.leg_rider_milestones(own_legs, trip_riders, users, leg_events).select(
         F.col("leg_id").alias("__m_leg"), "rider_id", "complete_datetime", "return_datetime",
         "picked_up_datetime")
     names = users.select(F.col("Id").alias("__uid"), F.col("Name").alias("rider_name"))
-    transit = sh.in_transit_flag(requests, events).select(
+    transit = sh.in_transit_flag(own_requests, request_events).select(
         F.col("request_id").alias("__t_req"), "is_on_transit")
     store = stores.select(F.col("Id").alias("__store_id"), F.col("Name").alias("store_name"),
                           F.col("City").alias("store_city"))
     since = F.timestamp_add("DAY", F.lit(-days), sh.ts(as_of))
-    carrier = sh.carrier_milestones(events, legs, since, with_return=False).select(
+    carrier = sh.carrier_milestones(events, same_code_legs, since, with_return=False).select(
         F.col("order_code").alias("__c_code"), F.col("assign_time").alias("carrier_assign"),
         F.col("pickup_time").alias("carrier_pickup"))
     senders = resolve_sender(groups, users).select(

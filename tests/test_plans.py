@@ -4,8 +4,11 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhub.operators.events import request_windows, with_keys, with_order_codes
 from tallyhub.plans import fact, last_status, operations, shipment_jobs, web
+from tallyhub.sources.tables import Tables
 from tests.conftest import data_root
 
 
@@ -80,4 +83,22 @@ def test_keyed_picks_combine_before_the_shuffle(spark, root):
 def test_null_keys_get_partitions_of_their_own(spark, root):
     plan = _plan(shipment_jobs.rank_events_job(spark, root))
     assert re.search(r"Exchange hashpartitioning\(order_code#\d+, __part_order_code#\d+", plan)
-    assert re.search(r"hashpartitioning\(ShipmentRequestId#\d+L?, __part_ShipmentRequestId#\d+", plan)
+    assert re.search(r"hashpartitioning\(__request#\d+L?, __no_request#\d+", plan)
+
+
+def test_events_without_a_request_spread_when_tables_are_not_broadcast(spark, root):
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        t = Tables(spark, root)
+        coded = with_order_codes(with_keys(t.tracking_events()), t.shipment_requests(), t.shipment_legs())
+        windowed = request_windows(coded)
+        plan = _plan(windowed)
+        assert "SortMergeJoin" in plan
+        assert "Exchange" not in plan[plan.index("Window ["):plan.index("SortMergeJoin")]
+        tasks = windowed.where("ShipmentRequestId is null").select(F.spark_partition_id()).distinct()
+        assert tasks.count() > 4
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
