@@ -31,6 +31,8 @@ from tallyhub.sources.tables import table_path
 
 ORDER = 2
 PRIOR = 400.0
+#: Tokens whose arcs are held at a time, give or take one text.
+_ARC_TOKENS = 200_000
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 #: Neither is a word, as words hold no blanks.
 _BEGIN, _END = b" begin", b" end"
@@ -86,31 +88,39 @@ class BackoffAutomaton:
 
     def __init__(self, seq: Sequences, counts: np.ndarray, tokens: int, types: int, prior: float):
         root = len(seq.keys)
-        self._size = seq.vocabulary
+        self._size, self._seq, self._counts = seq.vocabulary, seq, counts
         chance = (counts + 1.0) / (tokens + types + 1)
         fail, target = np.full(root + 1, root), np.arange(root + 1)
-        arcs: dict[int, int] = {}
         for m, gram in enumerate(seq.grams):
             numbers, at = np.unique(gram, return_index=True)
             numbers, at = numbers[numbers >= 0], at[numbers >= 0]
-            context = seq.grams[m - 1][at - 1] if m else np.full(len(at), root)
             if m:
+                context = seq.grams[m - 1][at - 1]
                 shorter = seq.grams[m - 1][at]
                 chance[numbers] = (counts[numbers] + prior * chance[shorter]) / (counts[context] + prior)
                 fail[numbers] = shorter
                 if m == len(seq.grams) - 1:
                     target[numbers] = shorter
-            seen = counts[numbers] > 0
-            arcs.update(zip((context * self._size + seq.words[at])[seen].tolist(), numbers[seen].tolist()))
         if len(seq.grams) == 1:
             target[:] = root
-        self._arcs, self._root = arcs, root
+        self._arcs: dict[int, int] = {}
+        self._root = root
         # Plain arrays take a quarter of the room of lists of number objects.
         self._fail, self._target = array("q", fail.tobytes()), array("q", target.tobytes())
         self._weight = array("d", np.log10(chance).tobytes())
         self._back = array("d", np.append(np.log10(prior / (counts + prior)), 0.0).tobytes())
         self._unknown = -float(np.log10(tokens + types + 1))
 
+    def load(self, begin: int, end: int) -> None:
+        """Holds the arcs that whole texts from token ``begin`` to ``end`` can take, and no others."""
+        self._arcs = {}
+        for m, gram in enumerate(self._seq.grams):
+            numbers, at = np.unique(gram[begin:end], return_index=True)
+            seen = (numbers >= 0) & (self._counts[numbers] > 0)
+            numbers, at = numbers[seen], at[seen] + begin
+            context = self._seq.grams[m - 1][at - 1] if m else self._root
+            self._arcs.update(zip((context * self._size + self._seq.words[at]).tolist(), numbers.tolist()))
+
     def score(self, words: list[int], begin: int) -> float:
         """Log10 probability of the words of one text, read from the state ``begin``."""
         arcs, fail, back, weight, target = self._arcs, self._fail, self._back, self._weight, self._target
@@ -166,8 +176,12 @@ def _score(docs: pa.Table, told: pa.Table, order: int, prior: float, tokens: int
     seq = Sequences(docs.column("data").to_pylist(), order)
     counts = np.concatenate(column_bytes(told.sort_by("slice"), "totals", "<u8")).astype(np.int64)
     automaton = BackoffAutomaton(seq, counts, tokens, types, prior)
-    rows = []
+    rows, loaded = [], 0
+    bounds = np.append(seq.starts, len(seq.words))
     for start, length in zip(seq.starts.tolist(), seq.lengths):
+        if start >= loaded:
+            loaded = int(bounds[min(np.searchsorted(bounds, start + _ARC_TOKENS), len(seq.starts))])
+            automaton.load(start, loaded)
         words = seq.words[start + 1:start + length]
         known = counts[seq.grams[0][start + 1:start + length]]
         begin = int(seq.grams[0][start]) if order > 1 else len(seq.keys)

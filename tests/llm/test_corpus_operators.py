@@ -125,3 +125,16 @@ def test_licenses_come_from_the_file_or_the_nearest_directory(spark):
         ("a/LICENSE", "MIT", "file"), ("a/b/x.txt", "MIT", "a"), ("a/b/c/COPYING", "Apache-2.0", "file"),
         ("a/b/c/d/y", "Apache-2.0", "a/b/c"), ("a/b/c/z", "CC-BY-NC-4.0", "file"), ("other/x", None, None),
         (None, "proprietary", "file"), (None, None, None), ("top", None, None)])
+
+
+def test_arcs_loaded_text_by_text_score_alike():
+    texts = [b"a b a c", b"", b"c a b a b", b"d d d a b"]
+    seq = lm_score.Sequences(texts, 3)
+    counts = seq.counts(np.array([True, True, True, False]))
+    automaton = lm_score.BackoffAutomaton(seq, counts, 12, 4, 5.0)
+    spans = [(s, s + n, int(seq.grams[0][s])) for s, n in zip(seq.starts.tolist(), seq.lengths)]
+    automaton.load(0, len(seq.words))
+    whole = [automaton.score(seq.words[a + 1:b].tolist(), state) for a, b, state in spans]
+    for (a, b, state), expected in zip(spans, whole):
+        automaton.load(a, b)
+        assert automaton.score(seq.words[a + 1:b].tolist(), state) == expected
