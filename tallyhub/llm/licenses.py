@@ -1,8 +1,7 @@
 """Finds the licence of each file: from its own text, or from the nearest directory above.
 
 Lines of a file are compared with licence statements by TF-IDF cosine. Document
-frequencies are counted over all files, for the few words that the statements
-use. A file without a statement of its own gets the licence of the nearest
+frequencies are counted over all files and for all words. A file without a statement of its own gets the licence of the nearest
 ancestor directory that holds a licence file.
 """
 
@@ -16,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhub.llm.words import LOWER_ASCII, utf8
+from tallyhub.sources.sinks import run_dir, write_table
 
 #: Common statements by SPDX identifier. They hold at most some hundred different words.
 TEMPLATES = {
@@ -33,6 +34,8 @@ TEMPLATES = {
 }
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([^a-z].*)?$"
 THRESHOLD = 0.8
+#: Different words that a task counts before it passes them on.
+_HELD_WORDS = 200_000
 
 #: Keeps letters, digits and non-ASCII characters; line ends stay, the rest becomes blanks.
 _TO_TERMS = bytes(10 if c == 10 else LOWER_ASCII[c] if c >= 128 or chr(c).isalnum() else 32
@@ -44,18 +47,17 @@ def terms_of(data: bytes) -> list[bytes]:
 
 
 class Statements:
-    """Licence statements as sparse vectors, given how many of ``files`` hold each word."""
+    """Licence statements as sparse vectors, given how many of ``files`` hold each of their words."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]], frequency: dict[bytes, int], files: int,
                  threshold: float):
         self.threshold = threshold
-        self._rarest = math.log((files + 1) / 1.0) + 1
         self._idf = {t: math.log((files + 1) / (n + 1)) + 1 for t, n in frequency.items()}
         self._vectors = []
         self.markers: set[bytes] = set()
         for name, texts in templates.items():
             for text in texts:
-                vector = self._weights(Counter(terms_of(text.encode())))
+                vector = {t: n * self._idf[t] for t, n in Counter(terms_of(text.encode())).items()}
                 norm = math.sqrt(sum(w * w for w in vector.values()))
                 self._vectors.append((name, {t: w / norm for t, w in vector.items()}))
                 # A line without the heaviest words can't reach the threshold with the others.
@@ -66,47 +68,72 @@ class Statements:
                     self.markers.add(term)
                     left -= weight * weight
 
-    def _weights(self, counts: Counter) -> dict[bytes, float]:
-        return {t: n * self._idf.get(t, self._rarest) for t, n in counts.items()}
+    def candidates(self, data: bytes) -> list[dict]:
+        """The lines of a text that may reach the threshold, each with the statement most like it.
 
-    def best(self, data: bytes) -> tuple[str | None, float | None]:
-        """The statement most like any line of the text, if it reaches the threshold; ties by name."""
+        ``shared`` is the product with that statement, ``squares`` the squared length of the
+        line's vector without the words that no statement uses; those are in ``others``. Their
+        weights are still unknown, but at least 1 each.
+        """
         data = data.translate(_TO_TERMS)
+        found: list[dict] = []
         if self.markers.isdisjoint(data.split()):
-            return None, None
-        found: tuple[float, str] | None = None
+            return found
         for line in set(data.split(b"\n")):
             counts = Counter(line.split())
             if self.markers.isdisjoint(counts):
                 continue
-            weights = self._weights(counts)
-            norm = math.sqrt(sum(w * w for w in weights.values()))
-            for name, vector in self._vectors:
-                cosine = sum(w * weights[t] for t, w in vector.items() if t in weights) / norm
-                if cosine >= self.threshold and (found is None or (-cosine, name) < found):
-                    found = -cosine, name
-        return (found[1], min(1.0, -found[0])) if found else (None, None)
+            weights = {t: n * self._idf[t] for t, n in counts.items() if t in self._idf}
+            others = [{"word": t, "times": n} for t, n in counts.items() if t not in self._idf]
+            shared, name = min((-sum(w * weights[t] for t, w in vector.items() if t in weights), name)
+                               for name, vector in self._vectors)
+            squares = sum(w * w for w in weights.values())
+            least = squares + sum(o["times"] ** 2 for o in others)
+            if -shared >= self.threshold * math.sqrt(least):
+                found.append({"name": name, "shared": -shared, "squares": squares, "others": others})
+        return found
 
 
-def word_frequencies(files: DataFrame, words: set[bytes], text: str = "text") -> tuple[dict[bytes, int], int]:
-    """In how many files each of ``words`` occurs, and the number of files."""
-    ordered = sorted(words)
+_CANDIDATE = pa.struct([("name", pa.string()), ("shared", pa.float64()), ("squares", pa.float64()),
+                        ("others", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))])
+
+
+def word_frequencies(files: DataFrame, text: str = "text") -> DataFrame:
+    """In how many files each ``word`` occurs, as ``n``; the empty word stands for all files."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
-        files = 0
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
         for batch in batches:
-            files += len(batch)
             for data in batch.column(0):
-                counts.update(words.intersection(terms_of(data.as_py())))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([-1, *range(len(ordered))], pa.int32()),
-             pa.array([files, *(counts[w] for w in ordered)], pa.int64())], names=["word", "n"])
-
-    counted = (files.select(utf8(text).alias("data")).mapInArrow(run, "word int, n long")
-               .groupBy("word").agg(F.sum("n").alias("n")).collect())
-    totals = {row["word"]: row["n"] for row in counted}
-    return {w: totals.get(k, 0) for k, w in enumerate(ordered)}, totals.get(-1, 0)
+                counts.update({b"", *terms_of(data.as_py())})
+                if len(counts) > _HELD_WORDS:
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    return (files.select(utf8(text).alias("data")).mapInArrow(run, "word binary, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _most_alike(candidates: DataFrame, frequency: DataFrame, files: int, threshold: float) -> DataFrame:
+    """Per ``__row``, the ``best`` of its ``__lines`` that reach the threshold; ties by name."""
+    lines = candidates.select("__row", F.posexplode("__lines").alias("at", "line")).select("__row", "at", "line.*")
+    # Lines of known words only need no look-up, and would all meet under one empty key.
+    known = lines.where(F.size("others") == 0).select("__row", "name", "shared", "squares")
+    weight = F.col("other.times") * (F.log((F.lit(files) + 1) / (F.col("n") + 1)) + 1)
+    looked_up = (lines.where(F.size("others") > 0)
+                 .select("__row", "at", "name", "shared", "squares", F.explode("others").alias("other"))
+                 .join(frequency, F.col("other.word") == F.col("word"))
+                 .groupBy("__row", "at", "name", "shared", "squares").agg(F.sum(weight * weight).alias("more"))
+                 .select("__row", "name", "shared", (F.col("squares") + F.col("more")).alias("squares")))
+    cosine = F.col("shared") / F.sqrt("squares")
+    return (known.unionByName(looked_up).where(cosine >= threshold)
+            .groupBy("__row").agg(F.min(F.struct((-cosine).alias("less"), "name")).alias("best")))
 
 
 def scan_licenses(files: DataFrame, path: str = "path", text: str = "text",
@@ -121,24 +148,32 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text",
     nothing; NULL and empty texts state nothing. Repeated rows are judged each.
     """
     templates = templates or TEMPLATES
-    words = {t for texts in templates.values() for x in texts for t in terms_of(x.encode())}
-    frequency, n_files = word_frequencies(files, words, text)
-    statements = Statements(templates, frequency, n_files, threshold)
+    folder = run_dir(files.sparkSession, "licenses")
+    frequency = write_table(word_frequencies(files, text), f"{folder}/words")
+    words = {b"", *(t for texts in templates.values() for x in texts for t in terms_of(x.encode()))}
+    used = files.sparkSession.createDataFrame([(w,) for w in sorted(words)], "word binary")
+    counts = {bytes(r.word): r.n for r in frequency.join(used, "word", "left_semi").collect()}
+    n_files = counts.pop(b"", 0)
+    statements = Statements(templates, {w: counts.get(w, 0) for w in words if w}, n_files, threshold)
     made = ("own_license", "similarity", "license", "license_from")
     others = [c for c in files.columns if c != text and c not in made]
     narrow = files.select(*others, utf8(text).alias("__data"))
-    schema = T.StructType([*narrow.schema.fields[:-1], T.StructField("own_license", T.StringType()),
-                           T.StructField("similarity", T.DoubleType())])
+    lines = from_arrow_type(pa.list_(_CANDIDATE))
+    schema = T.StructType([*narrow.schema.fields[:-1], T.StructField("__lines", lines)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [statements.best(data.as_py()) for data in batch.columns[-1]]
+            found = [statements.candidates(data.as_py()) for data in batch.columns[-1]]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([b[0] for b in best], pa.string()),
-                 pa.array([b[1] for b in best], pa.float64())], names=schema.names)
-
-    own = narrow.mapInArrow(run, schema).withColumn(
-        "__dir", F.regexp_extract(F.col(path), r"^(?s:(.*))/[^/]*$", 1))
+                [*batch.columns[:-1], pa.array(found, pa.list_(_CANDIDATE))], names=schema.names)
+
+    # Written, as the numbers of the rows must be the same each time they are read.
+    judged = write_table(narrow.mapInArrow(run, schema).withColumn("__row", F.monotonically_increasing_id()),
+                         f"{folder}/files")
+    best = _most_alike(judged.where(F.size("__lines") > 0), frequency, n_files, threshold)
+    own = judged.join(best, "__row", "left").select(
+        *others, F.col("best.name").alias("own_license"), F.least(F.lit(1.0), -F.col("best.less")).alias("similarity"),
+        F.regexp_extract(F.col(path), r"^(?s:(.*))/[^/]*$", 1).alias("__dir"))
     named = F.regexp_extract(F.col(path), r"([^/]*)$", 1)
     grants = (own.where(named.rlike(LICENSE_FILE) & F.col("own_license").isNotNull())
               .groupBy(F.col("__dir").alias("above"))

@@ -127,6 +127,20 @@ def test_licenses_come_from_the_file_or_the_nearest_directory(spark):
         (None, "proprietary", "file"), (None, None, None), ("top", None, None)])
 
 
+def test_common_words_beside_a_statement_weigh_little(spark):
+    # Made-up files: "in" is in nearly all of them, "zebra" in one.
+    files = [("a/1", "Released under the MIT License in"), ("a/2", "Released under the MIT License zebra"),
+             *((f"b/{k}", f"in the house {k}") for k in range(2000))]
+    rows = licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).where(
+        "path like 'a/%'").collect()
+    found = {r.path: r.similarity for r in rows}
+    idf = {w: math.log(2003 / (n + 1)) + 1 for w, n in
+           {"released": 2, "under": 2, "the": 2002, "mit": 2, "license": 2, "in": 2001}.items()}
+    known = sum(w * w for t, w in idf.items() if t != "in")
+    assert found["a/1"] == pytest.approx(math.sqrt(known / (known + idf["in"] ** 2)))
+    assert found["a/1"] > 0.99 > found["a/2"]
+
+
 def test_arcs_loaded_text_by_text_score_alike():
     texts = [b"a b a c", b"", b"c a b a b", b"d d d a b"]
     seq = lm_score.Sequences(texts, 3)
