@@ -141,6 +141,28 @@ def test_common_words_beside_a_statement_weigh_little(spark):
     assert found["a/1"] > 0.99 > found["a/2"]
 
 
+def test_licence_texts_headers_and_titles_are_found(spark):
+    # Made-up files around real licence texts.
+    texts = {name: licenses.standard_templates()[name][-1] for name in (
+        "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+        "MPL-2.0")}
+    commented = "/*\n" + "".join(f" * {line}\n" for line in texts["BSD-3-Clause"].split("\n")) + " */\n"
+    code = "".join(f"int walk_{k}(dog d{k}) {{ return bark(d{k}, {k}); }}\n" for k in range(300))
+    cases = [
+        *((f"{name}/LICENSE", text.replace("<year>", "2020"), name) for name, text in texts.items()),
+        ("MIT/x", "nothing", "MIT"), ("BSD-3-Clause/NOTICE", "All rights reserved.", "proprietary"),
+        ("BSD-3-Clause/x", "nothing", "BSD-3-Clause"), ("c/bsd.c", commented + code, "BSD-3-Clause"),
+        ("c/mit.py", f"# Dogs.\n#\n# {licenses.NOTICES['MIT']}\n\n{code}", "MIT"),
+        ("c/title", "MIT License", "MIT"), ("c/gpl", "GNU GENERAL PUBLIC LICENSE", "GPL-1.0-or-later"),
+        ("c/says", "A walk in the park. This project is licensed\nunder the MIT License. Dogs bark.", "MIT"),
+        ("c/tag", "// SPDX-License-Identifier: MIT OR  Apache-2.0 */\n" + code, "MIT OR Apache-2.0"),
+        ("c/other", "This project is licensed under the Dog License.", None),
+        ("c/cc", "Creative Commons Attribution-NonCommercial 4.0 International Public License", "CC-BY-NC-4.0"),
+        *((f"d/{k}", f"the dogs of this house and walk {k} is in the park", None) for k in range(300))]
+    rows = licenses.scan_licenses(spark.createDataFrame([c[:2] for c in cases], "path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == {path: name for path, _, name in cases}
+
+
 def test_arcs_loaded_text_by_text_score_alike():
     texts = [b"a b a c", b"", b"c a b a b", b"d d d a b"]
     seq = lm_score.Sequences(texts, 3)
