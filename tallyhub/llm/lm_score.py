@@ -29,8 +29,10 @@ from tallyhub.llm.words import utf8, words_of
 from tallyhub.sources.sinks import run_dir, write_table
 from tallyhub.sources.tables import table_path
 
-ORDER = 2
+ORDER = 3
 PRIOR = 400.0
+#: Text per block. Its n-grams of all lengths take many times that room.
+_BLOCK_BYTES = 4_000_000
 #: Tokens whose arcs are held at a time, give or take one text.
 _ARC_TOKENS = 200_000
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -206,7 +208,7 @@ def score_documents(docs: DataFrame, trains: Column, key: str = "doc_id", text:
     end. With nothing to train on, every token is unknown.
     """
     spark = docs.sparkSession
-    blocks = block_count(docs, text)
+    blocks = block_count(docs, text, _BLOCK_BYTES)
     dealt = docs.select(block_of(F.col(key), blocks), F.col(key).alias("key"),
                         F.coalesce(trains, F.lit(False)).alias("trains"), utf8(text).alias("data"))
     kind = dealt.schema["key"].dataType.simpleString()

@@ -114,6 +114,13 @@ def test_scores_match_plain_interpolation(docs, order):
             assert value == pytest.approx(want, abs=1e-6)
 
 
+def test_words_are_judged_by_the_two_before_them(spark):
+    texts = ["red dog barks", "old dog sleeps"] * 50 + ["red dog barks", "red dog sleeps"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in lm_score.score_documents(docs, F.col("doc_id") < 100).collect()}
+    assert found[100] > found[101] + 0.01
+
+
 def test_licenses_come_from_the_file_or_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "some text"),
              ("a/b/c/COPYING", "intro\nLicensed under the Apache License, Version 2.0.\n"), ("a/b/c/d/y", None),
