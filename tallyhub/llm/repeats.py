@@ -8,6 +8,8 @@ with a smaller key. Strings that are alike must meet in one task:
    share theirs and travel together as one piece of text.
 2. Blocks of documents ask slices of the anchors which of them occur in more
    than one document; only pieces around those are sent on, equal ones once.
+   Where an anchor has too many different pieces for one task, its strings are
+   sent one by one, to where a hash of the whole string says.
 3. A slice joins its pieces into one text and takes its Burrows-Wheeler
    transform. Strings with a common prefix are neighbours in suffix order. Where
    neighbours part is found breadth-first: prefixes that end after *n* bytes,
@@ -24,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh64_intdigest
 
 from tallyhub.llm.blocks import block_count, block_of, column_bytes, slice_bounds
 from tallyhub.sources.tables import table_path
@@ -36,6 +39,10 @@ _STEP = 1 << 17
 _BLOCK_BYTES = 4_000_000
 #: Slices of pieces per block of documents; keeps a slice's text near one million bytes.
 _PIECE_SLICES = 3
+#: Different text around one anchor that a task may get.
+_ANCHOR_BYTES = 1_000_000
+#: What a slice says of an anchor: in one document only, in several, or in too much text as well.
+_ALONE, _SHARED, _CROWDED = range(3)
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _LAST = np.iinfo(np.int64).max
 
@@ -93,19 +100,41 @@ class Block:
         self.anchors *= _MIX2
 
     def keys(self, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct anchors in order, and whether each occurs in several documents."""
+        """The distinct anchors in order, and a byte for each.
+
+        Its lowest bit says whether the anchor occurs in several documents, the others how often
+        the room of its different pieces, in units of two strings, doubles from one unit.
+        """
         keys, numbers = np.unique(self.anchors, return_inverse=True)
         least, most = np.full(len(keys), _LAST), np.full(len(keys), -_LAST)
         np.minimum.at(least, numbers, docs[self.doc])
         np.maximum.at(most, numbers, docs[self.doc])
-        return keys, least < most
+        more = self.length - 1
+        again = np.flatnonzero(np.bincount(numbers, minlength=len(keys))[numbers] > 1)
+        prints = np.fromiter((xxh64_intdigest(self.data[a:b + more]) for a, b in zip(
+            self.starts[again].tolist(), self.ends[again].tolist())), np.uint64, len(again))
+        once = again[np.unique(prints, return_index=True)[1]]
+        units = -(-(self.ends[once] - self.starts[once] + more) // (2 * self.length))
+        room = np.maximum(np.bincount(numbers[once], weights=units, minlength=len(keys)), 1)
+        return keys, (least < most) + 2 * np.ceil(np.log2(room)).astype(np.uint8)
 
     def keep(self, shared: np.ndarray) -> None:
-        """Forgets the runs whose anchor is not marked in ``shared``, in the order of ``keys``."""
-        if len(self.anchors):
-            kept = shared[np.unique(self.anchors, return_inverse=True)[1]]
-            self.starts, self.ends = self.starts[kept], self.ends[kept]
-            self.doc, self.anchors = self.doc[kept], self.anchors[kept]
+        """Forgets the runs whose anchor is alone by ``shared``, in the order of ``keys``.
+
+        Runs at crowded anchors fall apart into single strings with their own hashes as anchors.
+        """
+        if not len(self.anchors):
+            return
+        told = shared[np.unique(self.anchors, return_inverse=True)[1]]
+        whole, apart = told == _SHARED, told == _CROWDED
+        sizes = (self.ends - self.starts)[apart]
+        starts = np.repeat(self.starts[apart] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        hashes = np.fromiter((xxh64_intdigest(self.data[a:a + self.length]) for a in starts.tolist()),
+                             np.uint64, len(starts))
+        self.doc = np.concatenate([self.doc[whole], np.repeat(self.doc[apart], sizes)])
+        self.anchors = np.concatenate([self.anchors[whole], hashes])
+        self.starts, self.ends = (np.concatenate([self.starts[whole], starts]),
+                                  np.concatenate([self.ends[whole], starts + 1]))
 
     def pieces(self) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """Distinct pieces in order of their anchors, those anchors, and each run's piece."""
@@ -201,11 +230,13 @@ def _ask_anchors(table: pa.Table, length: int, slices: int) -> pa.Table:
         pa.schema([("slice", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("several", pa.binary())]))
 
 
-def _answer_anchors(table: pa.Table) -> pa.Table:
+def _answer_anchors(table: pa.Table, length: int) -> pa.Table:
     asked = column_bytes(table, "keys", "<u8")
     _, numbers = np.unique(np.concatenate(asked), return_inverse=True)
-    several = np.concatenate(column_bytes(table, "several", "?"))
-    shared = np.bincount(numbers, weights=1 + several) > 1
+    several = np.concatenate(column_bytes(table, "several", "u1"))
+    shared = np.where(np.bincount(numbers, weights=1 + (several & 1)) > 1, _SHARED, _ALONE).astype(np.uint8)
+    room = np.bincount(numbers, weights=np.exp2(several >> 1)) * 2 * length
+    shared[(shared == _SHARED) & (room > _ANCHOR_BYTES)] = _CROWDED
     told = np.split(shared[numbers], np.cumsum([len(a) for a in asked])[:-1])
     return pa.table({"block": table.column("block"), "slice": table.column("slice"),
                      "shared": pa.array([t.tobytes() for t in told], pa.binary())})
@@ -214,8 +245,8 @@ def _answer_anchors(table: pa.Table) -> pa.Table:
 def _marked(docs: pa.Table, told: pa.Table, length: int) -> Block:
     """The block with only those runs whose anchor other documents have too."""
     block = Block([d or b"" for d in docs.column("data").to_pylist()], length)
-    shared = column_bytes(told.sort_by("slice"), "shared", "?")
-    block.keep(np.concatenate(shared) if shared else np.zeros(0, bool))
+    shared = column_bytes(told.sort_by("slice"), "shared", "u1")
+    block.keep(np.concatenate(shared) if shared else np.zeros(0, np.uint8))
     return block
 
 
@@ -333,7 +364,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     by_block = dealt.groupBy("block")
     shared = (by_block.applyInArrow(lambda table: _ask_anchors(table, length, blocks),
                                     "slice int, block int, keys binary, several binary")
-              .groupBy("slice").applyInArrow(_answer_anchors, "block int, slice int, shared binary"))
+              .groupBy("slice").applyInArrow(lambda table: _answer_anchors(table, length),
+                                             "block int, slice int, shared binary"))
     sent = by_block.cogroup(shared.groupBy("block")).applyInArrow(
         lambda left, right: _send_pieces(left, right, length, _PIECE_SLICES * blocks),
         "slice int, block int, text binary, owners binary, anchors binary, sizes binary")

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,23 @@ def test_cut_passages_leave_no_parts_of_characters(spark):
     assert found == {1: f"aé{passage}é1", 2: "bã2", 3: "c3"}
 
 
+def test_text_around_a_common_phrase_is_dealt_to_many_tasks():
+    # Made-up texts: one phrase amid random letters, and each hundredth text is a copy of the one before.
+    rng = random.Random(3)
+    texts = [b"%s common phrase of all %s" % (rng.randbytes(20).hex().encode(), rng.randbytes(20).hex().encode())
+             for _ in range(12000)]
+    texts[100::100] = texts[99:-1:100]
+    docs = pa.table({"block": pa.array([0] * len(texts), pa.int32()), "key": list(range(len(texts))), "data": texts})
+    told = repeats._answer_anchors(repeats._ask_anchors(docs, 50, 1), 50)
+    sent = repeats._send_pieces(docs, told, 50, 40)
+    sizes = [len(row) for row in sent.column("text").to_pylist()]
+    assert len(sizes) == 40 and max(sizes) < 2 * sum(sizes) / 40
+    parts = [repeats._answer_pieces(sent.slice(k, 1), 50) for k in range(len(sent))]
+    answers = pa.concat_tables([told, *parts], promote_options="default")
+    kept = repeats._cut(docs, answers, 50, False).column("kept").to_pylist()
+    assert kept == [b"" if k and k % 100 == 0 else text for k, text in enumerate(texts)]
+
+
 def test_suffix_rows_part_where_prefixes_do():
     text = np.frombuffer(b"abracadabra abracadabra, cadabra" * 3 + b"x", np.uint8)
     order = repeats._suffix_order(text, 9)
