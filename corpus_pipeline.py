@@ -41,8 +41,8 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document."""
-    return encode_documents(docs, default_ranks(), offsets=False)
+    """The token ids of each document, checked by decoding them, and where each token starts."""
+    return encode_documents(docs, default_ranks())
 
 
 STAGES = [

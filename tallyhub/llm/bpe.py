@@ -81,6 +81,7 @@ class ByteBpe:
             rank: bytes(byte_of[c] for c in text)
             for text, rank in self._tokenizer.get_vocab().items()}
         self.size = max(by_token.values()) + 1
+        self._lengths = np.array([len(self._bytes.get(k, b"")) for k in range(self.size)], np.int64)
         self._memo: dict[str, bytes] = {}
         self._line_end = by_token[b"\n"]
 
@@ -119,15 +120,14 @@ class ByteBpe:
         """Like ``decode``, as text; parts of characters become replacement marks."""
         return self.decode(ids).decode("utf-8", "replace")
 
-    def offsets(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Byte and character positions at which each token starts.
+    def offsets(self, ids: np.ndarray, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Byte and character positions at which each token of ``data`` starts.
 
         A token that starts inside a character has that character's position.
         """
-        lengths = np.fromiter((len(self._bytes[i]) for i in ids.tolist()), np.int64, len(ids))
+        lengths = self._lengths[ids]
         starts = np.cumsum(lengths) - lengths
-        data = np.frombuffer(self.decode(ids), np.uint8)
-        character = np.cumsum((data & 0xC0) != 0x80) - 1
+        character = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80) - 1
         return starts, character[starts] if len(ids) else starts
 
 
@@ -161,31 +161,50 @@ def map_token_ids(docs: DataFrame, ranks_path: str, carry: list[str], text: str,
     return narrow.mapInArrow(run, schema)
 
 
+def _checked(encoder: ByteBpe, data: bytes, ids: np.ndarray) -> np.ndarray:
+    """The ids, if they decode to the text that they stand for."""
+    if encoder.decode(ids) != data:
+        raise ValueError(f"token ids do not decode to their text, which begins with {data[:40]!r}")
+    return ids.view("<i4")
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text",
                      offsets: bool = True) -> DataFrame:
     """Per row of ``docs``: ``key``, ``token_ids`` and, with ``offsets``, each token's byte and
     character start.
 
-    NULL and empty texts have no tokens. Other columns are left out.
+    NULL and empty texts have no tokens. Other columns are left out. Fails if the ids of a
+    text don't decode to the same bytes.
     """
     numbers = pa.list_(pa.int32())
     fields = [("token_ids", numbers), ("byte_starts", numbers), ("char_starts", numbers)]
     return map_token_ids(
         docs, ranks_path, [key], text,
-        lambda encoder, data, ids: (ids.view("<i4"), *(encoder.offsets(ids) if offsets else ())),
+        lambda encoder, data, ids: (_checked(encoder, data, ids), *(encoder.offsets(ids, data) if offsets else ())),
         pa.schema(fields if offsets else fields[:1]))
 
 
-def _digests(encoder: ByteBpe, data: bytes, ids: np.ndarray) -> tuple:
-    return (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(),
-            hashlib.sha256(encoder.decode(ids)).hexdigest())
-
-
 def token_digests(docs: DataFrame, ranks_path: str, key: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """Per row of ``docs``: ``key``, the number of tokens and digests of ids and decoded bytes."""
-    return map_token_ids(docs, ranks_path, [key], text, _digests, pa.schema([
-        ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]))
+    encoded = encode_documents(docs, ranks_path, key, text).select(key, "token_ids")
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(ranks.value)
+        for batch in batches:
+            column = batch.column(1)
+            numbers, bounds = column.values.to_numpy().astype("<u4"), column.offsets.to_pylist()
+            texts = [numbers[a:b] for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(ids) for ids in texts], pa.int64()),
+                 pa.array([hashlib.sha256(ids.tobytes()).hexdigest() for ids in texts], pa.string()),
+                 pa.array([hashlib.sha256(encoder.decode(ids)).hexdigest() for ids in texts], pa.string())],
+                names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = (encoded.select(key).schema.add("n_tokens", "long").add("ids_sha256", "string")
+              .add("decoded_sha256", "string"))
+    return encoded.mapInArrow(run, schema)
 
 
 def default_ranks() -> str:

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyhub.llm import bpe, decontaminate, packing, quality, shards, url_rules
 
 TEXTS = [None, "", " \n\t", "one", "Ab c. " * 40, "é中文 😀 x" * 30, "a\x00b 's 'says  two   three \n\n four",
@@ -78,6 +79,16 @@ def test_token_offsets_point_into_the_text(docs):
             assert char in (len(begun), len(begun) - 1)
 
 
+def test_the_pipeline_keeps_offsets_and_decodes_what_it_encodes(spark, docs):
+    encoded = corpus_pipeline.encode(spark, docs, "")
+    assert encoded.columns == ["doc_id", "token_ids", "byte_starts", "char_starts"]
+    encoder = bpe.ByteBpe(bpe.read_ranks(bpe.default_ranks()))
+    ids = np.frombuffer(encoder.encode(["two words"])[0], "<u4")
+    assert bpe._checked(encoder, b"two words", ids).tolist() == ids.tolist()
+    with pytest.raises(ValueError):
+        bpe._checked(encoder, b"two wordz", ids)
+
+
 def test_packing_keeps_every_token_once(docs):
     packed = packing.pack_documents(docs, bpe.default_ranks(), row_length=64).collect()
     encoder = bpe.ByteBpe(bpe.read_ranks(bpe.default_ranks()))
