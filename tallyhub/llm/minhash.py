@@ -9,8 +9,8 @@ bands differ for one pair in 180,000.
 Sets with an equal band form a bucket. Buckets can hold a large part of all
 documents, so not all their pairs are compared. First each bucket's smallest
 member is compared with the others; groups found so are joined. Only buckets
-whose members are then in several groups go on, with eight times as many
-members compared each time, until no pair in two groups is left.
+whose members are then in several groups go on, with many times
+as many members compared each time, until no pair in two groups is left.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _RANDOM = np.random.default_rng(1)
 _FACTORS, _SHIFTS = _RANDOM.integers(0, 1 << 32, (2, BANDS * BAND_PERMUTATIONS), np.uint32)
 _FACTORS |= np.uint32(1)  # odd factors permute the numbers of 32 bits
+#: In each round, so many times as many members of a bucket are compared with the others.
+_GROWTH = 32
 #: Shingles hashed at a time; they stay in the processor's cache.
 _STEP = 1 << 15
 
@@ -151,14 +153,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """``node`` and ``root`` of all sets linked to others, from ``members`` of buckets."""
     found, groups, compared, most = None, None, 0, 1
+    open_ = members.withColumn("of", F.col("name"))
     while True:
-        if groups is None:
-            open_ = members.withColumn("of", F.col("name"))
-        else:
-            open_ = members.join(groups, F.col("name") == F.col("node"), "left").select(
-                "bucket", "name", F.coalesce("root", "name").alias("of"))
-            several = open_.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y")
-            open_ = write_table(open_.join(several.select("bucket"), "bucket"), f"{folder}/open-{compared}")
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("name"))
         first = open_.withColumn("place", place).where(F.col("place") <= most).where(
             F.col("place") > compared).select("bucket", F.col("name").alias("a"), F.col("of").alias("of_a"))
@@ -167,9 +163,14 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str) -> Da
         if pairs.isEmpty():
             return groups
         links = write_table(_confirmed(pairs, sets, percent), f"{folder}/links-{compared}")
-        found = links if found is None else found.union(links)
-        groups = connected_components(found)
-        compared, most = most, 8 * most
+        if not links.isEmpty():
+            found = links if found is None else found.union(links)
+            groups = connected_components(found)
+            named = members.join(groups, F.col("name") == F.col("node"), "left").select(
+                "bucket", "name", F.coalesce("root", "name").alias("of"))
+            several = named.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y")
+            open_ = write_table(named.join(several.select("bucket"), "bucket"), f"{folder}/open-{compared}")
+        compared, most = most, _GROWTH * most
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
