@@ -32,6 +32,25 @@ def monday_week_label(day: Column | str) -> Column:
     return F.concat(F.date_format(d, "yyyy"), F.lpad(week.cast("string"), 2, "0"))
 
 
+def period_label(grain: str, day: Column | str) -> Column:
+    """The ``WEEK`` (201701), ``MONTH`` (201701) or ``QUARTER`` (2017Q1) a date lies in."""
+    d = _c(day)
+    return {"WEEK": monday_week_label(d), "MONTH": F.date_format(d, "yyyyMM"),
+            "QUARTER": F.concat(F.date_format(d, "yyyy"), F.lit("Q"), F.quarter(d).cast("string"))}[grain]
+
+
+def period_before(grain: str, day: Column | str) -> Column:
+    """The label of the period that ends the day before the date's own period starts.
+
+    Weeks start on Monday and at New Year.
+    """
+    d = _c(day)
+    start = F.trunc(d, grain)
+    if grain == "WEEK":
+        start = F.greatest(start, F.trunc(d, "YEAR"))
+    return period_label(grain, F.date_sub(start, 1))
+
+
 def midnight(ts: Column | str) -> Column:
     """Midnight starting the day of a wall-clock timestamp, as ``timestamp_ntz``."""
     return F.to_date(_c(ts)).cast("timestamp_ntz")

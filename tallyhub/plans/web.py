@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tallyhub.functions.dates import monday_week_label, shard_date, shard_month
+from tallyhub.functions.dates import period_label, shard_date, shard_month
 from tallyhub.sources import schemas
 from tallyhub.sources.tables import Tables, shard_range
 
@@ -71,21 +71,20 @@ def bounce_rate_by_source(sessions: DataFrame, start: str = "20170701",
 
 
 def revenue_by_source_week_month(sessions: DataFrame, start: str = "20170601",
-                                 end: str = "20170630") -> DataFrame:
-    """Revenue per source by Monday-first week and by month, stacked.
+                                 end: str = "20170630",
+                                 grains: tuple[str, ...] = ("WEEK", "MONTH")) -> DataFrame:
+    """Revenue per source by each of ``grains``, stacked; weeks start on Monday.
 
     One scan and one aggregation: each session is emitted once per time grain
-    (a two-element generator), then grouped by (grain, period, source).
+    (a generator with one element each), then grouped by (grain, period, source).
     """
     day = shard_date("date")
-    grains = F.array(
-        F.struct(F.lit("WEEK").alias("time_type"), monday_week_label(day).alias("time")),
-        F.struct(F.lit("MONTH").alias("time_type"), shard_month("date").alias("time")),
-    )
+    periods = F.array(*(F.struct(F.lit(g).alias("time_type"), period_label(g, day).alias("time"))
+                        for g in grains))
     return (
         shard_range(sessions, start, end)
         .select(
-            F.inline(grains),
+            F.inline(periods),
             F.col("trafficSource.source").alias("source"),
             F.col("totals.totalTransactionRevenue").alias("rev"),
         )

@@ -217,6 +217,7 @@ def _sessions_with_hits(session_fields, hit_fields, product_fields=None):
 SESSIONS_FOR_FUNNEL = _sessions_with_hits(
     ["date", "trafficSource"], ["eCommerceAction"], ["productSKU"])
 SESSIONS_FOR_ACTIONS = _sessions_with_hits(["date"], ["eCommerceAction"])
+SESSIONS_FOR_STEPS = _sessions_with_hits(["date", "fullVisitorId"], ["hitNumber", "eCommerceAction"])
 SESSIONS_FOR_PURCHASES = _sessions_with_hits(
     ["date", "fullVisitorId"], [], ["v2ProductName", "productQuantity", "productRevenue"])
 SESSIONS_FOR_PRODUCT_LINES = _sessions_with_hits(

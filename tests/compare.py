@@ -19,7 +19,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.13g}")  # sums in another order differ in the last digits
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, pd.Timestamp):
