@@ -196,6 +196,16 @@ def tracking_rules(operator_name: str = "") -> list[Rule]:
     ]
 
 
+def matched_rule(rules: list[Rule], inputs: RuleInputs = RuleInputs(),
+                 default: str = NOT_NOTIFIED) -> Column:
+    """The first rule that holds: its place in the list, from 1 on (0 if none does), and its label."""
+    c = _Cols(inputs)
+    found = F.when(F.lit(False), F.lit(None))
+    for place, rule in enumerate(rules, 1):
+        found = found.when(rule.when(c), F.struct(F.lit(place).alias("rule"), F.lit(rule.label).alias("status")))
+    return found.otherwise(F.struct(F.lit(0).alias("rule"), F.lit(default).alias("status")))
+
+
 def classify_status(rules: list[Rule], inputs: RuleInputs = RuleInputs(),
                     default: str = NOT_NOTIFIED) -> Column:
     """Fold an ordered rule list into one ``CASE`` expression."""

@@ -101,6 +101,10 @@ def _with_own_partition_if_null(df: DataFrame, key: str) -> tuple[DataFrame, lis
     return df, [F.col(key), F.col(name)]
 
 
+def _return_confirmed() -> Column:
+    return F.when(F.col("state_key").isin("toreturn", "confirmreturned"), F.col("CreatedTime"))
+
+
 def request_windows(events: DataFrame) -> DataFrame:
     """Per-request next-event time and running return-confirmation time.
 
@@ -120,13 +124,12 @@ def request_windows(events: DataFrame) -> DataFrame:
     order = W.partitionBy("__request", "__no_request").orderBy("CreatedTime", "Id")
     running = order.rowsBetween(W.unboundedPreceding, W.currentRow)
     has_req = F.col("ShipmentRequestId").isNotNull()
-    confirm = F.when(F.col("state_key").isin("toreturn", "confirmreturned"), F.col("CreatedTime"))
     return (
         events.select(
             "*",
             F.lead("Id").over(order).alias("__next_id"),
             F.when(has_req, F.lead("CreatedTime").over(order)).alias("lead_created_time"),
-            F.when(has_req, F.min(confirm).over(running)).alias("confirmed_return_time"),
+            F.when(has_req, F.min(_return_confirmed()).over(running)).alias("confirmed_return_time"),
         )
         .where(F.col("__next_id").isNull() | (F.col("__next_id") != F.col("Id")))
         .drop("__next_id", "__request", "__no_request")
@@ -236,6 +239,7 @@ def hub_handovers(events: DataFrame) -> DataFrame:
             F.lead("Id").over(order).alias("__next_id"),
             F.lead("CreatedTime").over(order).alias("lead_created_time"),
             F.min(sm_time).over(running).alias("min_created_time_by_sm"),
+            F.min(_return_confirmed()).over(running).alias("confirmed_return_time"),
             F.when(F.max(failed).over(running) == 1, F.lit(SEGMENT_FAIL_RETURN))
             .otherwise(F.lit(SEGMENT_HANDING_OVER)).alias("segment"),
         )
@@ -257,4 +261,5 @@ def hub_handovers(events: DataFrame) -> DataFrame:
         "lead_created_time",
         "min_created_time_by_sm",
         F.col("ModifiedTime").alias("modified_time"),
+        "confirmed_return_time",
     )

@@ -272,6 +272,29 @@ def cod_by_sender_month(requests: DataFrame, groups: DataFrame, users: DataFrame
     )
 
 
+def cod_payout_outstanding(requests: DataFrame, legs: DataFrame, groups: DataFrame, users: DataFrame,
+                           events: DataFrame, as_of: str = "2023-07-01") -> DataFrame:
+    """Cash collected from receivers but not yet paid out, per resolved sender, with its age.
+
+    A request is paid out when the log of any of its legs says so.
+    """
+    delivered = sh.first_completed_deliveries(events, requests, legs)
+    senders = resolve_sender(groups, users).select(F.col("group_id").alias("__g"), "sender_id")
+    paid = events.where((norm_key("Status") == "completed") & (norm_key("State") == "ispaidcodtocustomer")) \
+                 .select("ShipmentId").distinct()
+    paid_requests = legs.join(paid, F.col("Id") == F.col("ShipmentId")).select(
+        F.col("ShipmentRequestId").alias("__paid")).distinct()
+    return (
+        delivered_requests(requests.where(sh.live() & (F.col("COD") > 0)), delivered)
+        .join(paid_requests, F.col("Id") == F.col("__paid"), "left_anti")
+        .join(senders, F.col("GroupShipmentId") == F.col("__g"), "left")
+        .groupBy("sender_id")
+        .agg(F.count("*").alias("outstanding_orders"), F.sum("COD").alias("outstanding_cod"),
+             F.min("delivered_time").alias("oldest_delivery"))
+        .withColumn("oldest_days", F.date_diff(F.lit(as_of).cast("date"), F.to_date("oldest_delivery")))
+    )
+
+
 def return_rate_by_partner(requests: DataFrame, legs: DataFrame, events: DataFrame) -> DataFrame:
     returned = (
         events.where(norm_key("Status") == "returned")
@@ -406,6 +429,12 @@ def cod_by_sender_month_job(spark: SparkSession, root: str) -> DataFrame:
     return cod_by_sender_month(t.shipment_requests(), t.request_groups(), t.app_users(), _delivered(t))
 
 
+def cod_payout_outstanding_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return cod_payout_outstanding(t.shipment_requests(), t.shipment_legs(), t.request_groups(), t.app_users(),
+                                  t.tracking_events())
+
+
 def return_rate_by_partner_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return return_rate_by_partner(t.shipment_requests(), t.shipment_legs(), t.tracking_events())

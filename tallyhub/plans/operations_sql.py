@@ -209,7 +209,23 @@ SELECT date_trunc('hour', CreatedTime) AS hour, status_key, COUNT(*) AS events
 FROM ev GROUP BY 1, 2
 """
 
+COD_PAYOUT_OUTSTANDING_SQL = f"""
+WITH {_RANKED.strip()}, {_DELIVERED.strip()}, {_RESOLVED_SENDER.strip()},
+paid AS (
+    SELECT l.ShipmentRequestId AS request_id FROM tracking_events e JOIN shipment_legs l ON l.Id = e.ShipmentId
+    WHERE lower(rtrim(e.Status)) = 'completed' AND lower(rtrim(e.State)) = 'ispaidcodtocustomer'
+)
+SELECT s.sender_id, COUNT(*) AS outstanding_orders, SUM(r.COD) AS outstanding_cod,
+       MIN(d.delivered_time) AS oldest_delivery,
+       CAST(date_diff('day', CAST(MIN(d.delivered_time) AS DATE), DATE '2023-07-01') AS INTEGER) AS oldest_days
+FROM shipment_requests r JOIN delivered d ON d.order_code = r.OrderCode
+LEFT JOIN sender s ON s.group_id = r.GroupShipmentId
+WHERE r.DataStatus IS DISTINCT FROM 2 AND r.COD > 0 AND r.Id NOT IN (SELECT request_id FROM paid)
+GROUP BY 1
+"""
+
 REPORT_SQL = {
+    "cod_payout_outstanding": COD_PAYOUT_OUTSTANDING_SQL,
     "daily_status_snapshot": DAILY_STATUS_SNAPSHOT_SQL,
     "aging_open_orders": AGING_OPEN_ORDERS_SQL,
     "status_transition_counts": STATUS_TRANSITION_COUNTS_SQL,

@@ -16,6 +16,7 @@ from tallyhub.functions.status_rules import (
     RuleInputs,
     classify_status,
     last_status_rules,
+    matched_rule,
     tracking_rules,
 )
 from tallyhub.functions.tiers import service_tier as service_tier_expr
@@ -56,6 +57,17 @@ def _request_leg_pairs(t: Tables, kept: Column) -> DataFrame:
     return t.shipment_requests().join(leg, F.col("Id") == F.col("leg_ShipmentRequestId"), "left")
 
 
+def classify_last_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """The last-status rule that holds for each undeleted request and leg, and its label.
+
+    Legs of unknown state are left out; rule 0 means that none holds.
+    """
+    pairs = _request_leg_pairs(_t(spark, root), sh.live_known()).where(sh.live())
+    found = matched_rule(last_status_rules(), RuleInputs())
+    return pairs.select(F.col("Id").alias("request_id"), F.col("leg_Id").alias("leg_id"), found.alias("found")) \
+                .select("request_id", "leg_id", "found.rule", "found.status")
+
+
 def _classified(spark: SparkSession, root: str, rules, kept: Column) -> DataFrame:
     pairs = _request_leg_pairs(_t(spark, root), kept)
     return pairs.select(
@@ -68,11 +80,6 @@ def _classified(spark: SparkSession, root: str, rules, kept: Column) -> DataFram
     )
 
 
-def classify_last_status_job(spark: SparkSession, root: str) -> DataFrame:
-    """Status labels of the last-status report, which leaves out legs of unknown state."""
-    return _classified(spark, root, last_status_rules(), sh.live_known())
-
-
 def classify_tracking_status_job(spark: SparkSession, root: str) -> DataFrame:
     """Status labels of the shipment fact, which covers every leg that is not deleted."""
     return _classified(spark, root, tracking_rules(), sh.live())
@@ -151,6 +158,11 @@ def hub_handovers_job(spark: SparkSession, root: str) -> DataFrame:
     return ev.hub_handovers(_t(spark, root).tracking_events()).select(*HUB_HANDOVER_COLUMNS)
 
 
+def request_hub_times_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sh.request_hub_times(ev.hub_handovers(t.tracking_events()), t.shipment_requests())
+
+
 def expected_delivery_time_from_hub_job(spark: SparkSession, root: str) -> DataFrame:
     return sh.expected_delivery_time_from_hub(ev.hub_handovers(_t(spark, root).tracking_events()))
 

@@ -26,6 +26,7 @@ from tallyhub.functions.tiers import carrier_name, service_tier
 from tallyhub.operators.events import (
     LOCAL_HUB,
     RETURN_SUCCEEDED_NOTE,
+    SC_HUB,
     SEGMENT_FAIL_RETURN,
     request_windows,
     with_keys,
@@ -583,6 +584,40 @@ def sc_hub_inbound_outbound(events: DataFrame, since: dt.datetime = FACT_START)
     )
 
 
+def request_hub_times(handovers: DataFrame, requests: DataFrame, since: dt.datetime = FACT_START) -> DataFrame:
+    """When each parcel entered and left the sorting centre and the local hub, out and on its return.
+
+    Times of the way out come from the first entries, those of the return from the
+    latest one. Requests for which all times are NULL are left out, and requests
+    without an order code have no local-hub times of a return.
+    """
+    at_sc, at_hub = (F.col("is_sc_hub") == F.lit(kind) for kind in (SC_HUB, LOCAL_HUB))
+    failed = F.col("segment") == F.lit(SEGMENT_FAIL_RETURN)
+    sent = at_sc & (F.col("created_time") >= ts(since))
+    stay, latest = F.struct("created_time", "lead_created_time"), F.struct("created_time", "event_id")
+    times = handovers.groupBy("request_id").agg(
+        F.min_by("created_time", F.when(sent, F.struct("modified_time", "event_id"))).alias("sc_in"),
+        F.max(F.when(sent, F.col("lead_created_time").isNull())).alias("sc_open"),
+        F.min(F.when(sent, F.col("lead_created_time"))).alias("sc_out"),
+        F.min(F.when(at_hub & failed, F.col("created_time"))).alias("hub_in"),
+        F.max_by(stay, F.when(at_hub & F.col("confirmed_return_time").isNotNull(), latest)).alias("hub_return"),
+        F.max_by(stay, F.when(at_sc & failed & F.col("min_created_time_by_sm").isNotNull(), latest))
+        .alias("sc_return"))
+    coded = requests.where("OrderCode is not null").select(F.col("Id").alias("__coded"))
+    columns = {
+        "inbounded_sc_time_for_send": F.col("sc_in"),
+        "outbounded_time_sc_for_send": F.when(~F.col("sc_open"), F.col("sc_out")),
+        "inbounded_time_for_send": F.col("hub_in"),
+        "inbounded_time_for_return": F.when(F.col("__coded").isNotNull(), F.col("hub_return.created_time")),
+        "outbounded_time_for_return": F.when(F.col("__coded").isNotNull(), F.col("hub_return.lead_created_time")),
+        "inbounded_time_sc_for_return": F.col("sc_return.created_time"),
+        "outbound_time_sc_for_return": F.col("sc_return.lead_created_time"),
+    }
+    return (times.join(coded, F.col("request_id") == F.col("__coded"), "left")
+            .select("request_id", *(c.alias(name) for name, c in columns.items()))
+            .dropna("all", subset=list(columns)))
+
+
 def expected_delivery_time_from_hub(handovers: DataFrame) -> DataFrame:
     """Local-hub inbound time after a failed delivery, per request, and its deadline."""
     first = (

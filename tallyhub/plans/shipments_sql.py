@@ -385,6 +385,39 @@ SELECT request_id, t AS inbounded_time_for_send, {_hub_deadline('t')} AS expecte
 FROM first_in
 """
 
+REQUEST_HUB_TIMES_SQL = f"""
+WITH {_HUB.strip()},
+confirmed AS (
+    SELECT Id, MIN(CASE WHEN lower(rtrim(State)) IN ('toreturn', 'confirmreturned') THEN CreatedTime END) OVER (
+        PARTITION BY ShipmentRequestId ORDER BY CreatedTime, Id ROWS UNBOUNDED PRECEDING) AS confirmed_at FROM hev
+), sc AS (
+    SELECT *, row_number() OVER (PARTITION BY ShipmentRequestId ORDER BY ModifiedTime NULLS FIRST, Id) = 1 AS entry
+    FROM hw WHERE status_key = 'handed_over' AND lower(Note) LIKE '%sc%' AND CreatedTime >= TIMESTAMP '2022-01-01'
+), sent AS (
+    SELECT ShipmentRequestId AS request_id, MAX(CreatedTime) FILTER (WHERE entry) AS sc_in,
+           CASE WHEN bool_and(lead_created_time IS NOT NULL) THEN MIN(lead_created_time) END AS sc_out
+    FROM sc GROUP BY 1
+), hub_in AS (
+    SELECT request_id, MIN(created_time) AS hub_in FROM hub
+    WHERE is_sc_hub = 'Kho hiện tại' AND segment = 'Fail Delivery/Return' GROUP BY 1
+), hub_return AS (
+    SELECT DISTINCT ON (request_id) request_id, created_time AS hub_back, lead_created_time AS hub_left
+    FROM hub JOIN confirmed ON Id = event_id JOIN shipment_requests r ON r.Id = request_id
+    WHERE is_sc_hub = 'Kho hiện tại' AND confirmed_at IS NOT NULL AND r.OrderCode IS NOT NULL
+    ORDER BY request_id, created_time DESC, event_id DESC
+), sc_return AS (
+    SELECT DISTINCT ON (request_id) request_id, created_time AS sc_back, lead_created_time AS sc_left FROM hub
+    WHERE is_sc_hub = 'Kho SC' AND segment = 'Fail Delivery/Return' AND min_created_time_by_sm IS NOT NULL
+    ORDER BY request_id, created_time DESC, event_id DESC
+)
+SELECT request_id, sc_in AS inbounded_sc_time_for_send, sc_out AS outbounded_time_sc_for_send,
+       hub_in AS inbounded_time_for_send, hub_back AS inbounded_time_for_return,
+       hub_left AS outbounded_time_for_return, sc_back AS inbounded_time_sc_for_return,
+       sc_left AS outbound_time_sc_for_return
+FROM sent FULL JOIN hub_in USING (request_id) FULL JOIN hub_return USING (request_id)
+FULL JOIN sc_return USING (request_id)
+"""
+
 HUB_DWELL_TIME_SQL = f"""
 WITH {_HUB.strip()},
 d AS (
@@ -605,6 +638,7 @@ REPORT_SQL = {
     "delivery_progress": DELIVERY_PROGRESS_SQL,
     "return_transfer_times": RETURN_TRANSFER_TIMES_SQL,
     "sc_hub_inbound_outbound": SC_HUB_INBOUND_OUTBOUND_SQL,
+    "request_hub_times": REQUEST_HUB_TIMES_SQL,
     "hub_handovers": HUB_HANDOVERS_SQL,
     "expected_delivery_time_from_hub": EXPECTED_DELIVERY_TIME_FROM_HUB_SQL,
     "hub_dwell_time": HUB_DWELL_TIME_SQL,

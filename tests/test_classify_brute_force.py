@@ -15,7 +15,8 @@ def k(v):
     return None if v is None else v.rstrip().lower()
 
 
-def label(req, leg, variant):
+def matched(req, leg, variant):
+    """Place and label of the first rule that holds."""
     ls, lst, lt = k(leg.get("Status")), k(leg.get("State")), k(leg.get("ShipmentType"))
     rs, rst, svc = k(req["Status"]), k(req["State"]), k(req["ServiceType"])
     ret, shipped, created = req["IsReturnable"], req["IsShipped"], req["PickupShipmentCreated"]
@@ -69,10 +70,7 @@ def label(req, leg, variant):
         (rs == "addressupdated", "08. Nhập kho chờ giao - hub"),
         (ls == "canceled", "02. Huỷ bởi "),
     ]
-    for cond, text in rules:
-        if cond:
-            return text
-    return NOT_NOTIFIED
+    return next(((place, text) for place, (cond, text) in enumerate(rules, 1) if cond), (0, NOT_NOTIFIED))
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
@@ -86,9 +84,11 @@ def test_rule_lists_match_plain_python(spark, dataset):
         rows = job(spark, root).collect()
         kept = [x for x in legs.values() if x["DataStatus"] != 2
                 and (variant == "fact" or x["DataStatus"] is not None)]
-        pairs = {(x["ShipmentRequestId"], x["Id"]) for x in kept if x["ShipmentRequestId"] in reqs}
-        pairs |= {(r, None) for r in reqs.keys() - {p[0] for p in pairs}}
+        asked = {r for r, req in reqs.items() if variant == "fact" or req["DataStatus"] != 2}
+        pairs = {(x["ShipmentRequestId"], x["Id"]) for x in kept if x["ShipmentRequestId"] in asked}
+        pairs |= {(r, None) for r in asked - {p[0] for p in pairs}}
         assert {(r.request_id, r.leg_id) for r in rows} == pairs
         for r in rows:
             leg = legs[r.leg_id] if r.leg_id is not None else {}
-            assert r.status_label == label(reqs[r.request_id], leg, variant), (variant, r)
+            place, label = matched(reqs[r.request_id], leg, variant)
+            assert (r.status_label == label) if variant == "fact" else ((r.rule, r.status) == (place, label)), r
