@@ -12,9 +12,11 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tallyhub.functions.tiers import service_tier
@@ -200,6 +202,85 @@ def delivery_failure_model_job(spark: SparkSession, root: str,
     return scored.select("leg_id", _probability(scored))
 
 
+# ---------------------------------------------------------------------------
+# Delivery time
+# ---------------------------------------------------------------------------
+
+# Earlier deliveries of a rider count fully against the general level only beyond so many.
+_RIDER_PRIOR = 5.0
+
+
+def delivery_duration_rows(legs: DataFrame, requests: DataFrame, trip_riders: DataFrame, users: DataFrame,
+                           events: DataFrame) -> DataFrame:
+    """Delivery legs with what is known when they are created, and how long they took.
+
+    ``delivered`` is the first plain completion in the leg's log, ``log_hours``
+    the logarithm of the hours until then. A rider's record sums up the rider's
+    deliveries completed on earlier days than the leg's creation. It is kept per
+    rider and day, so an account that handles a tenth of all parcels is no
+    larger a group than any other.
+    """
+    done = (events.where((norm_key("Status") == "completed") & F.col("State").isNull())
+            .groupBy(F.col("ShipmentId").alias("__leg")).agg(F.min("CreatedTime").alias("delivered")))
+    riders = sh.selected_riders(trip_riders, users).select(F.col("trip_id").alias("__trip"), "rider_id")
+    cities = requests.select(F.col("Id").alias("__request"), F.coalesce("ReceiverCity", F.lit("?")).alias("city"))
+    hours = F.timestamp_diff("SECOND", F.col("CreatedTime"), F.col("delivered")) / 3600.0
+    rows = (
+        legs.where(norm_key("ShipmentType") == "delivery")
+        .select("Id", "CreatedTime", "GroupShipmentId", "ShipmentRequestId",
+                F.col("TrackingNumberId").isNotNull().cast("double").alias("by_carrier"))
+        .join(done, F.col("Id") == F.col("__leg"), "left")
+        .join(riders, F.col("GroupShipmentId") == F.col("__trip"), "left")
+        .join(cities, F.col("ShipmentRequestId") == F.col("__request"), "left")
+        .select(F.col("Id").alias("leg_id"), F.col("CreatedTime").alias("created"), "delivered", "rider_id",
+                "by_carrier", F.coalesce("city", F.lit("?")).alias("city"),
+                F.log(F.greatest(hours, F.lit(0.25))).alias("log_hours"))
+    )
+    daily = (
+        rows.where("delivered is not null and rider_id is not null")
+        .select("rider_id", F.to_date("delivered").alias("day"), "log_hours")
+        .unionByName(rows.where("rider_id is not null").select(
+            "rider_id", F.to_date("created").alias("day"), F.lit(None).cast("double").alias("log_hours")))
+        .groupBy("rider_id", "day").agg(F.sum("log_hours").alias("total"), F.count("log_hours").alias("n"))
+    )
+    before = W.partitionBy("rider_id").orderBy("day").rowsBetween(W.unboundedPreceding, -1)
+    record = daily.select(F.col("rider_id").alias("__rider"), F.col("day").alias("__day"),
+                          F.coalesce(F.sum("total").over(before), F.lit(0.0)).alias("total"),
+                          F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n"))
+    known = F.coalesce(F.col("n"), F.lit(0)) + _RIDER_PRIOR
+    return (
+        rows.join(record, (F.col("rider_id") == F.col("__rider")) & (F.to_date("created") == F.col("__day")), "left")
+        .withColumn("rider_level", F.coalesce("total", F.lit(0.0)) / known)
+        .withColumn("rider_weight", F.coalesce(F.col("n"), F.lit(0)) / known)
+        .drop("__rider", "__day", "total", "n", "rider_id")
+    )
+
+
+def _duration_pipeline() -> Pipeline:
+    cats, cat_vecs = _categorical(["city"])
+    assemble = VectorAssembler(inputCols=["by_carrier", "rider_level", "rider_weight", *cat_vecs],
+                               outputCol="features")
+    model = LinearRegression(featuresCol="features", labelCol="log_hours", predictionCol="expected", regParam=0.01)
+    return Pipeline(stages=cats + [assemble, model])
+
+
+# Deliveries completed before this instant train the model; legs created later are scored.
+DURATION_SPLIT = dt.datetime(2023, 1, 1)
+
+
+def delivery_eta_model_job(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Train on deliveries before 2023, save the model, reload it and predict later legs' delivery times."""
+    t = Tables(spark, root)
+    rows = delivery_duration_rows(t.shipment_legs(), t.shipment_requests(), t.trip_riders(), t.app_users(),
+                                  t.tracking_events())
+    split = sh.ts(DURATION_SPLIT)
+    path = model_dir or run_dir(spark, "delivery_eta_model")
+    _duration_pipeline().fit(rows.where(F.col("delivered") < split)).write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(rows.where(F.col("created") >= split))
+    seconds = F.round(F.exp("expected") * 3600).cast("long")
+    return scored.select("leg_id", F.timestamp_add("SECOND", seconds, F.col("created")).alias("expected_delivery_time"))
+
+
 def roc_auc(scored: DataFrame, labels: DataFrame, key: list[str]) -> float:
     """Area under the ROC curve of ``probability`` against ``label``, joined on ``key``."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator

@@ -47,3 +47,23 @@ def test_delivery_failure_auc_and_saved_model(spark, tmp_path):
     assert scored.count() == later.count()
     assert models.roc_auc(scored, rows.select("leg_id", "label"), ["leg_id"]) >= 0.58
     assert PipelineModel.load(path) is not None
+
+
+def test_delivery_times_are_closer_than_the_median_duration(spark, tmp_path):
+    root = os.path.join(data_root(), "sf0.01")
+    t = Tables(spark, root)
+    path = str(tmp_path / "eta")
+    rows = models.delivery_duration_rows(t.shipment_legs(), t.shipment_requests(), t.trip_riders(), t.app_users(),
+                                         t.tracking_events()).cache()
+    split = F.lit(models.DURATION_SPLIT).cast("timestamp_ntz")
+    later = rows.where(F.col("created") >= split)
+    scored = models.delivery_eta_model_job(spark, root, model_dir=path)
+    assert scored.where("expected_delivery_time is not null").count() == later.count() == scored.distinct().count()
+    seconds = F.timestamp_diff("SECOND", F.col("created"), F.col("delivered"))
+    median = rows.where(F.col("delivered") < split).agg(F.median(seconds)).first()[0]
+    off = F.timestamp_diff("SECOND", F.col("expected_delivery_time"), F.col("delivered"))
+    errors = later.join(scored, "leg_id").where("delivered is not null").agg(
+        F.avg(F.abs(off)), F.avg(F.abs(seconds - median))).first()
+    print("mean error against that of the median:", errors[0] / errors[1])
+    assert errors[0] < 0.97 * errors[1]
+    assert PipelineModel.load(path) is not None
