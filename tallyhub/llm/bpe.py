@@ -40,8 +40,8 @@ _PARTS = re.compile(
 #: White space that regular expression libraries don't agree on; such texts stay whole.
 _RARE_SPACE = re.compile(r"[^\S \n\t\r]")
 
-#: Encoded parts a worker remembers before it starts anew, and the longest it remembers.
-_MEMO_PARTS, _MEMO_CHARS = 200_000, 64
+#: Encoded parts a worker remembers, in two halves of which the older one is dropped, and the longest.
+_MEMO_PARTS, _MEMO_CHARS = 400_000, 64
 #: Texts cut into words at a time; their words take many times the room of the texts.
 _STEP_ROWS = 200
 
@@ -83,6 +83,7 @@ class ByteBpe:
         self.size = max(by_token.values()) + 1
         self._lengths = np.array([len(self._bytes.get(k, b"")) for k in range(self.size)], np.int64)
         self._memo: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._line_end = by_token[b"\n"]
 
     def _encode_new(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
@@ -100,11 +101,14 @@ class ByteBpe:
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        memo = self._memo
-        if len(memo) > _MEMO_PARTS:
-            memo.clear()
+        if len(self._memo) > _MEMO_PARTS // 2:  # words in use move on from the older half
+            self._older, self._memo = self._memo, {}
+        memo, older = self._memo, self._older
         found = [[text] if _RARE_SPACE.search(text) else _PARTS.findall(text) for text in texts]
-        new = list({part for parts in found for part in parts if part not in memo})
+        missing = set().union(*found).difference(memo)
+        new = missing.difference(older)
+        memo.update((part, older[part]) for part in missing.difference(new))
+        new = list(new)
         memo.update(self._encode_new(new))
         ids = [b"".join(map(memo.__getitem__, parts)) for parts in found]
         for part in new:
