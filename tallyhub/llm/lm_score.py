@@ -26,7 +26,6 @@ from xxhash import xxh64_intdigest
 
 from tallyhub.llm.blocks import block_count, block_of, column_bytes, slice_bounds
 from tallyhub.llm.words import utf8, words_of
-from tallyhub.sources.sinks import run_dir, write_table
 from tallyhub.sources.tables import table_path
 
 ORDER = 3
@@ -41,14 +40,14 @@ _BEGIN, _END = b" begin", b" end"
 
 
 class Sequences:
-    """All n-grams of a block's texts, numbered by their sorted 64-bit hashes.
+    """All n-grams of a block's texts, numbered by their sorted hashes.
 
     ``grams[m]`` has the number of the (m + 1)-gram that ends at each token, or
-    -1 where a text has not so many tokens yet. Hashes of single words are odd,
-    the others even.
+    -1 where a text has not so many tokens yet. Hashes have their ``bits`` bits at
+    the top of 64; the last of them is set for single words only.
     """
 
-    def __init__(self, texts: list[bytes], order: int):
+    def __init__(self, texts: list[bytes], order: int, bits: int):
         vocabulary = {_BEGIN: 0, _END: 1}
         parts, lengths = [], []
         for data in texts:
@@ -59,7 +58,10 @@ class Sequences:
         self.words = np.concatenate(parts)
         self.vocabulary = len(vocabulary)
         hashes = np.fromiter(map(xxh64_intdigest, vocabulary, repeat(0)), np.uint64, len(vocabulary))
-        single = (hashes | np.uint64(1))[self.words]
+        single = hashes[self.words]
+        rest = np.uint64(64 - bits)
+        mark = np.uint64(1) << rest
+        self.begin = (hashes[0] >> rest << rest) | mark
         self.starts = np.cumsum(lengths) - lengths
         place = np.arange(len(self.words)) - np.repeat(self.starts, lengths)
         levels, valid, last = [single], [place >= 0], single
@@ -67,10 +69,11 @@ class Sequences:
             longer = np.roll(last, 1) * _MIX + single
             longer ^= longer >> np.uint64(32)
             longer *= _MIX2
-            last = (longer ^ (longer >> np.uint64(29))) & ~np.uint64(1)
+            last = longer ^ (longer >> np.uint64(29))
             levels.append(last)
             valid.append(place >= m)
-        kept = [level[ok] for level, ok in zip(levels, valid)]
+        kept = [level[ok] >> rest << rest for level, ok in zip(levels, valid)]
+        kept = [kept[0] | mark, *(level & ~mark for level in kept[1:])]
         self.keys, numbers = np.unique(np.concatenate(kept), return_inverse=True)
         self.grams = []
         for ok, own in zip(valid, np.split(numbers, np.cumsum([len(k) for k in kept])[:-1])):
@@ -142,41 +145,76 @@ class BackoffAutomaton:
         return total
 
 
-def _ask(table: pa.Table, order: int, slices: int) -> pa.Table:
-    """Counts of a block's n-grams in its own training texts, one row per slice."""
-    seq = Sequences(table.column("data").to_pylist(), order)
-    counts = seq.counts(np.array(table.column("trains").to_pylist(), bool)).astype("<u4")
-    begin = np.isin(seq.keys, np.uint64(xxh64_intdigest(_BEGIN, 0) | 1))
+def _sent_keys(keys: np.ndarray, bits: int) -> bytes:
+    """Sorted keys as differences, all lowest bytes first, so that the mostly empty high ones compress."""
+    steps = np.diff(keys >> np.uint64(64 - bits), prepend=np.uint64(0)).astype("<u8")
+    width = -(-int(steps.max(initial=0)).bit_length() // 8)
+    return bytes([width]) + steps.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _read_keys(data: bytes, bits: int) -> np.ndarray:
+    width = data[0]
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1) if width else np.zeros((0, 0), np.uint8)
+    steps = np.zeros((planes.shape[1], 8), np.uint8)
+    steps[:, :width] = planes.T
+    return np.cumsum(steps.reshape(-1).view("<u8"), dtype=np.uint64) << np.uint64(64 - bits)
+
+
+def _sent_counts(counts: np.ndarray) -> dict[str, bytes]:
+    """One byte for each count; those of 255 and more follow in full in ``large``."""
+    return {"counts": np.minimum(counts, 255).astype(np.uint8).tobytes(),
+            "large": counts[counts >= 255].astype("<u8").tobytes()}
+
+
+def _read_counts(table: pa.Table) -> list[np.ndarray]:
+    found = []
+    for small, large in zip(column_bytes(table, "counts", "u1"), column_bytes(table, "large", "<u8")):
+        counts = small.astype(np.int64)
+        counts[small == 255] = large
+        found.append(counts)
+    return found
+
+
+def _ask(table: pa.Table, order: int, slices: int, bits: int) -> pa.Table:
+    """Counts of a block's n-grams in its own training texts, one row for every slice."""
+    seq = Sequences(table.column("data").to_pylist(), order, bits)
+    counts = seq.counts(np.array(table.column("trains").to_pylist(), bool))
+    begin = seq.keys == seq.begin
     bounds = slice_bounds(seq.keys, slices)
     block = table.column("block")[0].as_py()
-    rows = [{"slice": k, "block": block, "keys": seq.keys[a:b].tobytes(), "counts": counts[a:b].tobytes(),
+    rows = [{"slice": k, "block": block, "keys": _sent_keys(seq.keys[a:b], bits), **_sent_counts(counts[a:b]),
              "begins": int(counts[a:b][begin[a:b]].sum())}
-            for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
+            for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
     return pa.Table.from_pylist(rows, pa.schema([
         ("slice", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
-        ("begins", pa.int64())]))
+        ("large", pa.binary()), ("begins", pa.int64())]))
+
 
+def _answer(table: pa.Table, bits: int) -> pa.Table:
+    """Adds up what all blocks counted in a slice and tells each block, in its keys' order.
 
-def _answer(table: pa.Table) -> pa.Table:
-    """Adds up what all blocks counted in a slice and tells each block, in its keys' order."""
-    asked = column_bytes(table, "keys", "<u8")
+    Each block is also told the tokens and types of the slice, whose sums over all slices it needs.
+    """
+    asked = [_read_keys(data, bits) for data in table.column("keys").to_pylist()]
     keys, numbers = np.unique(np.concatenate(asked), return_inverse=True)
-    own = np.concatenate(column_bytes(table, "counts", "<u4"))
-    totals = np.bincount(numbers, weights=own, minlength=len(keys)).astype("<u8")
+    totals = np.bincount(numbers, weights=np.concatenate(_read_counts(table)), minlength=len(keys)).astype(np.int64)
     begins = sum(table.column("begins").to_pylist())
-    single = totals[(keys & np.uint64(1)) == 1]
+    single = totals[(keys >> np.uint64(64 - bits)) & np.uint64(1) == 1]
     told = np.split(totals[numbers], np.cumsum([len(a) for a in asked])[:-1])
-    n = len(asked)
-    return pa.table({
-        "block": table.column("block"), "slice": table.column("slice"),
-        "totals": pa.array([t.tobytes() for t in told], pa.binary()),
-        "tokens": pa.array([int(single.sum()) - begins, *repeat(0, n - 1)], pa.int64()),
-        "types": pa.array([int((single > 0).sum()) - (begins > 0), *repeat(0, n - 1)], pa.int64())})
+    tokens, types = int(single.sum()) - begins, int((single > 0).sum()) - (begins > 0)
+    blocks = table.column("block").to_pylist()
+    slice_ = table.column("slice")[0].as_py()
+    return pa.Table.from_pylist(
+        [{"block": block, "slice": slice_, **_sent_counts(own), "tokens": tokens, "types": types}
+         for block, own in zip(blocks, told)],
+        pa.schema([("block", pa.int32()), ("slice", pa.int32()), ("counts", pa.binary()), ("large", pa.binary()),
+                   ("tokens", pa.int64()), ("types", pa.int64())]))
 
 
-def _score(docs: pa.Table, told: pa.Table, order: int, prior: float, tokens: int, types: int) -> pa.Table:
-    seq = Sequences(docs.column("data").to_pylist(), order)
-    counts = np.concatenate(column_bytes(told.sort_by("slice"), "totals", "<u8")).astype(np.int64)
+def _score(docs: pa.Table, told: pa.Table, order: int, prior: float, bits: int) -> pa.Table:
+    seq = Sequences(docs.column("data").to_pylist(), order, bits)
+    tokens, types = (sum(told.column(c).to_pylist()) for c in ("tokens", "types"))
+    counts = np.concatenate(_read_counts(told.sort_by("slice")))
     automaton = BackoffAutomaton(seq, counts, tokens, types, prior)
     rows, loaded = [], 0
     bounds = np.append(seq.starts, len(seq.words))
@@ -192,8 +230,8 @@ def _score(docs: pa.Table, told: pa.Table, order: int, prior: float, tokens: int
     n_tokens, n_known, base, score = zip(*rows)
     return pa.table({
         "key": docs.column("key"), "trains": docs.column("trains"), "n_tokens": pa.array(n_tokens, pa.int64()),
-        "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base, pa.float64()),
-        "score": pa.array(score, pa.float64())})
+        "n_known": pa.array(n_known, pa.int64()), "train_tokens": pa.array([tokens] * len(rows), pa.int64()),
+        "base_score": pa.array(base, pa.float64()), "score": pa.array(score, pa.float64())})
 
 
 def score_documents(docs: DataFrame, trains: Column, key: str = "doc_id", text: str = "text",
@@ -205,26 +243,25 @@ def score_documents(docs: DataFrame, trains: Column, key: str = "doc_id", text:
     those that occur in training, ``train_tokens`` all in training.
     ``base_score`` sums the add-one estimates of single words, ``score`` is the
     text's log-probability under the model. NULL and empty texts have only their
-    end. With nothing to train on, every token is unknown.
+    end. With nothing to train on, every token is unknown. Repeated rows count
+    and are scored each; other columns are left out. A text is scored whole.
     """
-    spark = docs.sparkSession
     blocks = block_count(docs, text, _BLOCK_BYTES)
+    # Hashes grow with the corpus: an n-gram meets another's hash with a chance near one in a million.
+    bits = min(64, (blocks * _BLOCK_BYTES * order // 4).bit_length() + 21)
     dealt = docs.select(block_of(F.col(key), blocks), F.col(key).alias("key"),
                         F.coalesce(trains, F.lit(False)).alias("trains"), utf8(text).alias("data"))
     kind = dealt.schema["key"].dataType.simpleString()
     asked = dealt.groupBy("block").applyInArrow(
-        lambda table: _ask(table, order, blocks),
-        "slice int, block int, keys binary, counts binary, begins long")
-    told = write_table(asked.groupBy("slice").applyInArrow(
-        _answer, "block int, slice int, totals binary, tokens long, types long"),
-        f"{run_dir(spark, 'lm_score')}/totals")
-    tokens, types = (x or 0 for x in told.agg(F.sum("tokens"), F.sum("types")).first())
-    scored = dealt.groupBy("block").cogroup(
-        told.select("block", "slice", "totals").groupBy("block")).applyInArrow(
-        lambda left, right: _score(left, right, order, prior, tokens, types),
-        f"key {kind}, trains boolean, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.col("key").alias(key), "trains", "n_tokens", "n_known",
-                         F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        lambda table: _ask(table, order, blocks, bits),
+        "slice int, block int, keys binary, counts binary, large binary, begins long")
+    told = asked.groupBy("slice").applyInArrow(
+        lambda table: _answer(table, bits),
+        "block int, slice int, counts binary, large binary, tokens long, types long")
+    scored = dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
+        lambda left, right: _score(left, right, order, prior, bits),
+        f"key {kind}, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return scored.withColumnRenamed("key", key)
 
 
 def document_scores_job(spark: SparkSession, root: str) -> DataFrame:

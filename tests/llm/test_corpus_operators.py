@@ -190,7 +190,7 @@ def test_licence_texts_headers_and_titles_are_found(spark):
 
 def test_arcs_loaded_text_by_text_score_alike():
     texts = [b"a b a c", b"", b"c a b a b", b"d d d a b"]
-    seq = lm_score.Sequences(texts, 3)
+    seq = lm_score.Sequences(texts, 3, 64)
     counts = seq.counts(np.array([True, True, True, False]))
     automaton = lm_score.BackoffAutomaton(seq, counts, 12, 4, 5.0)
     spans = [(s, s + n, int(seq.grams[0][s])) for s, n in zip(seq.starts.tolist(), seq.lengths)]
@@ -199,3 +199,18 @@ def test_arcs_loaded_text_by_text_score_alike():
     for (a, b, state), expected in zip(spans, whole):
         automaton.load(a, b)
         assert automaton.score(seq.words[a + 1:b].tolist(), state) == expected
+
+
+def test_keys_and_counts_survive_their_transport():
+    rng = np.random.default_rng(4)
+    for bits in (43, 64):
+        keys = np.unique(rng.integers(0, 1 << 64, 500, np.uint64) >> np.uint64(64 - bits) << np.uint64(64 - bits))
+        for part in (keys, keys[:1], keys[:0]):
+            assert (lm_score._read_keys(lm_score._sent_keys(part, bits), bits) == part).all()
+    counts = np.array([0, 1, 254, 255, 256, 10**12])
+    table = pa.Table.from_pylist([lm_score._sent_counts(counts), lm_score._sent_counts(counts[:0])])
+    assert [c.tolist() for c in lm_score._read_counts(table)] == [counts.tolist(), []]
+
+
+def test_no_documents_have_no_scores(docs):
+    assert lm_score.score_documents(docs.limit(0), F.lit(True)).count() == 0
