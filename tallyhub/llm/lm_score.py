@@ -56,7 +56,6 @@ class Sequences:
             lengths.append(len(words))
         self.lengths = lengths
         self.words = np.concatenate(parts)
-        self.vocabulary = len(vocabulary)
         hashes = np.fromiter(map(xxh64_intdigest, vocabulary, repeat(0)), np.uint64, len(vocabulary))
         single = hashes[self.words]
         rest = np.uint64(64 - bits)
@@ -93,7 +92,7 @@ class BackoffAutomaton:
 
     def __init__(self, seq: Sequences, counts: np.ndarray, tokens: int, types: int, prior: float):
         root = len(seq.keys)
-        self._size, self._seq, self._counts = seq.vocabulary, seq, counts
+        self._seq, self._counts = seq, counts
         chance = (counts + 1.0) / (tokens + types + 1)
         fail, target = np.full(root + 1, root), np.arange(root + 1)
         for m, gram in enumerate(seq.grams):
@@ -108,8 +107,7 @@ class BackoffAutomaton:
                     target[numbers] = shorter
         if len(seq.grams) == 1:
             target[:] = root
-        self._arcs: dict[int, int] = {}
-        self._root = root
+        self._arcs: list[list[int]] = []
         # Plain arrays take a quarter of the room of lists of number objects.
         self._fail, self._target = array("q", fail.tobytes()), array("q", target.tobytes())
         self._weight = array("d", np.log10(chance).tobytes())
@@ -117,31 +115,34 @@ class BackoffAutomaton:
         self._unknown = -float(np.log10(tokens + types + 1))
 
     def load(self, begin: int, end: int) -> None:
-        """Holds the arcs that whole texts from token ``begin`` to ``end`` can take, and no others."""
-        self._arcs = {}
-        for m, gram in enumerate(self._seq.grams):
-            numbers, at = np.unique(gram[begin:end], return_index=True)
-            seen = (numbers >= 0) & (self._counts[numbers] > 0)
-            numbers, at = numbers[seen], at[seen] + begin
-            context = self._seq.grams[m - 1][at - 1] if m else self._root
-            self._arcs.update(zip((context * self._size + self._seq.words[at]).tolist(), numbers.tolist()))
-
-    def score(self, words: list[int], begin: int) -> float:
-        """Log10 probability of the words of one text, read from the state ``begin``."""
+        """Holds the arcs that whole texts from token ``begin`` to ``end`` can take, and no others.
+
+        From a state of *m* words, a token's arc leads to the sequence of *m* + 1 words that ends there.
+        """
+        self._begin = begin
+        self._arcs = [np.where((gram >= 0) & (self._counts[gram] > 0), gram, -1).tolist()
+                      for gram in (g[begin:end] for g in self._seq.grams)]
+
+    def score(self, begin: int, end: int, state: int) -> float:
+        """Log10 probability of the tokens from ``begin`` to ``end``, read from the state of the token before."""
         arcs, fail, back, weight, target = self._arcs, self._fail, self._back, self._weight, self._target
-        size, root = self._size, self._root
-        state, total = begin, 0.0
-        for word in words:
-            arc = arcs.get(state * size + word)
-            while arc is None and state != root:
+        longest = len(arcs) - 1
+        words = min(1, longest)
+        total = 0.0
+        for token in range(begin - self._begin, end - self._begin):
+            arc = arcs[words][token]
+            while arc < 0 and words:
                 total += back[state]
                 state = fail[state]
-                arc = arcs.get(state * size + word)
-            if arc is None:
+                words -= 1
+                arc = arcs[words][token]
+            if arc < 0:
                 total += self._unknown
             else:
                 total += weight[arc]
                 state = target[arc]
+                if words < longest:
+                    words += 1
         return total
 
 
@@ -222,11 +223,10 @@ def _score(docs: pa.Table, told: pa.Table, order: int, prior: float, bits: int)
         if start >= loaded:
             loaded = int(bounds[min(np.searchsorted(bounds, start + _ARC_TOKENS), len(seq.starts))])
             automaton.load(start, loaded)
-        words = seq.words[start + 1:start + length]
         known = counts[seq.grams[0][start + 1:start + length]]
         begin = int(seq.grams[0][start]) if order > 1 else len(seq.keys)
         base = float(np.log10((known + 1.0) / (tokens + types + 1)).sum())
-        rows.append((length - 1, int((known > 0).sum()), base, automaton.score(words.tolist(), begin)))
+        rows.append((length - 1, int((known > 0).sum()), base, automaton.score(start + 1, start + length, begin)))
     n_tokens, n_known, base, score = zip(*rows)
     return pa.table({
         "key": docs.column("key"), "trains": docs.column("trains"), "n_tokens": pa.array(n_tokens, pa.int64()),

@@ -195,10 +195,10 @@ def test_arcs_loaded_text_by_text_score_alike():
     automaton = lm_score.BackoffAutomaton(seq, counts, 12, 4, 5.0)
     spans = [(s, s + n, int(seq.grams[0][s])) for s, n in zip(seq.starts.tolist(), seq.lengths)]
     automaton.load(0, len(seq.words))
-    whole = [automaton.score(seq.words[a + 1:b].tolist(), state) for a, b, state in spans]
+    whole = [automaton.score(a + 1, b, state) for a, b, state in spans]
     for (a, b, state), expected in zip(spans, whole):
         automaton.load(a, b)
-        assert automaton.score(seq.words[a + 1:b].tolist(), state) == expected
+        assert automaton.score(a + 1, b, state) == expected
 
 
 def test_keys_and_counts_survive_their_transport():
