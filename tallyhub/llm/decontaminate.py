@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyhub.llm.words import LOWER_ASCII, utf8
+from tallyhub.llm.words import LOWER_ASCII, free_name, utf8
 from tallyhub.sources.tables import table_path
 
 WINDOW = 10
@@ -152,7 +152,7 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text
                 yield pa.RecordBatch.from_arrays(
                     [*kept, pa.array(found, _FOUND)], names=batch.schema.names[:-1])
 
-        out = out.withColumn("__data", utf8(text)).mapInArrow(run, schema)
+        out = out.withColumn(free_name(out, "data"), utf8(text)).mapInArrow(run, schema)
     return out
 
 

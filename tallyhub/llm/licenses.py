@@ -211,7 +211,7 @@ def word_frequencies(files: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _most_alike(candidates: DataFrame, frequency: DataFrame, files: int, threshold: float) -> DataFrame:
-    """Per ``__row``, the ``best`` of its ``__parts`` that reach the threshold: by rank, cosine and name."""
+    """Per ``__row``, the ``__best`` of its ``__parts`` that reach the threshold: by rank, cosine and name."""
     parts = candidates.select("__row", F.posexplode("__parts").alias("at", "part")).select("__row", "at", "part.*")
     # Parts of known words only need no look-up, and would all meet under one empty key.
     known = parts.where(F.size("others") == 0).select("__row", "rank", "name", "shared", "squares")
@@ -223,7 +223,7 @@ def _most_alike(candidates: DataFrame, frequency: DataFrame, files: int, thresho
                  .select("__row", "rank", "name", "shared", (F.col("squares") + F.col("more")).alias("squares")))
     cosine = F.col("shared") / F.sqrt("squares")
     return (known.unionByName(looked_up).where(cosine >= threshold)
-            .groupBy("__row").agg(F.min(F.struct("rank", (-cosine).alias("less"), "name")).alias("best")))
+            .groupBy("__row").agg(F.min(F.struct("rank", (-cosine).alias("less"), "name")).alias("__best")))
 
 
 def scan_licenses(files: DataFrame, path: str = "path", text: str = "text",
@@ -263,8 +263,8 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text",
                          f"{folder}/files")
     best = _most_alike(judged.where(F.size("__parts") > 0), frequency, n_files, threshold)
     own = judged.join(best, "__row", "left").select(
-        *others, F.col("best.rank").alias("__rank"), F.col("best.name").alias("own_license"),
-        F.least(F.lit(1.0), -F.col("best.less")).alias("similarity"),
+        *others, F.col("__best.rank").alias("__rank"), F.col("__best.name").alias("own_license"),
+        F.least(F.lit(1.0), -F.col("__best.less")).alias("similarity"),
         F.regexp_extract(F.col(path), r"^(?s:(.*))/[^/]*$", 1).alias("__dir"))
     named = F.regexp_extract(F.col(path), r"([^/]*)$", 1)
     grants = (own.where(named.rlike(LICENSE_FILE) & F.col("own_license").isNotNull())
@@ -277,7 +277,7 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text",
     nearest = (own.select("__dir").where("__dir is not null").distinct()
                .select("__dir", F.explode(F.array_distinct(ancestors)).alias("above"))
                .join(grants, "above").groupBy(F.col("__dir").alias("__below"))
-               .agg(F.max(F.struct(F.length("above"), "above", "granted")).alias("near")))
+               .agg(F.max(F.struct(F.length("above"), "above", "granted")).alias("__near")))
     return own.join(nearest, F.col("__dir") == F.col("__below"), "left").select(
-        *others, "own_license", "similarity", F.coalesce("own_license", "near.granted").alias("license"),
-        F.when(F.col("own_license").isNotNull(), "file").otherwise(F.col("near.above")).alias("license_from"))
+        *others, "own_license", "similarity", F.coalesce("own_license", "__near.granted").alias("license"),
+        F.when(F.col("own_license").isNotNull(), "file").otherwise(F.col("__near.above")).alias("license_from"))

@@ -44,7 +44,7 @@ def shard_of(key: Column, shards: int) -> Column:
 
 
 def with_slots(df: DataFrame, shard: str = "shard", slot: str = "slot") -> DataFrame:
-    """Number the rows of each shard from 0 without gaps.
+    """Number the rows of each shard from 0 without gaps, in ``slot``, which replaces a column of that name.
 
     The rows are written to the shared checkpoint folder first, so that every
     later pass sees them in the same partitions and order. A row's slot is its
@@ -60,8 +60,8 @@ def with_slots(df: DataFrame, shard: str = "shard", slot: str = "slot") -> DataF
     place = Window.partitionBy(shard, "__part").orderBy("__at")
     return (fixed.withColumn("__place", F.row_number().over(place) - 1)
             .join(offsets, (F.col(shard) == F.col("__s")) & (F.col("__part") == F.col("__p")))
-            .withColumn(slot, F.col("__start") + F.col("__place"))
-            .select(*df.columns, slot))
+            .withColumn("__slot", F.col("__start") + F.col("__place"))
+            .select(*(c for c in df.columns if c != slot), "__slot").withColumnRenamed("__slot", slot))
 
 
 def document_shards_job(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:

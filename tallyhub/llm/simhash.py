@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhub.llm.components import connected_components
-from tallyhub.llm.words import utf8, words_of
+from tallyhub.llm.words import free_name, utf8, words_of
 from tallyhub.sources.sinks import run_dir, write_table
 from tallyhub.sources.tables import table_path
 
@@ -170,9 +170,9 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text")
     Rows that repeat that key stay together.
     """
     found = near_duplicates(docs, key, text)
-    gone = (found.where(F.col(key) != F.col("component_id"))
-            .select(F.col(key).alias("__gone")).distinct())
-    return docs.join(gone, F.col(key) == F.col("__gone"), "left_anti")
+    name = free_name(docs, "gone")
+    gone = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias(name)).distinct()
+    return docs.join(gone, F.col(key) == F.col(name), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Lower-cases A-Z in UTF-8 bytes and leaves every other byte as it is.
@@ -14,6 +14,14 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or with more underscores before it if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def words_of(data: bytes, lower: bool = False) -> list[bytes]:
     """Runs of bytes between blanks (space, tab, newline, vertical tab, form feed, return).
 
