@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ``<name>_job(spark, root)`` of the report modules, by name."""
-    from tallyhub.plans import fact, last_status, models, operations, shipment_jobs, web
+    from tallyhub.plans import audit, fact, last_status, models, operations, shipment_jobs, visitors, web
     from tallyhub.streaming import jobs as streaming
 
     found = {}
-    for module in (web, shipment_jobs, last_status, fact, operations, models, streaming):
+    for module in (web, visitors, audit, shipment_jobs, last_status, fact, operations, models, streaming):
         for attr in dir(module):
             if attr.endswith("_job") and not attr.startswith("_"):
                 found[attr[: -len("_job")]] = getattr(module, attr)

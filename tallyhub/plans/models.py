@@ -1,6 +1,6 @@
-"""Predictive models: session purchase propensity and delivery-failure risk.
+"""Predictive models: purchase propensity, delivery-failure risk and delivery times.
 
-Both are Spark ML pipelines trained on earlier rows and applied to later
+All are Spark ML pipelines trained on earlier rows and applied to later
 ones, with features built from built-in column expressions. Training and
 scoring are distributed; the fitted pipeline is saved under the shared folder
 and scoring reloads it from there, as a later scoring run would.
@@ -12,9 +12,9 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
