@@ -150,16 +150,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "full_a", "full_b").mapInArrow(run, "a long, b long")
 
 
-def _hung(links: DataFrame) -> DataFrame:
-    """``node`` and ``root``: the smallest set linked to the smallest set that each is linked to."""
-    least = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
-    above = least.select(F.col("node").alias("root"), F.col("root").alias("top"))
-    return least.join(above, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
-
-
 def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """``node`` and ``root`` of all sets linked to others, from ``members`` of buckets."""
-    found, groups, whole, compared, most = None, None, True, 0, 1
+    found, groups, compared, most = None, None, 0, 1
     open_ = members.withColumn("of", F.col("name"))
     while True:
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("name"))
@@ -168,13 +161,12 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str) -> Da
         pairs = write_table(open_.join(first, "bucket").where("name > a and of != of_a").select(
             "a", F.col("name").alias("b")).distinct(), f"{folder}/pairs-{compared}")
         if pairs.isEmpty():
-            return groups if whole else connected_components(found)
+            return groups
         links = write_table(_confirmed(pairs, sets, percent), f"{folder}/links-{compared}")
         if not links.isEmpty():
             found = links if found is None else found.union(links)
-            # Most copies hang from their bucket's smallest member, so two steps join nearly all at first.
-            whole = compared > 0
-            groups = connected_components(found) if whole else _hung(links)
+            # Whole groups, as each pair within one that is compared again would be for nothing.
+            groups = connected_components(found)
             named = members.join(groups, F.col("name") == F.col("node"), "left").select(
                 "bucket", "name", F.coalesce("root", "name").alias("of"))
             several = named.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y")
