@@ -344,6 +344,54 @@ def shipment_fact(groups: DataFrame, requests: DataFrame, legs: DataFrame,
     return out.select(*FACT_COLUMNS)
 
 
+def fact_coverage(groups: DataFrame, requests: DataFrame, legs: DataFrame, start: dt.datetime = sh.FACT_START,
+                  excluded_partners: tuple[int, ...] = sh.EXCLUDED_PARTNERS) -> DataFrame:
+    """Every request with its ``outcome``: ``in_fact``, or the first rule that keeps it out of the fact.
+
+    The rules are tried in the order of the cases below. The rows left after
+    the customer codes are written once, as they are read both for the
+    requests that got so far and for the choice among equal order codes.
+    """
+    group_ids = groups.select(F.col("Id").alias("__group")).distinct()
+    narrow = requests.select("Id", "GroupShipmentId", "CreatedTime", "PartnerId", "DataStatus", "Status", "OrderCode")
+    spine = sh.fact_spine_rows(
+        narrow.join(group_ids, F.col("GroupShipmentId") == F.col("__group"), "left_semi"),
+        legs.select("Id", "ShipmentRequestId", "DataStatus", "OrderCode", "CreatedTime", "CustomerOrderCode"),
+        start, excluded_partners)
+    left_over = checkpoint(sh.newest_per_customer_code(spine).select(
+        "Id", "leg_Id", "ma_package_", "last_updated_datetime"))
+    in_fact = sh.newest_per_package(left_over).select("Id", F.lit(True).alias("in_fact"))
+    reached = (left_over.select("Id", F.lit(False).alias("in_fact")).unionByName(in_fact)
+               .groupBy(F.col("Id").alias("__reached")).agg(F.max("in_fact").alias("in_fact")))
+    with_legs = legs.groupBy(F.col("ShipmentRequestId").alias("__request")).agg(F.max(sh.live()).alias("any_live"))
+
+    def fails(rule: Column) -> Column:
+        return ~F.coalesce(rule, F.lit(False))
+
+    outcome = (
+        F.when(F.col("__group").isNull(), "no_group")
+        .when(fails(~F.col("PartnerId").isin(*excluded_partners)), "excluded_partner")
+        .when(fails(sh.live()), "deleted")
+        .when(fails(norm_key("Status") != "wrongrequest"), "wrong_request")
+        .when(fails(F.col("CreatedTime") >= sh.ts(start)), "before_start")
+        .when(~F.col("any_live"), "legs_deleted")
+        .when(F.col("in_fact").isNull(), "shared_customer_code")
+        .when(~F.col("in_fact"), "shared_order_code")
+        .otherwise("in_fact")
+    )
+    return (
+        narrow.join(group_ids, F.col("GroupShipmentId") == F.col("__group"), "left")
+        .join(with_legs, F.col("Id") == F.col("__request"), "left")
+        .join(reached, F.col("Id") == F.col("__reached"), "left")
+        .select(F.col("Id").alias("request_id"), F.col("OrderCode").alias("order_code"), outcome.alias("outcome"))
+    )
+
+
+def shipment_fact_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fact_coverage(t.request_groups(), t.shipment_requests(), t.shipment_legs())
+
+
 def shipment_fact_from_tables(t: Tables, **kw) -> DataFrame:
     return shipment_fact(t.request_groups(), t.shipment_requests(), t.shipment_legs(),
                          t.trip_riders(), t.app_users(), t.tracking_events(), t.partner_stores(),

@@ -281,6 +281,72 @@ def delivery_eta_model_job(spark: SparkSession, root: str, model_dir: str | None
     return scored.select("leg_id", F.timestamp_add("SECOND", seconds, F.col("created")).alias("expected_delivery_time"))
 
 
+# ---------------------------------------------------------------------------
+# Requests per city and day
+# ---------------------------------------------------------------------------
+
+# First day of the forecast. Only requests created before it are learned from.
+FORECAST_START = dt.date(2023, 5, 29)
+FORECAST_DAYS = 28
+# The model learns from the forecasts it could have made on so many earlier Mondays.
+_PAST_FORECASTS = 26
+# Days that make up a city's longer, recent and weekday levels.
+_LEVEL_DAYS, _RECENT_DAYS, _WEEKDAY_DAYS = 182, 28, 91
+
+
+def request_volume_rows(requests: DataFrame, starts: list[dt.date], days: int = FORECAST_DAYS) -> DataFrame:
+    """For each start and city seen before it, the ``days`` that follow with the city's levels until then.
+
+    Levels are requests per day over the last half year, over four weeks and on
+    the same weekday. ``requests`` counts those that came on the day, if any.
+    A NULL city is a city of its own.
+    """
+    counts = requests.where(sh.live()).groupBy(
+        F.col("PickupCity").alias("city"), F.to_date("CreatedTime").alias("on")).agg(F.count("*").alias("n"))
+    first = F.explode(F.array(*[F.lit(s) for s in starts])).alias("start")
+    age = F.date_diff("start", "on")
+
+    def level(span: int, of: Column = F.lit(True)) -> Column:
+        return F.sum(F.when((age <= span) & of, F.col("n")).otherwise(0))
+
+    levels = (
+        counts.select("city", "on", "n", first).where(age > 0).groupBy("city", "start").agg(
+            # A city younger than the span is measured over its own days.
+            (level(_LEVEL_DAYS) / F.least(F.max(age), F.lit(_LEVEL_DAYS))).alias("level"),
+            (level(_RECENT_DAYS) / _RECENT_DAYS).alias("recent"),
+            F.array(*[level(_WEEKDAY_DAYS, F.weekday("on") == w) / (_WEEKDAY_DAYS // 7) for w in range(7)])
+            .alias("weekdays"))
+    )
+    ahead = levels.select("*", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead")).withColumn(
+        "day", F.date_add("start", F.col("ahead")))
+    real = counts.select(F.col("city").alias("__city"), F.col("on").alias("__day"), "n")
+    return ahead.join(real, F.col("city").eqNullSafe(F.col("__city")) & (F.col("day") == F.col("__day")), "left").select(
+        "start", "city", "day", "level", "recent", F.get("weekdays", F.weekday("day")).alias("same_weekday"),
+        F.coalesce("n", F.lit(0)).cast("double").alias("requests"))
+
+
+def _volume_pipeline() -> Pipeline:
+    assemble = VectorAssembler(inputCols=["level", "recent", "same_weekday"], outputCol="features")
+    # Without an intercept, a city that sends nothing is expected to go on so.
+    model = LinearRegression(featuresCol="features", labelCol="requests", predictionCol="expected",
+                             fitIntercept=False, regParam=0.01)
+    return Pipeline(stages=[assemble, model])
+
+
+def request_volume_forecast_job(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Learn from the forecasts of past weeks, save the model, reload it and forecast the next four weeks."""
+    known = Tables(spark, root).shipment_requests().where(F.to_date("CreatedTime") < F.lit(FORECAST_START))
+    past = [FORECAST_START - dt.timedelta(days=FORECAST_DAYS + 7 * k) for k in range(_PAST_FORECASTS)]
+    path = model_dir or run_dir(spark, "request_volume_forecast")
+    # One day of a city without requests, so that a table without a past can be learned from too.
+    idle = spark.range(1).select(*[F.lit(0.0).alias(c) for c in ("level", "recent", "same_weekday", "requests")])
+    rows = request_volume_rows(known, past).select(*idle.columns).unionByName(idle)
+    _volume_pipeline().fit(rows).write().overwrite().save(path)
+    scored = PipelineModel.load(path).transform(request_volume_rows(known, [FORECAST_START]))
+    return scored.select(F.col("city").alias("pickup_city"), "day",
+                         F.greatest("expected", F.lit(0.0)).alias("expected_requests"))
+
+
 def roc_auc(scored: DataFrame, labels: DataFrame, key: list[str]) -> float:
     """Area under the ROC curve of ``probability`` against ``label``, joined on ``key``."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator

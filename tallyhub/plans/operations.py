@@ -295,6 +295,43 @@ def cod_payout_outstanding(requests: DataFrame, legs: DataFrame, groups: DataFra
     )
 
 
+def trip_settlement(legs: DataFrame, requests: DataFrame, trip_riders: DataFrame, users: DataFrame,
+                    events: DataFrame) -> DataFrame:
+    """Per trip with delivery legs: its rider, how the legs ended and the cash collected.
+
+    The log is reduced to one row per leg first. Legs then add up per trip and
+    request, so the cash of a request with several delivered legs counts once.
+    """
+    delivered = (norm_key("Status") == "completed") & F.col("State").isNull()
+    failed = norm_key("Status") == "sendunsuccessful"
+    ends = events.where(delivered | failed).groupBy(F.col("ShipmentId").alias("__leg")).agg(
+        F.min(F.when(delivered, F.col("CreatedTime"))).alias("first"),
+        F.max(F.when(delivered, F.col("CreatedTime"))).alias("last"))
+    per_request = (
+        legs.where((norm_key("ShipmentType") == "delivery") & sh.live() & F.col("GroupShipmentId").isNotNull())
+        .select("Id", "ShipmentRequestId", F.col("GroupShipmentId").alias("trip_id"))
+        .join(ends, F.col("Id") == F.col("__leg"), "left")
+        .groupBy("trip_id", "ShipmentRequestId")
+        .agg(F.count("first").alias("delivered"), F.count("__leg").alias("ended"), F.count("*").alias("legs"),
+             F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+    cash = requests.select(F.col("Id").alias("__request"), "COD")
+    trips = (
+        per_request.join(cash, F.col("ShipmentRequestId") == F.col("__request"), "left")
+        .groupBy("trip_id")
+        .agg(F.sum("delivered").alias("delivered_legs"),
+             F.sum(F.col("ended") - F.col("delivered")).alias("failed_legs"),
+             F.sum(F.col("legs") - F.col("ended")).alias("open_legs"),
+             F.coalesce(F.sum(F.when(F.col("delivered") > 0, F.col("COD"))), F.lit(0)).cast("decimal(28,2)")
+             .alias("cash_collected"),
+             F.min("first").alias("first_delivery"), F.max("last").alias("last_delivery"))
+    )
+    riders = sh.selected_riders(trip_riders, users).withColumnRenamed("trip_id", "__trip")
+    return trips.join(riders, F.col("trip_id") == F.col("__trip"), "left").select(
+        "trip_id", "rider_id", "rider_name", "delivered_legs", "failed_legs", "open_legs", "cash_collected",
+        "first_delivery", "last_delivery")
+
+
 def return_rate_by_partner(requests: DataFrame, legs: DataFrame, events: DataFrame) -> DataFrame:
     returned = (
         events.where(norm_key("Status") == "returned")
@@ -435,6 +472,12 @@ def cod_payout_outstanding_job(spark: SparkSession, root: str) -> DataFrame:
                                   t.tracking_events())
 
 
+def trip_settlement_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return trip_settlement(t.shipment_legs(), t.shipment_requests(), t.trip_riders(), t.app_users(),
+                           t.tracking_events())
+
+
 def return_rate_by_partner_job(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return return_rate_by_partner(t.shipment_requests(), t.shipment_legs(), t.tracking_events())

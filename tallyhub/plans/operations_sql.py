@@ -224,7 +224,41 @@ WHERE r.DataStatus IS DISTINCT FROM 2 AND r.COD > 0 AND r.Id NOT IN (SELECT requ
 GROUP BY 1
 """
 
+TRIP_SETTLEMENT_SQL = """
+WITH leg AS (
+    SELECT Id, ShipmentRequestId AS rid, GroupShipmentId AS trip_id FROM shipment_legs
+    WHERE lower(rtrim(ShipmentType)) = 'delivery' AND DataStatus IS DISTINCT FROM 2 AND GroupShipmentId IS NOT NULL
+), completion AS (
+    SELECT leg.*, e.CreatedTime FROM leg JOIN tracking_events e ON e.ShipmentId = leg.Id
+    WHERE lower(rtrim(e.Status)) = 'completed' AND e.State IS NULL
+), judged AS (
+    SELECT leg.*, CASE
+        WHEN Id IN (SELECT Id FROM completion) THEN 'delivered'
+        WHEN EXISTS (SELECT 1 FROM tracking_events e WHERE e.ShipmentId = leg.Id
+                     AND lower(rtrim(e.Status)) = 'sendunsuccessful') THEN 'failed'
+        ELSE 'open' END AS outcome
+    FROM leg
+), cash AS (
+    SELECT trip_id, SUM(COALESCE(r.COD, 0)) AS total
+    FROM (SELECT DISTINCT trip_id, rid FROM completion) c JOIN shipment_requests r ON r.Id = c.rid GROUP BY 1
+), times AS (
+    SELECT trip_id, MIN(CreatedTime) AS first_delivery, MAX(CreatedTime) AS last_delivery FROM completion GROUP BY 1
+), rider AS (
+    SELECT GroupShipmentId AS trip_id, MIN(UserId) AS rider_id FROM trip_riders WHERE IsSelected = 1 GROUP BY 1
+)
+SELECT j.trip_id, rider.rider_id, u.Name AS rider_name,
+       COUNT(*) FILTER (WHERE outcome = 'delivered') AS delivered_legs,
+       COUNT(*) FILTER (WHERE outcome = 'failed') AS failed_legs,
+       COUNT(*) FILTER (WHERE outcome = 'open') AS open_legs,
+       COALESCE(ANY_VALUE(cash.total), 0) AS cash_collected,
+       ANY_VALUE(first_delivery) AS first_delivery, ANY_VALUE(last_delivery) AS last_delivery
+FROM judged j LEFT JOIN cash ON cash.trip_id = j.trip_id LEFT JOIN times ON times.trip_id = j.trip_id
+LEFT JOIN rider ON rider.trip_id = j.trip_id LEFT JOIN app_users u ON u.Id = rider.rider_id
+GROUP BY 1, 2, 3
+"""
+
 REPORT_SQL = {
+    "trip_settlement": TRIP_SETTLEMENT_SQL,
     "cod_payout_outstanding": COD_PAYOUT_OUTSTANDING_SQL,
     "daily_status_snapshot": DAILY_STATUS_SNAPSHOT_SQL,
     "aging_open_orders": AGING_OPEN_ORDERS_SQL,

@@ -126,6 +126,26 @@ def fact_spine(requests: DataFrame, legs: DataFrame) -> DataFrame:
     )
 
 
+def newest_per_customer_code(rows: DataFrame) -> DataFrame:
+    """The row with the newest leg per leg customer code, and every row without such a code.
+
+    Adds ``last_updated_datetime``, the later of the request's and the leg's creation.
+    """
+    rows = rows.withColumn(
+        "last_updated_datetime",
+        F.when(F.col("leg_CreatedTime").isNull()
+               | (F.col("leg_CreatedTime") <= F.col("CreatedTime")), F.col("CreatedTime"))
+        .otherwise(F.col("leg_CreatedTime")),
+    )
+    return latest_per_key_keep_null(
+        rows, "leg_CustomerOrderCode", ["leg_CreatedTime", "leg_Id", "Id"], row_id=["Id", "leg_Id"])
+
+
+def newest_per_package(rows: DataFrame) -> DataFrame:
+    """The last updated row per ``ma_package_``; all NULL codes collapse to one row."""
+    return pick_per_key(rows, ["ma_package_"], ["last_updated_datetime", "leg_Id", "Id"])
+
+
 def dedup_fact_rows(rows: DataFrame) -> DataFrame:
     """One row per ``ma_package_``, via the customer's own code first.
 
@@ -137,15 +157,7 @@ def dedup_fact_rows(rows: DataFrame) -> DataFrame:
     only one. ``rows`` must carry ``Id``, ``CreatedTime``, ``leg_Id``,
     ``leg_CreatedTime``, ``leg_CustomerOrderCode`` and ``ma_package_``.
     """
-    rows = rows.withColumn(
-        "last_updated_datetime",
-        F.when(F.col("leg_CreatedTime").isNull()
-               | (F.col("leg_CreatedTime") <= F.col("CreatedTime")), F.col("CreatedTime"))
-        .otherwise(F.col("leg_CreatedTime")),
-    )
-    step1 = latest_per_key_keep_null(
-        rows, "leg_CustomerOrderCode", ["leg_CreatedTime", "leg_Id", "Id"], row_id=["Id", "leg_Id"])
-    return pick_per_key(step1, ["ma_package_"], ["last_updated_datetime", "leg_Id", "Id"])
+    return newest_per_package(newest_per_customer_code(rows))
 
 
 def fact_spine_dedup(requests: DataFrame, legs: DataFrame) -> DataFrame:

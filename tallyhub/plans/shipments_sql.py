@@ -463,6 +463,36 @@ SELECT ma_package_, request_id, leg_id, last_updated AS last_updated_datetime FR
 WHERE rn = 1
 """
 
+SHIPMENT_FACT_COVERAGE_SQL = """
+WITH judged AS (
+    SELECT r.*, CASE
+        WHEN r.GroupShipmentId NOT IN (SELECT Id FROM request_groups) THEN 'no_group'
+        WHEN r.PartnerId IN (1037, 1067, 1066, 1053) THEN 'excluded_partner'
+        WHEN r.DataStatus = 2 THEN 'deleted'
+        WHEN r.Status IS NULL OR lower(rtrim(r.Status)) = 'wrongrequest' THEN 'wrong_request'
+        WHEN r.CreatedTime < TIMESTAMP '2022-01-01 00:00:00' THEN 'before_start' END AS early
+    FROM shipment_requests r
+), spine AS (
+    SELECT j.Id AS rid, l.Id AS leg, COALESCE(j.OrderCode, l.OrderCode) AS code, l.CustomerOrderCode AS customer_code,
+           l.CreatedTime AS leg_time, GREATEST(j.CreatedTime, l.CreatedTime) AS updated
+    FROM judged j LEFT JOIN shipment_legs l ON l.ShipmentRequestId = j.Id
+    WHERE j.early IS NULL AND l.DataStatus IS DISTINCT FROM 2
+), first_step AS (
+    SELECT * FROM spine QUALIFY customer_code IS NULL OR ROW_NUMBER() OVER (
+        PARTITION BY customer_code ORDER BY leg_time DESC NULLS LAST, leg DESC NULLS LAST, rid DESC) = 1
+), second_step AS (
+    SELECT * FROM first_step QUALIFY ROW_NUMBER() OVER (
+        PARTITION BY code ORDER BY updated DESC NULLS LAST, leg DESC NULLS LAST, rid DESC) = 1
+)
+SELECT Id AS request_id, OrderCode AS order_code, CASE
+    WHEN early IS NOT NULL THEN early
+    WHEN Id NOT IN (SELECT rid FROM spine) THEN 'legs_deleted'
+    WHEN Id NOT IN (SELECT rid FROM first_step) THEN 'shared_customer_code'
+    WHEN Id NOT IN (SELECT rid FROM second_step) THEN 'shared_order_code'
+    ELSE 'in_fact' END AS outcome
+FROM judged
+"""
+
 LAST_STATUS_SPINE_SQL = """
 WITH j AS (
     SELECT g.Id AS group_id, r.Id AS request_id, l.Id AS leg_id, r.OrderCode AS order_code,
@@ -645,6 +675,7 @@ REPORT_SQL = {
     "selected_rider_per_trip": SELECTED_RIDER_PER_TRIP_SQL,
     "fact_spine": FACT_SPINE_SQL,
     "fact_spine_dedup": FACT_SPINE_DEDUP_SQL,
+    "shipment_fact_coverage": SHIPMENT_FACT_COVERAGE_SQL,
     "last_status_spine": LAST_STATUS_SPINE_SQL,
     "last_status_milestones": LAST_STATUS_MILESTONES_SQL,
     "carrier_milestones_recent": CARRIER_MILESTONES_RECENT_SQL,

@@ -1,5 +1,6 @@
 """Models reach their held-out quality and are saved for later scoring."""
 
+import datetime as dt
 import os
 
 from pyspark.ml import PipelineModel
@@ -67,3 +68,24 @@ def test_delivery_times_are_closer_than_the_median_duration(spark, tmp_path):
     print("mean error against that of the median:", errors[0] / errors[1])
     assert errors[0] < 0.97 * errors[1]
     assert PipelineModel.load(path) is not None
+
+
+def test_request_volumes_are_closer_than_last_week_repeated(spark, tmp_path):
+    root = os.path.join(data_root(), "sf0.01")
+    path = str(tmp_path / "volume")
+    got = {(r.pickup_city, r.day): r.expected_requests
+           for r in models.request_volume_forecast_job(spark, root, model_dir=path).collect()}
+    real = {(r.city, r.day): r.n for r in Tables(spark, root).shipment_requests()
+            .where("DataStatus is null or DataStatus != 2")
+            .groupBy(F.col("PickupCity").alias("city"), F.to_date("CreatedTime").alias("day"))
+            .agg(F.count("*").alias("n")).collect()}
+    days = [models.FORECAST_START + dt.timedelta(days=k) for k in range(28)]
+    cities = {city for city, day in real if day < models.FORECAST_START}
+    assert set(got) == {(c, d) for c in cities for d in days} and min(got.values()) >= 0
+    ours = sum((got[c, d] - real.get((c, d), 0)) ** 2 for c in cities for d in days)
+    week = [dt.timedelta(days=7 + 7 * (k // 7)) for k in range(28)]
+    repeated = sum((real.get((c, d - back), 0) - real.get((c, d), 0)) ** 2
+                   for c in cities for d, back in zip(days, week))
+    print("squared error against that of last week repeated:", ours / repeated)
+    assert ours < 0.8 * repeated
+    assert PipelineModel.load(path) is not None

@@ -41,6 +41,15 @@ def test_fact_has_one_row_per_order_code(spark, root, fresh_fact):
     assert n == shipment_jobs.fact_spine_dedup_job(spark, root).count()
 
 
+def test_coverage_names_exactly_the_requests_of_the_fact(spark, root, fresh_fact):
+    outcomes = fact.shipment_fact_coverage_job(spark, root).cache()
+    assert outcomes.count() == Tables(spark, root).shipment_requests().count()
+    shown = {r.request_id for r in outcomes.where("outcome = 'in_fact'").collect()}
+    assert shown == {r.shipmentrequestid for r in fresh_fact.select("shipmentrequestid").collect()}
+    assert {"shared_customer_code", "legs_deleted"} < {r.outcome for r in outcomes.select("outcome").distinct().collect()}
+    outcomes.unpersist()
+
+
 def test_fact_rows_agree_with_building_blocks(spark, root, fresh_fact):
     # Milestones attach through the request's own order code; a code that only
     # the leg carries gets none.
