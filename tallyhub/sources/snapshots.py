@@ -25,6 +25,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._own: list[int] = []  # versions written through this object
 
     # Hadoop file system access ------------------------------------------------
     def _fs(self):
@@ -54,8 +55,11 @@ class SnapshotTable:
         marker = jvm.org.apache.hadoop.fs.Path(f"{self.version_path(version)}/{COMMIT_MARKER}")
         return bool(fs.exists(marker))
 
+    def committed(self) -> list[int]:
+        return [v for v in self.versions() if self._committed(v)]
+
     def current_version(self) -> int | None:
-        done = [v for v in self.versions() if self._committed(v)]
+        done = self.committed()
         return done[-1] if done else None
 
     # Reading and writing --------------------------------------------------------
@@ -87,22 +91,31 @@ class SnapshotTable:
             finally:
                 out.close()
         df.write.mode("errorifexists").parquet(path)
+        self._own.append(version)
         return version
 
+    def remove_own(self, before: int) -> None:
+        """Removes the versions lower than ``before`` that this object wrote, and no others."""
+        fs, jvm = self._fs()
+        for version in [v for v in self._own if v < before]:
+            for path in (self.version_path(version), self._tag_path(version)):
+                fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+            self._own.remove(version)
+
     def current_tag(self) -> str | None:
         """The tag of the newest committed version, if it has one."""
         v = self.current_version()
-        return None if v is None else self._tag(v)
+        return None if v is None else self.tag(v)
 
     def version_with_tag(self, tag: str) -> int | None:
         """The newest committed version written with ``tag``."""
         return next((v for v in reversed(self.versions())
-                     if self._committed(v) and self._tag(v) == tag), None)
+                     if self._committed(v) and self.tag(v) == tag), None)
 
     def _tag_path(self, version: int) -> str:
         return f"{self.path}/{TAG_FOLDER}/{version:06d}"
 
-    def _tag(self, version: int) -> str | None:
+    def tag(self, version: int) -> str | None:
         fs, jvm = self._fs()
         p = jvm.org.apache.hadoop.fs.Path(self._tag_path(version))
         if not fs.exists(p):

@@ -11,12 +11,12 @@ The aggregations need no watermark: late rows must still update old groups,
 so the state keeps every group. With the RocksDB state store provider the
 state lives on executor disk and scales with the number of groups.
 
-The result table is written with ``foreachBatch``: a micro-batch writes the
-changed groups as a new snapshot version merged over the previous one, keyed
-by the group key, so the table always holds the complete current result.
-Each version is tagged with its micro-batch id; a batch id already applied
-(replayed after a restart) is skipped without reading the table. Rows keep
-the id of the batch that last changed them.
+The result table is written with ``foreachBatch``: a micro-batch appends its
+changed groups, so it writes as much as it changes, however large the table is.
+Readers take each group's row from the latest batch that changed it. After every
+``FOLD_AFTER`` batches these rows are written as one whole table, from which later
+reads start. Each batch is tagged with its id; one already applied (replayed
+after a restart) is skipped without reading the table.
 """
 
 from __future__ import annotations
@@ -27,48 +27,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhub.functions.dates import midnight
-from tallyhub.operators.merge import upsert
+from tallyhub.operators.latest import pick_per_key
 from tallyhub.plans import shipments as sh
 from tallyhub.sources import schemas
 from tallyhub.sources.snapshots import SnapshotTable
 from tallyhub.sources.tables import Tables, norm_key
 
 BATCH_COLUMN = "_batch_id"
+#: Marks a version that holds every row and not only a batch's changes.
+WHOLE = "whole"
+FOLD_AFTER = 32
 
 
-def keyed_snapshot_sink(spark: SparkSession, table_dir: str,
-                        key: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that upserts each batch's changed rows by ``key``.
+def _parts(table: SnapshotTable) -> list[int]:
+    """The versions that make up the current table: the last whole one and the changes since."""
+    parts = []
+    for version in reversed(table.committed()):
+        parts.append(version)
+        if table.tag(version).endswith(WHOLE):
+            break
+    return parts
 
-    Every version records the id of the batch that wrote it, so replaying a
-    batch after a restart is recognised and skipped.
+
+def current_rows(spark: SparkSession, table_dir: str, key: list[str]) -> DataFrame | None:
+    """Each ``key``'s row as of the latest batch that changed it; None before the first batch."""
+    table = SnapshotTable(spark, table_dir)
+    parts = _parts(table)
+    if not parts:
+        return None
+    rows = spark.read.parquet(*map(table.version_path, parts))
+    return pick_per_key(rows, key, [BATCH_COLUMN]) if len(parts) > 1 else rows
+
+
+def keyed_sink(spark: SparkSession, table_dir: str, key: list[str],
+               fold_after: int = FOLD_AFTER) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that keeps the newest row per ``key``.
+
+    A batch holds each key once. Changes that a whole table has replaced are
+    removed when the next one is written, if this writer made them.
     """
     table = SnapshotTable(spark, table_dir)
+    whole: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         done = table.current_tag()
-        if done is not None and int(done) >= batch_id:
-            return
-        current = table.read()
-        fresh = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        if current is None:
-            table.write_next(fresh, tag=str(batch_id))
+        if done is not None and int(done.split()[0]) >= batch_id:
             return
-        merged = _upsert_multi(current.select(*fresh.columns), fresh, key)
-        table.write_next(merged, tag=str(batch_id))
+        table.write_next(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), tag=str(batch_id))
+        if len(_parts(table)) > fold_after:
+            whole.append(table.write_next(current_rows(spark, table_dir, key), tag=f"{batch_id} {WHOLE}"))
+            if len(whole) > 1:  # someone may still read what the newest one replaced
+                table.remove_own(before=whole[-2])
 
     return write
 
 
-def _upsert_multi(target: DataFrame, source: DataFrame, key: list[str]) -> DataFrame:
-    if len(key) == 1:
-        return upsert(target, source, key[0], check_unique=False)
-    k = F.struct(*[F.col(c) for c in key])
-    t = target.withColumn("__k", k)
-    s = source.withColumn("__k", k)
-    return upsert(t, s, "__k", check_unique=False).drop("__k")
-
-
 def _run(query_df: DataFrame, sink, checkpoint: str, output_mode: str = "update") -> None:
     q = (
         query_df.writeStream.outputMode(output_mode)
@@ -80,9 +93,12 @@ def _run(query_df: DataFrame, sink, checkpoint: str, output_mode: str = "update"
     q.awaitTermination()
 
 
-def _result(spark: SparkSession, table_dir: str) -> DataFrame:
-    current = SnapshotTable(spark, table_dir).read()
-    return current.drop(BATCH_COLUMN)
+def _maintained(changes: DataFrame, work_dir: str, key: list[str]) -> DataFrame:
+    """Runs the stream until its input is used up and returns the table it maintains by ``key``."""
+    spark, table = changes.sparkSession, f"{work_dir}/table"
+    _run(changes, keyed_sink(spark, table, key), f"{work_dir}/checkpoint")
+    current = current_rows(spark, table, key)
+    return spark.createDataFrame([], changes.schema) if current is None else current.drop(BATCH_COLUMN)
 
 
 def latest_status_stream(spark: SparkSession, root: str, work_dir: str,
@@ -104,9 +120,7 @@ def latest_status_stream(spark: SparkSession, root: str, work_dir: str,
                 F.col("e.Status").alias("status"), F.col("e.CreatedTime").alias("created_time"),
                 "event_count")
     )
-    table = f"{work_dir}/table"
-    _run(agg, keyed_snapshot_sink(spark, table, ["request_id"]), f"{work_dir}/checkpoint")
-    return _result(spark, table)
+    return _maintained(agg, work_dir, ["request_id"])
 
 
 def hourly_event_counts_stream(spark: SparkSession, root: str, work_dir: str,
@@ -120,9 +134,7 @@ def hourly_event_counts_stream(spark: SparkSession, root: str, work_dir: str,
                  norm_key("Status").alias("status_key"))
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    table = f"{work_dir}/table"
-    _run(agg, keyed_snapshot_sink(spark, table, ["hour", "status_key"]), f"{work_dir}/checkpoint")
-    return _result(spark, table)
+    return _maintained(agg, work_dir, ["hour", "status_key"])
 
 
 def carrier_milestones_stream(spark: SparkSession, root: str, work_dir: str,
@@ -144,9 +156,7 @@ def carrier_milestones_stream(spark: SparkSession, root: str, work_dir: str,
              F.min(F.when(s == "pickuped", F.col("CreatedTime"))).alias("pickup_time"),
              F.min(F.when(s == "returned", F.col("CreatedTime"))).alias("return_time"))
     )
-    table = f"{work_dir}/table"
-    _run(agg, keyed_snapshot_sink(spark, table, ["order_code"]), f"{work_dir}/checkpoint")
-    return _result(spark, table)
+    return _maintained(agg, work_dir, ["order_code"])
 
 
 def daily_traffic_stream(spark: SparkSession, root: str, work_dir: str,
@@ -161,9 +171,7 @@ def daily_traffic_stream(spark: SparkSession, root: str, work_dir: str,
         F.sum("totals.transactions").alias("transactions"),
         F.sum("totals.totalTransactionRevenue").alias("revenue"),
     )
-    table = f"{work_dir}/table"
-    _run(agg, keyed_snapshot_sink(spark, table, ["shard"]), f"{work_dir}/checkpoint")
-    return _result(spark, table)
+    return _maintained(agg, work_dir, ["shard"])
 
 
 def _as_job(fn, name):

@@ -62,13 +62,34 @@ def test_stream_resumes_after_stop(spark, tmp_path, job, sql, table):
     assert_same(spark_rows(again), want)
 
 
+def _rows(spark, table_dir):
+    return {r.k: (r.v, r[jobs.BATCH_COLUMN]) for r in jobs.current_rows(spark, table_dir, ["k"]).collect()}
+
+
 def test_sink_skips_a_replayed_batch(spark, tmp_path):
     table_dir = str(tmp_path / "sink")
-    write = jobs.keyed_snapshot_sink(spark, table_dir, ["k"])
+    write = jobs.keyed_sink(spark, table_dir, ["k"])
     write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), 0)
     write(spark.createDataFrame([("b", 20), ("c", 30)], "k string, v int"), 1)
     # The same batch id again (as after a restart) must not be applied twice.
     write(spark.createDataFrame([("b", 999)], "k string, v int"), 1)
-    from tallyhub.sources.snapshots import SnapshotTable
-    rows = {r.k: (r.v, r[jobs.BATCH_COLUMN]) for r in SnapshotTable(spark, table_dir).read().collect()}
-    assert rows == {"a": (1, 0), "b": (20, 1), "c": (30, 1)}
+    assert _rows(spark, table_dir) == {"a": (1, 0), "b": (20, 1), "c": (30, 1)}
+
+
+def test_sink_folds_changes_and_removes_only_what_it_wrote(spark, tmp_path):
+    table_dir = str(tmp_path / "sink")
+    jobs.keyed_sink(spark, table_dir, ["k"])(spark.createDataFrame([("old", 0), (None, 0)], "k string, v int"), 0)
+    write = jobs.keyed_sink(spark, table_dir, ["k"], fold_after=2)
+    for batch in range(1, 8):
+        write(spark.createDataFrame([("a", batch), (f"b{batch}", batch), (None, batch)], "k string, v int"), batch)
+        want = {"old": (0, 0), "a": (batch, batch), None: (batch, batch)} | {f"b{i}": (i, i) for i in range(1, batch + 1)}
+        assert _rows(spark, table_dir) == want
+    left = sorted(int(name[2:]) for name in os.listdir(table_dir) if name.startswith("v="))
+    assert left[0] == 1 and left[1] > 2 and len(left) < 8
+
+
+def test_a_stream_without_rows_gives_an_empty_table(spark, tmp_path):
+    root, folder, chunks = _stage(tmp_path, "tracking_events")
+    pq.write_table(chunks[0].slice(0, 0), folder / "part-0.parquet")
+    found = jobs.streaming_latest_status_job(spark, root, str(tmp_path / "work"))
+    assert found.columns[0] == "request_id" and found.count() == 0
