@@ -11,9 +11,11 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,24 +46,58 @@ def _hashes(ids: np.ndarray, width: int) -> np.ndarray:
 
 
 class WindowSet:
-    """The windows of some items, by length, with the items they come from."""
+    """The windows of some items, by length, as sorted hashes with their places in the items' words.
+
+    Takes about 40 bytes a word while it is built and 25 afterwards.
+    """
 
     def __init__(self, items: list[tuple[str | None, bytes]]):
         self.vocabulary: dict[bytes, int] = {}
-        self.windows: dict[int, dict[tuple[int, ...], set]] = defaultdict(lambda: defaultdict(set))
-        for item, data in items:
-            ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1)
-                   for w in data.translate(_TO_WORDS).split()]
-            width = min(WINDOW, len(ids))
-            for at in range(len(ids) - width + 1 if ids else 0):
-                self.windows[width][tuple(ids[at:at + width])].add(item)
-        self.windows = {width: dict(found) for width, found in self.windows.items()}
-        self.hashes = {width: np.unique(np.concatenate(
-            [_hashes(np.array(w), width) for w in found])) for width, found in self.windows.items()}
-        self.filters = {}
-        for width, hashes in self.hashes.items():
-            self.filters[width] = np.zeros(1 << _FILTER_BITS, bool)
-            self.filters[width][hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        self.items = [item for item, _ in items]
+        own = []
+        for _, data in items:
+            words = data.translate(_TO_WORDS).split()
+            own.append(np.fromiter((self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words),
+                                   np.int32, len(words)))
+        sizes = np.fromiter(map(len, own), np.int64, len(own))
+        self.ids = np.concatenate([np.zeros(0, np.int32), *own])
+        del own
+        self.starts = np.cumsum(sizes) - sizes
+        widths = np.minimum(sizes, WINDOW)
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.filters: dict[int, np.ndarray] = {}
+        for width in np.unique(widths[widths > 0]).tolist():
+            hashes = _hashes(self.ids, width)
+            counts = np.where(widths == width, sizes - width + 1, 0)
+            places = np.arange(counts.sum()) + np.repeat(self.starts - np.cumsum(counts) + counts, counts)
+            hashes = hashes[places]
+            order = np.argsort(hashes, kind="stable")
+            hashes, places = hashes[order], places[order]
+            kept = ~self._repeats(hashes, places, width)
+            self.windows[width] = hashes, places = hashes[kept], places[kept]
+            bits = min(26, max(_FILTER_BITS, (4 * len(hashes)).bit_length()))
+            self.filters[width] = np.zeros(1 << bits, bool)
+            self.filters[width][hashes >> np.uint64(64 - bits)] = True
+
+    def _owners(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, places, side="right") - 1
+
+    def _repeats(self, hashes: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+        """Whether a window is the same as the one before it, in the same item."""
+        at = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+        at = at[self._owners(places[at]) == self._owners(places[at - 1])]
+        for k in range(width):
+            at = at[self.ids[places[at] + k] == self.ids[places[at - 1] + k]]
+        out = np.zeros(len(hashes), bool)
+        out[at] = True
+        return out
+
+    def _holders(self, window: np.ndarray, first: int, last: int) -> set:
+        """The items that hold ``window``, among those filed under its hash from ``first`` to ``last``."""
+        places = self.windows[len(window)][1][first:last]
+        for k, word in enumerate(window):
+            places = places[self.ids[places + k] == word]
+        return {self.items[owner] for owner in self._owners(places).tolist()}
 
     def find(self, texts: list[bytes]) -> list[tuple[int, list[tuple[int, int]], set]]:
         """Per text: its number of words, the merged runs of hit words, and the items found."""
@@ -74,15 +110,22 @@ class WindowSet:
         joined = np.concatenate(ids) if ids else np.zeros(0, np.int32)
         change = np.zeros(len(joined) + 1, np.int32)
         items = defaultdict(set)
-        for width, windows in self.windows.items():
+        for width, (known, _) in self.windows.items():
             hashes = _hashes(joined, width)
-            at = np.flatnonzero(self.filters[width][hashes >> np.uint64(64 - _FILTER_BITS)])
-            at = at[np.isin(hashes[at], self.hashes[width])]
+            shift = np.uint64(65 - len(self.filters[width]).bit_length())
+            at = np.flatnonzero(self.filters[width][hashes >> shift])
+            first = np.searchsorted(known, hashes[at])
+            last = np.searchsorted(known, hashes[at], side="right")
+            at, first, last = at[first < last], first[first < last], last[first < last]
             owners = np.searchsorted(starts, at, side="right") - 1
-            for place, owner in zip(at.tolist(), owners.tolist()):
-                found = windows.get(tuple(joined[place:place + width].tolist()))
-                if found:
-                    items[owner] |= found
+            holders: dict[bytes, set] = {}
+            for place, owner, low, high in zip(at.tolist(), owners.tolist(), first.tolist(), last.tolist()):
+                window = joined[place:place + width]
+                name = window.tobytes()
+                if name not in holders:
+                    holders[name] = self._holders(window, low, high)
+                if holders[name]:
+                    items[owner] |= holders[name]
                     change[place] += 1
                     change[place + width] -= 1
         out = []
@@ -97,6 +140,17 @@ class WindowSet:
         return out
 
 
+#: The last window set that this worker built, by name; its next tasks use it again.
+_BUILT: dict[str, WindowSet] = {}
+
+
+def _window_set(name: str, items: Broadcast) -> WindowSet:
+    if name not in _BUILT:
+        _BUILT.clear()
+        _BUILT[name] = WindowSet(items.value)
+    return _BUILT[name]
+
+
 def _merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
     for start, end in sorted(runs):
@@ -139,8 +193,8 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text
         windows = docs.sparkSession.sparkContext.broadcast(
             [(r["item"], bytes(r["data"])) for r in rows])
 
-        def run(batches: Iterator[pa.RecordBatch], windows=windows) -> Iterator[pa.RecordBatch]:
-            known = WindowSet(windows.value)
+        def run(batches: Iterator[pa.RecordBatch], windows=windows, name=uuid4().hex) -> Iterator[pa.RecordBatch]:
+            known = _window_set(name, windows)
             for batch in batches:
                 *kept, before, data = batch.columns
                 rows = []
