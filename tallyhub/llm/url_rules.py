@@ -91,9 +91,9 @@ def judge_urls(urls: DataFrame, rules: tuple[UrlRule, ...], url: str = "url",
     spark = urls.sparkSession
     seen = urls.select(F.col(url).alias("url")).distinct().select(
         "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    tokens = F.array_union(
-        F.array(F.lit("")),
-        F.split(lower_ascii(F.coalesce(F.col("url"), F.lit(""))), f"[^{_ALNUM}]+"))
+    tokens = F.array_remove(F.split(lower_ascii(F.coalesce(F.col("url"), F.lit(""))), f"[^{_ALNUM}]+"), "")
+    if not all(r.tokens() for r in rules):  # such rules are filed under the empty token, which every URL has
+        tokens = F.array_append(tokens, F.lit(""))
     by_token = seen.select("url", "host", "path", F.explode(F.array_distinct(tokens)).alias("token"))
 
     listed = spark.createDataFrame(

@@ -182,6 +182,14 @@ def test_url_rules_match_a_plain_version(spark):
         assert row.verdict == (best.verdict if best else "block" if spam else "allow")
 
 
+def test_url_rules_without_a_whole_token_see_every_url(spark):
+    urls = spark.createDataFrame([("http://a.org/xspamx",), ("http://a.org/",), ("//",), (None,)], "url string")
+    rules = (url_rules.UrlRule("*spam*", "block", anywhere=True), url_rules.UrlRule("/", "block", anywhere=True))
+    got = {r.url: r.pattern for r in url_rules.judge_urls(urls, rules).collect()}
+    assert got == {"http://a.org/xspamx": "*spam*", "http://a.org/": "/", "//": "/", None: None}
+    assert url_rules.judge_urls(urls.limit(0), rules).count() == 0
+
+
 def test_whole_tables_with_odd_rows(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     n = spark.read.parquet(f"{root}/documents.parquet").count()
