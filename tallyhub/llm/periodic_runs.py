@@ -29,6 +29,10 @@ LEAST_WORDS, ROUNDS = 6, 4
 _STEP_BYTES = 2_000_000
 #: Symbols at which a grammar stops.
 _TOP = 16
+#: Places on the grids of neighbouring periods that are compared at once.
+_GRID_POINTS = 1 << 16
+#: Words looked up in each candidate before it goes into a grammar.
+_PROBES = 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,20 +88,37 @@ class Grammar:
 
 
 def _candidates(words: np.ndarray, longest: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and periods at which ``rounds`` neighbours on a period's grid are equal."""
+    """Places and periods at which ``rounds`` neighbours on a period's grid are equal.
+
+    Between the first and the last but one of them, a run's words all equal those
+    one period on. A few such words are looked up, which leaves little but runs.
+    Neighbouring periods are searched together, as a long text has very many.
+    """
     places, periods = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for period in range(1, longest // rounds + 1):
-        grid = words[::period]
-        same = grid[1:] == grid[:-1]
-        chain = same[rounds - 2:].copy()
-        for k in range(rounds - 2):
-            chain &= same[k:len(same) - rounds + 2 + k]
-        if period == 1:
-            chain[1:] &= ~chain[:-1].copy()  # equal neighbours are one run
-        at = np.flatnonzero(chain)
-        if len(at):
-            places.append(at * period)
-            periods.append(np.full(len(at), period))
+    low, n = 1, len(words)
+    while low <= longest // rounds:
+        points = n // low + 1
+        high = min(longest // rounds + 1, low + max(1, min(low // 8, _GRID_POINTS // points)))
+        period = np.arange(low, high)
+        grid = words.take(np.outer(period, np.arange(points)), mode="clip") if high > low + 1 else words[None, ::low]
+        row, column = np.nonzero(grid[:, 1:] == grid[:, :-1])
+        period = period[row]
+        at = column * period
+        inside = at + (rounds - 1) * period < n
+        at, period = at[inside], period[inside]
+        for k in range(2, rounds):
+            equal = words[at + k * period] == words[at]
+            at, period = at[equal], period[equal]
+        for k in range(1, _PROBES + 1):
+            probe = at + (rounds - 2) * period * k // (_PROBES + 1)
+            equal = words[probe] == words[probe + period]
+            at, period = at[equal], period[equal]
+        if low == 1:
+            first = np.diff(at, prepend=-2) > 1  # equal neighbours are one run
+            at, period = at[first], period[first]
+        places.append(at)
+        periods.append(period)
+        low = high
     return np.concatenate(places), np.concatenate(periods)
 
 
@@ -110,9 +131,12 @@ def find_runs(texts: list[np.ndarray], least: int = LEAST_WORDS, rounds: int = R
     begins = np.cumsum(sizes + 1) - sizes - 1
     top = max((int(t.max()) for t in texts if len(t)), default=0) + 1
     # A number of its own after each text keeps runs from crossing texts.
-    whole = np.concatenate([part for k, t in enumerate(texts) for part in (t, [top + k])]).astype(np.int64)
+    whole = np.concatenate([part for k, t in enumerate(texts) for part in (t, [top + k])]).astype(np.int32)
     at, period = _candidates(whole, int(sizes.max()), rounds)
     owner = np.searchsorted(begins, at, side="right") - 1
+    # A grid may go on into the next texts; what it finds there is no run.
+    own = at + (rounds - 1) * period < begins[owner] + sizes[owner]
+    at, period, owner = at[own], period[own], owner[own]
     runs = [np.zeros((0, 3), np.int64)] * len(texts)
     held = np.unique(owner)
     if not len(held):

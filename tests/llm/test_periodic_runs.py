@@ -39,6 +39,14 @@ def test_runs_match_a_plain_search():
             assert list(map(tuple, runs.tolist())) == plain_runs(words)
 
 
+def test_equal_words_of_neighbouring_texts_are_no_candidates():
+    # A grid over the third text goes on into the fourth, which has no runs; the search must end all the same.
+    texts = [[], [], [int(c) for c in "10107081010107081010107081010107081010107081010107"],
+             [int(c) for c in "01072001101072001101"]]
+    for words, runs in zip(texts, find_runs([np.array(t, np.int64) for t in texts])):
+        assert list(map(tuple, runs.tolist())) == plain_runs(words)
+
+
 def test_grammar_tells_how_far_two_places_agree():
     rng = np.random.default_rng(3)
     words = np.concatenate([np.tile(rng.integers(0, 3, 40), 6), rng.integers(0, 3, 300), [9]])
