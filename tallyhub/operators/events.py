@@ -141,7 +141,10 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
 
     The rows are hash-partitioned on ``order_code`` once; all four rankings
     partition by ``order_code`` (plus status or state), so they reuse that
-    single shuffle and only re-sort.
+    single shuffle and only re-sort. Rows compress well but are sorted in full
+    width several times, so that shuffle keeps all of
+    ``spark.sql.shuffle.partitions``: merged by their compressed size, they
+    would need far more memory in a task than that size suggests.
 
     * ``rn_modified``: per (order, status) by ``ModifiedTime`` then ``Id``.
     * ``rn_modified_desc``: the same ranking reversed.
@@ -152,9 +155,10 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
     with NULL ranks (each in a partition of its own). Replayed copies are
     dropped inside the first ranking's window.
     """
+    parts = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if keep_uncoded:
         data, base = _with_own_partition_if_null(coded, "order_code")
-        data = data.repartition(*base)
+        data = data.repartition(parts, *base)
     else:
         base = [F.col("order_code")]
         data = coded.where(F.col("order_code").isNotNull()).repartition("order_code")
@@ -168,12 +172,14 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
         r = F.dense_rank().over(spec)
         return F.when(coded_row, r).cast("int") if keep_uncoded else r.cast("int")
 
+    # The reversed ranking counts down from the highest rank, which saves a sort.
+    highest = F.max("rn_modified").over(first_spec.rowsBetween(W.unboundedPreceding, W.unboundedFollowing))
     out = data.select(
         "*",
         F.lag("Id").over(first_spec).alias("__prev_id"),
         rank(first_spec).alias("rn_modified"),
-        rank(by_status.orderBy(F.desc_nulls_last("ModifiedTime"), F.desc("Id")))
-        .alias("rn_modified_desc"),
+    ).withColumn("rn_modified_desc", highest - F.col("rn_modified") + 1).select(
+        "*",
         rank(W.partitionBy(*base, F.col("status_key"), F.col("state_key"))
              .orderBy(F.asc_nulls_first("CreatedTime"), F.asc("Id"))).alias("rn_completed"),
         rank(W.partitionBy(*base).orderBy(F.desc_nulls_last("CreatedTime"), F.desc("Id")))

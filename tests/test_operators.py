@@ -112,6 +112,20 @@ def _events(spark, rows):
     return spark.createDataFrame(full, schemas.TRACKING_EVENTS)
 
 
+@pytest.mark.parametrize("ranking", [ev.ranked_events])
+def test_ranking_keeps_its_partitions_apart(spark, ranking):
+    events = spark.range(500).select(
+        F.col("id").alias("Id"), (F.col("id") % 100).alias("ShipmentRequestId"), F.lit(None).cast("long").alias("ShipmentId"),
+        F.lit("New").alias("Status"), F.lit(None).cast("string").alias("State"),
+        F.lit(dt.datetime(2023, 1, 1)).alias("CreatedTime"), F.lit(dt.datetime(2023, 1, 1)).alias("ModifiedTime"))
+    requests = spark.range(100).select(F.col("id").alias("Id"), F.concat(F.lit("R"), "id").alias("OrderCode"))
+    legs = spark.range(0).select(F.col("id").alias("Id"), F.lit("x").alias("OrderCode"), F.lit("x").alias("ShipmentType"))
+    ranked = ranking(events, requests, legs).select("rn_modified_desc", "rn_status", F.spark_partition_id().alias("part"))
+    rows = ranked.collect()
+    assert len(rows) == 500 and {r.rn_modified_desc for r in rows} == {1, 2, 3, 4, 5}
+    assert len({r.part for r in rows}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_ranked_events_ties_nulls_and_replays(spark):
     rows = [
         (1, 100, 10, ts(0), ts(5), "SendUnsuccessful", None, None),
