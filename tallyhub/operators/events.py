@@ -161,7 +161,7 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
         data = data.repartition(parts, *base)
     else:
         base = [F.col("order_code")]
-        data = coded.where(F.col("order_code").isNotNull()).repartition("order_code")
+        data = coded.where(F.col("order_code").isNotNull()).repartition(parts, "order_code")
     coded_row = F.col("order_code").isNotNull()
     by_status = W.partitionBy(*base, F.col("status_key"))
     first_spec = by_status.orderBy(F.asc_nulls_first("ModifiedTime"), F.asc("Id"))

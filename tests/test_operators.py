@@ -112,7 +112,7 @@ def _events(spark, rows):
     return spark.createDataFrame(full, schemas.TRACKING_EVENTS)
 
 
-@pytest.mark.parametrize("ranking", [ev.ranked_events])
+@pytest.mark.parametrize("ranking", [ev.ranked_events, ev.ranked_coded_events])
 def test_ranking_keeps_its_partitions_apart(spark, ranking):
     events = spark.range(500).select(
         F.col("id").alias("Id"), (F.col("id") % 100).alias("ShipmentRequestId"), F.lit(None).cast("long").alias("ShipmentId"),
