@@ -76,18 +76,44 @@ def _spread(key: str) -> Column:
     return F.coalesce(F.col(key), F.col("Id"))
 
 
-def with_order_codes(events: DataFrame, requests: DataFrame, legs: DataFrame) -> DataFrame:
-    """Attach ``order_code`` (the request's code, else the leg's) and ``leg_type``."""
-    e = events.join(
+def _request_key(events: DataFrame) -> Column:
+    """The value events are spread by for their request; a column after :func:`shared_by_request`."""
+    return F.col("__request") if "__request" in events.columns else _spread("ShipmentRequestId")
+
+
+def with_leg_codes(events: DataFrame, legs: DataFrame) -> DataFrame:
+    """Attach ``leg_code`` and ``leg_type`` of each event's leg."""
+    return events.join(
         leg_codes(legs),
-        (_spread("ShipmentId") == F.col("__leg_id")) & F.col("ShipmentId").isNotNull(), "left")
-    e = e.drop("__leg_id").join(
+        (_spread("ShipmentId") == F.col("__leg_id")) & F.col("ShipmentId").isNotNull(), "left").drop("__leg_id")
+
+
+def with_order_codes(events: DataFrame, requests: DataFrame, legs: DataFrame) -> DataFrame:
+    """Attach ``order_code`` (the request's code, else the leg's) and ``leg_type``.
+
+    Events that already have the codes of their legs keep them.
+    """
+    e = events if "leg_code" in events.columns else with_leg_codes(events, legs)
+    e = e.join(
         request_codes(requests),
-        (_spread("ShipmentRequestId") == F.col("__req_id")) & F.col("ShipmentRequestId").isNotNull(),
+        (_request_key(e) == F.col("__req_id")) & F.col("ShipmentRequestId").isNotNull(),
         "left").drop("__req_id")
     return e.withColumn("order_code", F.coalesce("request_code", "leg_code"))
 
 
+def shared_by_request(events: DataFrame) -> DataFrame:
+    """Distinct events, those of a request in one partition, for several views of the log.
+
+    Views that read different columns would each shuffle the log for themselves.
+    Comparing whole rows keeps all columns in the shuffle, so the views of one
+    query share it. Select the columns that any of them needs first.
+    """
+    none = F.col("ShipmentRequestId").isNull().alias("__no_request")
+    rows = events.select("*", _spread("ShipmentRequestId").alias("__request"), none).drop("ShipmentRequestId")
+    return rows.repartition("__request").distinct().withColumn(
+        "ShipmentRequestId", F.when(~F.col("__no_request"), F.col("__request")))
+
+
 def _with_own_partition_if_null(df: DataFrame, key: str) -> tuple[DataFrame, list[Column]]:
     """Add the window partition columns: ``key``, plus the event id when ``key`` is NULL.
 
@@ -119,8 +145,9 @@ def request_windows(events: DataFrame) -> DataFrame:
     the same result as de-duplicating first.
     """
     # The same value as in the join with the requests, whose shuffle is reused.
-    events = events.withColumn("__request", _spread("ShipmentRequestId")) \
-                   .withColumn("__no_request", F.col("ShipmentRequestId").isNull())
+    if "__request" not in events.columns:
+        events = events.withColumn("__request", _spread("ShipmentRequestId")) \
+                       .withColumn("__no_request", F.col("ShipmentRequestId").isNull())
     order = W.partitionBy("__request", "__no_request").orderBy("CreatedTime", "Id")
     running = order.rowsBetween(W.unboundedPreceding, W.currentRow)
     has_req = F.col("ShipmentRequestId").isNotNull()
@@ -156,12 +183,14 @@ def order_ranks(coded: DataFrame, keep_uncoded: bool = False) -> DataFrame:
     dropped inside the first ranking's window.
     """
     parts = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    coded = coded.drop("status_key", "state_key")  # made again from the codes after the shuffle
     if keep_uncoded:
         data, base = _with_own_partition_if_null(coded, "order_code")
         data = data.repartition(parts, *base)
     else:
         base = [F.col("order_code")]
         data = coded.where(F.col("order_code").isNotNull()).repartition(parts, "order_code")
+    data = with_keys(data)
     coded_row = F.col("order_code").isNotNull()
     by_status = W.partitionBy(*base, F.col("status_key"))
     first_spec = by_status.orderBy(F.asc_nulls_first("ModifiedTime"), F.asc("Id"))
@@ -231,9 +260,12 @@ def hub_handovers(events: DataFrame) -> DataFrame:
     time whatever its status. Output rows are the ``handing_over`` and
     ``handed_over`` events, ranked per (request, segment).
     """
-    e = with_keys(events).where(F.col("ShipmentRequestId").isNotNull()) \
-        .repartition("ShipmentRequestId")
-    order = W.partitionBy("ShipmentRequestId").orderBy("CreatedTime", "Id")
+    if "__request" in events.columns:  # events without a request go after the windows, to leave the shuffle shared
+        e, request = with_keys(events), ["__request", "__no_request"]
+    else:
+        e = with_keys(events).where(F.col("ShipmentRequestId").isNotNull()).repartition("ShipmentRequestId")
+        request = ["ShipmentRequestId"]
+    order = W.partitionBy(*request).orderBy("CreatedTime", "Id")
     running = order.rowsBetween(W.unboundedPreceding, W.currentRow)
     failed = F.col("status_key").isin("sendunsuccessful", "returned").cast("int")
     sm_time = F.when(F.col("status_key").isin("returned", "returning"), F.col("CreatedTime"))
@@ -251,11 +283,11 @@ def hub_handovers(events: DataFrame) -> DataFrame:
         )
         .where(F.col("__next_id").isNull() | (F.col("__next_id") != F.col("Id")))
         .drop("__next_id")
-        .where(F.col("status_key").isin("handing_over", "handed_over"))
+        .where(F.col("status_key").isin("handing_over", "handed_over") & F.col("ShipmentRequestId").isNotNull())
         .withColumn("is_sc_hub", hub_kind(F.col("status_key"), F.col("Note")))
     )
     rank = F.row_number().over(
-        W.partitionBy("ShipmentRequestId", "segment").orderBy("CreatedTime", "Id"))
+        W.partitionBy(*request, "segment").orderBy("CreatedTime", "Id"))
     return labelled.select(
         F.col("Id").alias("event_id"),
         F.col("ShipmentRequestId").alias("request_id"),

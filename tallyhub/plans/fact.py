@@ -31,7 +31,7 @@ from tallyhub.functions.tiers import carrier_name, service_tier
 from tallyhub.operators import events as ev
 from tallyhub.operators.merge import upsert
 from tallyhub.plans import shipments as sh
-from tallyhub.sources.sinks import checkpoint
+from tallyhub.sources.sinks import checkpoint, run_dir, write_table
 from tallyhub.sources.snapshots import SnapshotTable
 from tallyhub.sources.tables import Tables, norm_key
 
@@ -212,24 +212,26 @@ def shipment_fact(groups: DataFrame, requests: DataFrame, legs: DataFrame,
         events = events.where(F.col("CreatedTime") <= cut)
 
     # Choose the surviving (request, leg) row of each order code on a narrow
-    # spine first; only the winners are widened and joined to the lookups, so
-    # neither the de-duplication nor the lookups carry rows that are dropped.
-    # Requests without a group leave before that, so none displaces another.
+    # spine first, so neither the de-duplication nor the lookups carry rows that
+    # are dropped. Requests without a group leave before that, so none displaces
+    # another. The spine keeps the keys of all lookups: every lookup by another
+    # key moves the rows again, so the request's many columns are joined last.
+    keys = ["OrderCode", "GroupShipmentId", "StoreId", "PickupStoreId", "DeliveryStoreId"]
     grouped = requests.join(groups.select(F.col("Id").alias("__group")),
                             F.col("GroupShipmentId") == F.col("__group"), "left_semi")
     narrow = sh.fact_spine_rows(
-        grouped.select("Id", "CreatedTime", "PartnerId", "DataStatus", "Status", "OrderCode"),
+        grouped.select("Id", "CreatedTime", "PartnerId", "DataStatus", "Status", *keys),
         legs.select("Id", "ShipmentRequestId", "DataStatus", "OrderCode", "CreatedTime",
-                    "CustomerOrderCode"),
+                    "CustomerOrderCode", "GroupShipmentId"),
         start, excluded_partners)
-    winners = sh.dedup_fact_rows(narrow).select(
-        F.col("Id").alias("__w_req"), F.col("leg_Id").alias("__w_leg"), "ma_package_",
-        "last_updated_datetime")
-    wide_legs = legs.select(*[F.col(c).alias(f"leg_{c}") for c in legs.columns])
-    spine = (
-        winners.join(requests, F.col("__w_req") == F.col("Id"), "inner")
-        .join(wide_legs, F.col("__w_leg") == F.col("leg_Id"), "left")
-    )
+    kept = ["Id", "leg_Id", "leg_GroupShipmentId", "ma_package_", *keys]
+    winners = sh.dedup_fact_rows(
+        narrow.select("CreatedTime", "leg_CreatedTime", "leg_CustomerOrderCode", *kept),
+        [*kept, "last_updated_datetime"])
+    leg_rows = legs.select(F.col("Id").alias("__leg"), *[
+        F.col(c).alias(f"leg_{c}") for c in legs.columns if c not in ("Id", "GroupShipmentId")])
+    request_rows = requests.select(F.col("Id").alias("__request"), *[
+        c for c in requests.columns if c not in ("Id", *keys)])
     grp = groups.select(F.col("Id").alias("__g_id"), F.col("Partner").alias("PartnerName"),
                         F.col("SenderPrimaryPhone").alias("SenderPrimaryPhone"),
                         F.col("SenderName").alias("SenderName"),
@@ -243,25 +245,32 @@ def shipment_fact(groups: DataFrame, requests: DataFrame, legs: DataFrame,
                              F.col("Name").alias(f"__{prefix}_name"),
                              F.col("City").alias(f"__{prefix}_city"))
 
-    ranked = ev.ranked_coded_events(events, requests, legs, with_request_windows=True)
+    # The ranked view and the hub handovers share one shuffle of the log.
+    log = ev.shared_by_request(ev.with_leg_codes(events.select(
+        "Id", "ShipmentId", "ShipmentRequestId", "ShipperId", "CreatedTime", "ModifiedTime", "Status", "State",
+        "Note", "ReasonSendUnsuccess", "ReasonPickUpUnsuccessful"), legs).drop("ShipmentId"))
+    ranked = ev.ranked_coded_events(log, requests, legs, with_request_windows=True)
     milestones = order_milestones(ranked)
-    hubs = request_hub_times(ev.hub_handovers(events))
+    hubs = request_hub_times(ev.hub_handovers(log))
     carrier = carrier_summary(events, legs, status_map)
     closed, cancel = leg_log_times(events)
     cancel_key = F.col("Id") if cancel_by_request else F.col("leg_Id")
 
+    # Lookups that add little come first, as later ones move what they added.
     j = (
-        spine.join(grp, F.col("GroupShipmentId") == F.col("__g_id"), "inner")
+        winners.join(store_lookup("pt"), F.col("PickupStoreId") == F.col("__pt_id"), "left")
+        .join(store_lookup("pt2"), F.col("DeliveryStoreId") == F.col("__pt2_id"), "left")
+        .join(store_lookup("ps"), F.col("StoreId") == F.col("__ps_id"), "left")
         .join(riders, F.col("leg_GroupShipmentId") == F.col("__trip"), "left")
-        .join(milestones, F.col("OrderCode") == F.col("__o_code"), "left")
+        .join(leg_rows, F.col("leg_Id") == F.col("__leg"), "left")
+        .join(closed, F.col("leg_Id") == F.col("__l_leg"), "left")
+        .join(cancel, cancel_key == F.col("__x_key"), "left")
+        .join(grp, F.col("GroupShipmentId") == F.col("__g_id"), "inner")
         .join(carrier, F.col("OrderCode") == F.col("__c_code"), "left")
+        .join(milestones, F.col("OrderCode") == F.col("__o_code"), "left")
         .join(user_names, F.col("__picked_up_shipper_id") == F.col("__u2"), "left")
         .join(hubs, F.col("Id") == F.col("__h_req"), "left")
-        .join(closed, F.col("leg_Id") == F.col("__l_leg"), "left")
-        .join(cancel, cancel_key == F.col("__x_key"), "left")
-        .join(store_lookup("ps"), F.col("StoreId") == F.col("__ps_id"), "left")
-        .join(store_lookup("pt"), F.col("PickupStoreId") == F.col("__pt_id"), "left")
-        .join(store_lookup("pt2"), F.col("DeliveryStoreId") == F.col("__pt2_id"), "left")
+        .join(request_rows, F.col("Id") == F.col("__request"), "inner")
     )
 
     tier = service_tier("ServiceType")
@@ -426,8 +435,18 @@ def refresh_fact(spark: SparkSession, fresh: DataFrame, fact_dir: str,
         return table.read(fresh.schema, done)
     # Materialise the build once in the shared folder: the key check and the
     # write then read it instead of recomputing every join.
-    fresh = checkpoint(fresh)
-    merged = upsert(table.read(fresh.schema), fresh, key)
+    folder = run_dir(spark, "fact_refresh")
+    fresh = write_table(fresh, f"{folder}/build")
+    target = table.read(fresh.schema)
+    if target is not None:
+        # Most rows are replaced. The others are found by their keys alone, so that
+        # the replaced ones are not moved with all their columns.
+        fresh_keys = fresh.select(F.col(key).alias("__fresh"))
+        others = write_table(
+            target.select(F.col(key).alias("__other")).join(fresh_keys, F.col("__other") == F.col("__fresh"), "left_anti")
+            .distinct(), f"{folder}/others")
+        target = target.join(others, F.col(key).eqNullSafe(F.col("__other")), "left_semi")
+    merged = upsert(target, fresh, key)
     version = table.write_next(merged, run_id)
     return table.read(fresh.schema, version)
 

@@ -146,7 +146,7 @@ def newest_per_package(rows: DataFrame) -> DataFrame:
     return pick_per_key(rows, ["ma_package_"], ["last_updated_datetime", "leg_Id", "Id"])
 
 
-def dedup_fact_rows(rows: DataFrame) -> DataFrame:
+def dedup_fact_rows(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``ma_package_``, via the customer's own code first.
 
     Step 1 keeps, per leg customer code, the row with the newest leg; rows
@@ -155,9 +155,11 @@ def dedup_fact_rows(rows: DataFrame) -> DataFrame:
     to one row. Ties go to the higher leg id, then the higher request id
     (a missing leg ranks lowest). Two orders sharing a customer code thus keep
     only one. ``rows`` must carry ``Id``, ``CreatedTime``, ``leg_Id``,
-    ``leg_CreatedTime``, ``leg_CustomerOrderCode`` and ``ma_package_``.
+    ``leg_CreatedTime``, ``leg_CustomerOrderCode`` and ``ma_package_``. Only
+    ``columns`` are returned if given; they include those that step 2 reads.
     """
-    return newest_per_package(newest_per_customer_code(rows))
+    first = newest_per_customer_code(rows)
+    return newest_per_package(first.select(*columns) if columns else first)
 
 
 def fact_spine_dedup(requests: DataFrame, legs: DataFrame) -> DataFrame:

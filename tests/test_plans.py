@@ -55,6 +55,24 @@ def test_fact_reads_each_source_a_bounded_number_of_times(spark, root):
     assert plan.count("Window [") <= 11
 
 
+def test_fact_moves_wide_rows_once_and_shares_the_log(spark, root):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.debug.maxToStringFields": "1000"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        query = fact.shipment_fact_build_job(spark, root)._jdf.queryExecution()
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        moved = re.findall(r"\n\(\d+\) Exchange\nInput \[\d+\]: \[([^\n]*)\]", query.explainString(mode))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len([columns for columns in moved if "ReceiverRawAddress" in columns]) == 1
+    # By leg, by request (for the ranks and the hub times) and by order code.
+    assert len([columns for columns in moved if re.search(r"\bNote#", columns)]) == 3
+
+
 def test_order_ranks_and_milestones_share_one_shuffle(spark, root):
     plan = _plan(shipment_jobs.delivery_attempt_times_job(spark, root))
     assert plan.count("hashpartitioning(order_code") == 1
