@@ -415,6 +415,18 @@ def shipment_fact_build_job(spark: SparkSession, root: str) -> DataFrame:
 # The fact table and its refresh
 # ---------------------------------------------------------------------------
 
+def stored_build(spark: SparkSession, fresh: DataFrame, fact_dir: str, run_id: str) -> DataFrame:
+    """The build of the refresh ``run_id``, kept beside the fact table's versions.
+
+    The first call computes and stores ``fresh``. A refresh that stopped later
+    than that finds its build here when it runs again, so it neither repeats
+    the work nor mixes in rows that came after its start.
+    """
+    builds = SnapshotTable(spark, f"{fact_dir.rstrip('/')}/_builds")
+    done = builds.version_with_tag(run_id)
+    return builds.read(fresh.schema, builds.write_next(fresh, run_id) if done is None else done)
+
+
 def refresh_fact(spark: SparkSession, fresh: DataFrame, fact_dir: str,
                  key: str = FACT_KEY, run_id: str | None = None) -> DataFrame:
     """Merge ``fresh`` into the fact table at ``fact_dir`` as a new version.
@@ -427,7 +439,8 @@ def refresh_fact(spark: SparkSession, fresh: DataFrame, fact_dir: str,
 
     ``run_id`` names the refresh and is committed with its version. A rerun
     with the same id, after a stop at any point, merges nothing twice: if the
-    version is there, it is returned as it is.
+    version is there, it is returned as it is. If only the build was finished
+    (see :func:`stored_build`), the rerun merges that build.
     """
     table = SnapshotTable(spark, fact_dir)
     done = table.version_with_tag(run_id) if run_id else None
@@ -436,7 +449,7 @@ def refresh_fact(spark: SparkSession, fresh: DataFrame, fact_dir: str,
     # Materialise the build once in the shared folder: the key check and the
     # write then read it instead of recomputing every join.
     folder = run_dir(spark, "fact_refresh")
-    fresh = write_table(fresh, f"{folder}/build")
+    fresh = stored_build(spark, fresh, fact_dir, run_id) if run_id else write_table(fresh, f"{folder}/build")
     target = table.read(fresh.schema)
     if target is not None:
         # Most rows are replaced. The others are found by their keys alone, so that

@@ -75,6 +75,17 @@ def test_refresh_initial_load_rerun_and_stop(spark, root, fresh_fact, tmp_path):
     assert table.current_version() == 2
 
 
+def test_rerun_after_a_stop_merges_the_finished_build(spark, tmp_path):
+    fact_dir = str(tmp_path / "fact")
+    rows = spark.createDataFrame([("A", 1), (None, 2)], "ma_package_ string, n int")
+    fact.stored_build(spark, rows, fact_dir, "monday")  # the refresh stops here
+    later = spark.createDataFrame([("A", 3), ("B", 4)], "ma_package_ string, n int")
+    again = fact.refresh_fact(spark, later, fact_dir, run_id="monday")
+    assert {tuple(r) for r in again.collect()} == {("A", 1), (None, 2)}
+    following = fact.refresh_fact(spark, later, fact_dir, run_id="tuesday")
+    assert {tuple(r) for r in following.collect()} == {("A", 3), ("B", 4), (None, 2)}
+
+
 def test_refresh_merges_into_an_earlier_snapshot(spark, root, fresh_fact, tmp_path):
     import datetime as dt
     t = Tables(spark, root)
