@@ -7,10 +7,14 @@ sets with an equal band are candidates. At a similarity of 0.8, all of ``BANDS``
 bands differ for one pair in 180,000.
 
 Sets with an equal band form a bucket. Buckets can hold a large part of all
-documents, so not all their pairs are compared. First each bucket's smallest
-member is compared with the others; groups found so are joined. Only buckets
+documents, so not all their pairs are compared. First one member of each bucket
+is compared with the others; groups found so are joined. Only buckets
 whose members are then in several groups go on, with many times
 as many members compared each time, until no pair in two groups is left.
+
+Many variants of one text can share their buckets and yet not be alike. Shingles
+that only one group has are counted before each further comparison: a set with
+too many of them can't be linked to any other group and leaves its buckets.
 """
 
 from __future__ import annotations
@@ -41,6 +45,8 @@ _FACTORS |= np.uint32(1)  # odd factors permute the numbers of 32 bits
 _GROWTH = 32
 #: Shingles hashed at a time; they stay in the processor's cache.
 _STEP = 1 << 15
+#: Sets whose shingles are listed at a time.
+_STEP_SETS = 200
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -150,28 +156,69 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "full_a", "full_b").mapInArrow(run, "a long, b long")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+def _own_shingles(named: DataFrame, sets: DataFrame) -> DataFrame:
+    """``name`` and ``own``, how many of a set's shingles no other group ``of`` of ``named`` has, if any."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(k, _STEP_SETS) for whole in batches for k in range(0, len(whole), _STEP_SETS)):
+            full = [_unpacked(own.as_py()).view(np.int64) for own in batch.column(2)]
+            row = np.repeat(np.arange(len(full)), [len(own) for own in full])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(k).take(pa.array(row)) for k in range(2)), pa.array(np.concatenate(full))],
+                names=["name", "of", "shingle"])
+
+    held = named.select("name", "of").distinct().join(sets, "name").select("name", "of", "full").mapInArrow(
+        run, "name long, of long, shingle long")
+    single = held.groupBy("shingle").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x = y")
+    return held.join(single.select("shingle"), "shingle").groupBy("name").agg(F.count("*").alias("own"))
+
+
+def _open(rest: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """Those ``rest`` of the buckets' members that may still be linked to a set of another group.
+
+    Two sets of different groups share none of the shingles that only one group
+    has. That bounds the size of the sets that each can be linked to: ``reach``,
+    times ``percent``.
+    """
+    several = rest.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y")
+    named = write_table(rest.join(several.select("bucket"), "bucket"), f"{path}-named")
+    shared = F.col("size") - F.coalesce("own", F.lit(0))
+    known = named.join(_own_shingles(named, sets), "name", "left").select(
+        "bucket", "name", "size", "of", ((100 + percent) * shared - percent * F.col("size")).alias("reach"))
+    known = write_table(known, f"{path}-known")
+    limits = known.groupBy("bucket").agg(F.min("size").alias("least"), F.max("reach").alias("most"))
+    return write_table(known.join(limits, "bucket").where(percent * F.col("least") <= F.col("reach")).where(
+        percent * F.col("size") <= F.col("most")).drop("least", "most"), path)
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame | None:
     """``node`` and ``root`` of all sets linked to others, from ``members`` of buckets."""
-    found, groups, compared, most = None, None, 0, 1
-    open_ = members.withColumn("of", F.col("name"))
-    while True:
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("name"))
-        first = open_.withColumn("place", place).where(F.col("place") <= most).where(
-            F.col("place") > compared).select("bucket", F.col("name").alias("a"), F.col("of").alias("of_a"))
-        pairs = write_table(open_.join(first, "bucket").where("name > a and of != of_a").select(
-            "a", F.col("name").alias("b")).distinct(), f"{folder}/pairs-{compared}")
-        if pairs.isEmpty():
-            return groups
-        links = write_table(_confirmed(pairs, sets, percent), f"{folder}/links-{compared}")
+    found, groups, count = None, None, 1
+    open_ = members.select("bucket", "name", "size", F.col("name").alias("of"), (100 * F.col("size")).alias("reach"))
+    # Sets with few shingles of their own lie in the middle of a group and join most of it.
+    rank = F.struct(-F.col("reach"), "name")
+    while not open_.isEmpty():
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy(rank))
+        first = write_table(open_.withColumn("place", place).where(F.col("place") <= count).select(
+            "bucket", rank.alias("rank_a"), *(F.col(c).alias(f"{c}_a") for c in ("name", "size", "of", "reach"))), f"{folder}/first-{count}")
+        pairs = write_table(open_.join(first, "bucket").where(rank > F.col("rank_a")).where("of != of_a").where(
+            percent * F.col("size") <= F.col("reach_a")).where(percent * F.col("size_a") <= F.col("reach")).select(
+            F.col("name_a").alias("a"), F.col("name").alias("b")).distinct(), f"{folder}/pairs-{count}")
+        links = write_table(_confirmed(pairs, sets, percent), f"{folder}/links-{count}")
         if not links.isEmpty():
             found = links if found is None else found.union(links)
             # Whole groups, as each pair within one that is compared again would be for nothing.
             groups = connected_components(found)
-            named = members.join(groups, F.col("name") == F.col("node"), "left").select(
-                "bucket", "name", F.coalesce("root", "name").alias("of"))
-            several = named.groupBy("bucket").agg(F.min("of").alias("x"), F.max("of").alias("y")).where("x != y")
-            open_ = write_table(named.join(several.select("bucket"), "bucket"), f"{folder}/open-{compared}")
-        compared, most = most, _GROWTH * most
+        # The first members have now been compared with all others of their buckets.
+        last = first.groupBy("bucket").agg(F.max("rank_a").alias("last"))
+        rest = open_.join(last, "bucket").where(rank > F.col("last")).select("bucket", "name", "size")
+        if groups is None:
+            rest = rest.withColumn("of", F.col("name"))
+        else:
+            rest = rest.join(groups, F.col("name") == F.col("node"), "left").select(
+                "bucket", "name", "size", F.coalesce("root", "name").alias("of"))
+        open_ = _open(rest, sets, percent, f"{folder}/open-{count}")
+        count *= _GROWTH
+    return groups
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -188,7 +235,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     narrow = docs.select(F.col(key).alias("key"), utf8(text).alias("data"))
     marked = write_table(_sketches(narrow), f"{folder}/sketches")
     filled = marked.where("size > 0")
-    buckets = filled.select("name", "bands").distinct().select(F.explode("bands").alias("bucket"), "name")
+    buckets = filled.select("name", "size", "bands").distinct().select(
+        F.explode("bands").alias("bucket"), "name", "size")
     shared = buckets.groupBy("bucket").agg(F.min("name").alias("x"), F.max("name").alias("y")).where("x != y")
     members = write_table(buckets.join(shared.select("bucket"), "bucket"), f"{folder}/members")
     # One row of each set that has a candidate is read again.

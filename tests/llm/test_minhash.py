@@ -55,6 +55,29 @@ def test_repeated_keys_and_texts(spark):
     assert sorted(map(tuple, found)) == [(2, 3, 2), (4, 3, 2), (4, 3, 2), (4, 3, 4), (9, 1, 9)]
 
 
+def test_variants_that_are_not_alike_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = {}
+    for key in range(200):  # any two share about 0.6 of their shingles and most of them a band
+        words = [f"w{k}" for k in range(150)]
+        for place in rng.sample(range(5, 145, 5), 5):
+            words[place] = f"own{key}x{place}"
+        texts[key] = " ".join(words)
+    texts[200] = texts[7].replace("w149", "end")  # linked to one of them only
+    compared = []
+    confirmed = minhash._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_copies(docs).collect()}
+    assert found == plain_groups(texts)
+    assert sum(compared) < 25 * len(texts), compared
+
+
 def test_bands_agree_as_often_as_sets_are_alike():
     rng = np.random.default_rng(2)
     found = []
