@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ _PARTS = re.compile(
     rf"[ \n\t\r]?[{_LATIN}]++(?![^\x00-\x7f])"
     rf"|(?:(?![ \n\t\r]?[{_LATIN}])[\x00-&(-@\[-`{{-~])++(?!'|[^\x00-\x7f])"
     r"|[ \n\t\r]?\S+|\s+(?!\S)|\s+")
+#: Words that the split pattern leaves whole.
+_WORD = re.compile(rf" ?[{_LATIN}]+")
 #: White space that regular expression libraries don't agree on; such texts stay whole.
 _RARE_SPACE = re.compile(r"[^\S \n\t\r]")
 
@@ -76,6 +79,7 @@ class ByteBpe:
         self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(SPLIT_PATTERN), behavior="isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self._characters = {b: c for b, c in enumerate(chars) if c != chars[10]}  # line ends stay
         byte_of = {c: b for b, c in enumerate(chars)}
         self._bytes: dict[int, bytes] = {
             rank: bytes(byte_of[c] for c in text)
@@ -87,7 +91,18 @@ class ByteBpe:
         self._line_end = by_token[b"\n"]
 
     def _encode_new(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of each part. Parts without line ends share one call, set apart by line ends."""
+        """Ids of each part.
+
+        Plain words are merged directly. Other parts without line ends share one
+        call, set apart by line ends.
+        """
+        words = [p for p in parts if _WORD.fullmatch(p)]
+        merge = self._tokenizer.model.tokenize
+        as_text = "\n".join(words).encode().decode("latin-1").translate(self._characters)
+        for word, text in zip(words, as_text.split("\n")):
+            ids = [token.id for token in merge(text)]
+            yield word, pack(f"<{len(ids)}I", *ids)
+        parts = list(set(parts).difference(words))
         single = [p for p in parts if "\n" not in p and not p[-1:].isspace() and not p[:2].isspace()]
         rest = list(set(parts).difference(single))
         if single:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -71,6 +72,15 @@ def test_bpe_equals_tiktoken_and_round_trips(docs):
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == exact.encode_ordinary(text), text
 
 
+def test_plain_words_are_merged_without_a_split():
+    encoder = bpe.ByteBpe(bpe.read_ranks(bpe.default_ranks()))
+    whole = encoder._tokenizer
+    texts = ["Plain words and été Überzug", " x ÿ", "don", ""]
+    expected = [np.array(whole.encode(text).ids, "<u4").tobytes() for text in texts]
+    encoder._tokenizer = SimpleNamespace(model=whole.model, encode_batch_fast=lambda parts, **_: [])
+    assert encoder.encode(texts) == expected
+
+
 def test_token_offsets_point_into_the_text(docs):
     for row in bpe.encode_documents(docs, bpe.default_ranks()).collect():
         data = (TEXTS[row.doc_id] or "").encode()
